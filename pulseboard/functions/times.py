@@ -52,3 +52,8 @@ def utc_trunc(ts, unit: str) -> Column:
     """Truncate a timestamp to an hour, minute or day boundary in UTC."""
     local = F.to_utc_timestamp(as_col(ts), F.current_timezone())
     return F.from_utc_timestamp(F.date_trunc(unit, local), F.current_timezone())
+
+
+def ntz_as_utc(c) -> Column:
+    """A zone-less timestamp read as a UTC instant, whatever the session zone."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), as_col(c)).cast("timestamp")

@@ -76,14 +76,15 @@ def clean_engagement(engagement: DataFrame,
     return df.withColumn("engagement_score", score_engagement("engagement_type", weights))
 
 
-def clean_users(users: DataFrame) -> DataFrame:
+def clean_users(users: DataFrame, keep=()) -> DataFrame:
     """One profile per id, keyed ``creator_user_id``, with a required username.
 
     ``followers_count`` becomes a lenient int ('-1' stays -1).  Country,
-    account type and join date are left as delivered.
+    account type and join date are left as delivered.  Columns named in
+    ``keep`` ride along from the surviving row.
     """
     df = users.select(
         F.col("user_id").alias("creator_user_id"), "username", "country", "account_type",
-        parse_int("followers_count").alias("followers_count"), "join_date")
+        parse_int("followers_count").alias("followers_count"), "join_date", *keep)
     df = drop_incomplete(df, USER_REQUIRED)
     return first_by_key(df, ["creator_user_id"], USER_COLUMNS[1:])

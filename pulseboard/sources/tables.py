@@ -2,7 +2,8 @@
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``.
 The schemas below are what the platform delivers: every column is text except
-the post's ``content_length`` and the landing times, because dirty numbers and
+the post's ``content_length`` and the landing and snapshot times (zone-less,
+meaning UTC), because dirty numbers and
 dates only become typed after cleaning.
 """
 
@@ -29,13 +30,13 @@ USERS_SCHEMA = T.StructType(_text(
 
 ENGAGEMENT_FILES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), True),
-    T.StructField("landed_at", T.TimestampType(), True),
+    T.StructField("landed_at", T.TimestampNTZType(), True),
     T.StructField("line_no", T.IntegerType(), True),
     T.StructField("line", T.StringType(), True),
 ])
 
 PROFILE_UPDATES_SCHEMA = T.StructType(
-    USERS_SCHEMA.fields + [T.StructField("updated_at", T.TimestampType(), True)])
+    USERS_SCHEMA.fields + [T.StructField("updated_at", T.TimestampNTZType(), True)])
 
 EXPORT_SCHEMAS = {
     "posts": POSTS_SCHEMA,
