@@ -141,7 +141,10 @@ reporting_table AS (
 
 
 def with_clean_tables(body: str) -> str:
-    """Prefix a DuckDB query with the clean-table expressions above."""
+    """Prefix a DuckDB query with the clean-table expressions above.
+
+    A body starting with ``,`` continues the list of table expressions.
+    """
     return "WITH " + CLEAN_TABLES_SQL.strip() + "\n" + body.strip()
 
 
