@@ -60,6 +60,13 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     return df.withColumns({c: normalize_label(c) for c in POST_LABELS})
 
 
+def clean_posts_with_title(posts: DataFrame) -> DataFrame:
+    """Clean posts that keep the raw title of the surviving copy."""
+    df = drop_incomplete(posts.select(*POST_COLUMNS, "title"), POST_REQUIRED)
+    df = first_by_key(df, ["post_id"], POST_COLUMNS[1:])
+    return df.withColumns({c: normalize_label(c) for c in POST_LABELS})
+
+
 def clean_engagement(engagement: DataFrame,
                      weights: Mapping[str, int] = ENGAGEMENT_WEIGHTS) -> DataFrame:
     """One scored row per reaction id.
