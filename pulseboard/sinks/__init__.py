@@ -1,0 +1 @@
+"""Sinks: CSV and Parquet folders, catalog tables and JDBC databases."""
