@@ -68,3 +68,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_exports(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw exports: posts, engagement, users."""
     return tuple(read_table(spark, base_dir, n) for n in ("posts", "engagement", "users"))
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table of the folder as a file stream with its declared schema.
+
+    The file source watches a folder or a glob; a one-character class turns
+    the table's own path into a glob that matches only itself, whether the
+    table is a single Parquet file or a folder of parts.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(EXPORT_SCHEMAS[name]).option("basePath", base_dir.rstrip("/"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")

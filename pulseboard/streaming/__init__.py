@@ -1,0 +1 @@
+"""Structured Streaming versions of the reaction cleaning and score aggregates."""
