@@ -26,3 +26,12 @@ def is_invalid_int(c) -> Column:
     """True for present values that ``parse_int`` rejects."""
     col = as_col(c)
     return col.isNotNull() & parse_int(col).isNull()
+
+
+def cast_int_strict(c) -> Column:
+    """Plain cast to int: under ANSI mode a value that is not an integer fails the query.
+
+    Use only on columns already known to be clean; dirty exports go through
+    ``parse_int``.
+    """
+    return as_col(c).cast("int")

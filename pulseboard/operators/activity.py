@@ -17,15 +17,18 @@ def build_activity(posts: DataFrame, engagement: DataFrame, users: DataFrame) ->
     Posts and reactions are inner-joined on post_id (the reacting user's id is
     dropped, so ``user_id`` is the post's author); the author's profile is
     left-joined on ``user_id = creator_user_id`` and is null when the author
-    has no clean profile.  Neither join forces a strategy: both sides grow
-    with the data, so adaptive execution picks broadcast or sort-merge from
-    runtime sizes and splits skewed partitions (a viral post, a prolific
-    author) across tasks.
+    has no clean profile.
+
+    Profiles are unique per id, so joining them to posts first gives the same
+    rows as joining them to the joined table, while only the (much smaller)
+    posts table is shuffled by author; the reactions are shuffled once, by
+    post.  Neither join forces a strategy: adaptive execution picks broadcast
+    or sort-merge from runtime sizes and splits skewed partitions (a viral
+    post) across tasks.  The score filter is pushed below the join.
     """
-    events = engagement.drop("user_id")
-    joined = posts.join(events, "post_id", "inner")
-    joined = joined.join(users, joined["user_id"] == users["creator_user_id"], "left")
-    return joined.where(F.col("engagement_score") > 0).select(*ACTIVITY_COLUMNS)
+    events = engagement.drop("user_id").where(F.col("engagement_score") > 0)
+    authored = posts.join(users, posts["user_id"] == users["creator_user_id"], "left")
+    return authored.join(events, "post_id", "inner").select(*ACTIVITY_COLUMNS)
 
 
 def scored_reactions(posts: DataFrame, engagement: DataFrame) -> DataFrame:

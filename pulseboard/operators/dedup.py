@@ -4,33 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the first by ``order`` ascending, nulls last.
 
-    Written as a grouped ``min`` over a struct rather than a window, so the
-    work is an aggregate with a map-side partial step: repeated copies are
-    merged before the shuffle, and a key holding a large share of the rows
-    never has to be gathered into one task.  Strings compare by code point.
-    Columns outside ``keys`` and ``order`` ride along from the winning row
-    (when they differ between copies that tie on ``order``, the smallest wins).
+    Columns outside ``keys`` and ``order`` break remaining ties, so the
+    survivor never depends on how the data is partitioned.  Strings compare
+    by code point.  Spark plans ``row_number() == 1`` as a window group limit
+    that already keeps a single row per key inside each task before the
+    shuffle, so copies of a key (however many) cost one row each on the wire.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    ranked = []
-    for i, c in enumerate(order):
-        ranked += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
-    payload = [F.col(c).alias(f"_p{i}") for i, c in enumerate(rest)]
-    winner = F.min(F.struct(*ranked, *payload)).alias("_w")
-    out = df.groupBy(*keys).agg(winner)
-    cols = []
-    for c in df.columns:
-        if c in keys:
-            cols.append(F.col(c))
-        elif c in order:
-            cols.append(F.col(f"_w._v{list(order).index(c)}").alias(c))
-        else:
-            cols.append(F.col(f"_w._p{rest.index(c)}").alias(c))
-    return out.select(*cols)
+    w = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in [*order, *rest]])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

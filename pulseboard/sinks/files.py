@@ -40,15 +40,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw CSV export with a header, inferring column types (an extra pass over the data).
-
-    Empty fields become null.  Prefer a declared schema in production: one bad
-    value silently turns a numeric column into text.
-    """
-    return spark.read.options(header="true", inferSchema="true").csv(path)
-
-
 def write_parquet(df: DataFrame, path: str, files: int | None = None, shuffle: bool = True,
                   partition_by: list[str] | None = None) -> None:
     """Replace ``path`` with Parquet parts; with ``partition_by`` only the written partitions

@@ -31,7 +31,7 @@ def test_top_k_does_not_sort_everything(spark):
 
 def test_dedup_is_a_partial_aggregate(spark):
     p = plan(Exports(spark, os.path.join(data_root(), "sf0.001")).clean_engagement)
-    assert "partial_min" in p
+    assert "WindowGroupLimit" in p and "Partial" in p
 
 
 def test_no_query_cross_joins(spark):
