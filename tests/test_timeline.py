@@ -70,3 +70,42 @@ def test_trending_top_k_per_hour(spark):
     assert [r.post_id for r in out] == ["P0", "P1", "P2", "P3", "P4"]
     assert [r.events for r in out] == [6, 6, 6, 6, 6]
     assert out[0].window_start == dt.datetime(2029, 1, 1, 5)
+
+
+def brute_sessions(rows, gap_s=1800):
+    out = []
+    by_user = {}
+    for _, post, user, ts in rows:
+        by_user.setdefault(user, []).append((dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S"), post))
+    for user, events in by_user.items():
+        events.sort()
+        start, last, posts, n = None, None, set(), 0
+        for t, p in events:
+            if last is not None and (t - last).total_seconds() >= gap_s:
+                out.append((user, start, last + dt.timedelta(seconds=gap_s), n, len(posts)))
+                start, posts, n = None, set(), 0
+            start = start or t
+            last, n = t, n + 1
+            posts.add(p)
+        out.append((user, start, last + dt.timedelta(seconds=gap_s), n, len(posts)))
+    return sorted(out)
+
+
+def test_sessions_match_brute_force_on_random_timelines(spark):
+    import random
+    rnd = random.Random(3)
+    base = dt.datetime(2029, 3, 1)
+    rows = []
+    t = base
+    for i in range(3000):                 # a bursting account with a long, dense timeline
+        t += dt.timedelta(seconds=rnd.choice([1, 5, 60, 600, 1799, 1800, 1801, 3600]))
+        rows.append((f"B{i}", f"P{rnd.randint(1, 20)}", "BOT", t.strftime("%Y-%m-%d %H:%M:%S")))
+    for u in range(40):                   # ordinary users
+        t = base + dt.timedelta(minutes=rnd.randint(0, 5000))
+        for i in range(rnd.randint(1, 30)):
+            t += dt.timedelta(seconds=rnd.choice([30, 900, 1799, 1800, 7200]))
+            rows.append((f"U{u}-{i}", f"P{rnd.randint(1, 20)}", f"U{u}", t.strftime("%Y-%m-%d %H:%M:%S")))
+    df = spark.createDataFrame(rows, "engagement_id string, post_id string, user_id string, "
+                                     "timestamp string").repartition(6)
+    got = sorted(tuple(r) for r in timeline.reactor_sessions(df).collect())
+    assert got == brute_sessions(rows)
