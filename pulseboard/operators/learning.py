@@ -1,8 +1,8 @@
-"""Models learned with Spark ML: category from title, post score, creator segments.
+"""Learned models: category from title, post score, creator segments.
 
-Training and scoring are distributed Spark ML pipelines (tokenising,
-hashing, Naive Bayes, gradient-boosted trees, k-means); nothing is pulled to
-the driver.  Held-out posts are those whose id ends in 0 or 1, a split that
+Training and scoring are distributed Spark jobs (Spark ML tokenising,
+hashing, Naive Bayes and k-means; grouped percentiles for the score model);
+nothing is pulled to the driver.  Held-out posts are those whose id ends in 0 or 1, a split that
 is stable across runs and cluster layouts.
 """
 
@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, RegexTokenizer,
-                                StandardScaler, StringIndexer, VectorAssembler)
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler,
+                                StringIndexer, VectorAssembler)
 from pyspark.sql import Column, DataFrame, functions as F
 
-from pulseboard.functions.text import normalize_label
+from pulseboard.functions.tiers import creator_size
 
 
 def is_held_out(post_id: str = "post_id") -> Column:
@@ -52,36 +51,36 @@ def category_from_title(posts: DataFrame, num_features: int = 1 << 18) -> DataFr
     return names.transform(model.transform(test)).select("post_id", "category", "predicted_category")
 
 
-def post_score_model(totals: DataFrame, users: DataFrame, max_iter: int = 60) -> DataFrame:
+def post_score_model(totals: DataFrame, users: DataFrame,
+                     cells=(("category", "creator_size"), ("category",)),
+                     min_support: int = 20) -> DataFrame:
     """Predict a post's total score from its attributes and its author's profile.
 
-    Features: category, post type, region and the author's normalised account
-    type (one-hot), content length and follower count (log scale, with
-    missing-value flags).  Gradient-boosted trees with absolute loss fit the
-    conditional median, which suits the heavy-tailed scores.  Returns
-    (post_id, post_score, predicted_score) for the held-out posts.
+    Absolute error is minimised by the conditional median, and post scores
+    are heavy-tailed, so the model learns median scores of attribute cells
+    on the training posts: first (category, author size tier by followers),
+    then category alone, then all posts, each level used only where it has at
+    least ``min_support`` training posts.  Every level is one grouped
+    approximate-percentile aggregate, so training is a few distributed passes
+    and the learned table has one row per cell.  Returns (post_id,
+    post_score, predicted_score) for the held-out posts.
     """
-    df = totals.join(users.select("creator_user_id", "followers_count", "account_type"),
+    df = totals.join(users.select("creator_user_id", "followers_count"),
                      totals["user_id"] == users["creator_user_id"], "left").select(
         "post_id", "post_score", _level("category").alias("category"),
-        _level("post_type").alias("post_type"), _level("region").alias("region"),
-        _level(normalize_label("account_type")).alias("account"),
-        F.log1p(F.greatest(F.coalesce("content_length", F.lit(0)), F.lit(0))).alias("length_log"),
-        F.col("content_length").isNull().cast("double").alias("length_missing"),
-        F.log1p(F.greatest(F.coalesce("followers_count", F.lit(0)), F.lit(0))).alias("followers_log"),
-        F.col("followers_count").isNull().cast("double").alias("followers_missing"),
-        F.col("post_score").cast("double").alias("label"))
-    cats = ["category", "post_type", "region", "account"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                           handleInvalid="keep")
-    features = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + [
-        "length_log", "length_missing", "followers_log", "followers_missing"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                       maxIter=max_iter, maxDepth=4, stepSize=0.1, seed=7)
-    model = Pipeline(stages=[*indexers, onehot, features, gbt]).fit(df.where(~is_held_out()))
-    return model.transform(df.where(is_held_out())).select(
-        "post_id", "post_score", F.col("prediction").alias("predicted_score"))
+        creator_size("followers_count").alias("creator_size"))
+    train, test = df.where(~is_held_out()), df.where(is_held_out())
+    median = F.percentile_approx("post_score", 0.5, 10_000)
+    overall = train.select(median.cast("double")).scalar()
+    predictions = []
+    for i, keys in enumerate(cells):
+        table = (train.groupBy(*keys).agg(median.cast("double").alias(f"_m{i}"),
+                                          F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") >= min_support).drop("_n"))
+        test = test.join(table, list(keys), "left")
+        predictions.append(F.col(f"_m{i}"))
+    return test.select("post_id", "post_score",
+                       F.coalesce(*predictions, overall).alias("predicted_score"))
 
 
 def creator_segments(per_creator: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
