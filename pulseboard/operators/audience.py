@@ -62,3 +62,25 @@ def mutual_engagement_pairs(edges: DataFrame) -> DataFrame:
     return (fwd.where(F.col("user_a") < F.col("user_b"))
             .join(back, ["user_a", "user_b"], "inner")
             .select("user_a", "user_b", "a_to_b", "b_to_a"))
+
+
+def category_retention(reactions: DataFrame) -> DataFrame:
+    """Weekly retention of reacting users per category.
+
+    ``reactions`` are scored reactions with ``category``, ``reactor_id`` and a
+    parsed ``event_time``.  For each category and UTC week (Monday start):
+    distinct reactors, how many of them react in the same category the next
+    week, and that share.  Distinct (category, week, user) triples are formed
+    by a grouped aggregate first; the next week is a keyed join.
+    """
+    active = reactions.where(F.col("reactor_id").isNotNull()).select(
+        "category", F.to_date(F.date_trunc("week", F.to_utc_timestamp(
+            "event_time", F.current_timezone()))).alias("week_start"),
+        "reactor_id").distinct()
+    nxt = active.select("category", F.date_sub("week_start", 7).alias("week_start"), "reactor_id",
+                        F.lit(1).alias("_back"))
+    joined = active.join(nxt, ["category", "week_start", "reactor_id"], "left")
+    return joined.groupBy("category", "week_start").agg(
+        F.count(F.lit(1)).alias("reactors"),
+        F.count("_back").alias("retained")).withColumn(
+        "retention", F.col("retained") / F.col("reactors"))

@@ -141,3 +141,40 @@ def rolling_category_score(daily: DataFrame, days: int = 7) -> DataFrame:
     w = Window.partitionBy("category").orderBy("event_date").rowsBetween(-(days - 1), 0)
     return filled.withColumn("score_7d", F.sum("daily_score").over(w).cast("bigint")).select(
         "category", "event_date", "daily_score", "score_7d")
+
+
+def creator_weekly_trend(activity: DataFrame) -> DataFrame:
+    """Per matched creator and UTC week (Monday start): scored reactions, score, and the change
+    against the creator's score in the calendar week before (0 when it had none).
+
+    The previous week comes from a keyed self-join of the weekly totals, so a
+    creator with a long history never needs a window over all its weeks.
+    """
+    df = with_event_time(activity.where(F.col("creator_user_id").isNotNull()))
+    weekly = df.groupBy("creator_user_id", F.to_date(utc_trunc("event_time", "week")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("engagement_score").cast("bigint").alias("score"))
+    before = weekly.select("creator_user_id", F.date_add("week_start", 7).alias("week_start"),
+                           F.col("score").alias("prev_week_score"))
+    return (weekly.join(before, ["creator_user_id", "week_start"], "left")
+            .withColumn("prev_week_score", F.coalesce("prev_week_score", F.lit(0)).cast("bigint"))
+            .withColumn("change", F.col("score") - F.col("prev_week_score"))
+            .select("creator_user_id", "week_start", "events", "score", "prev_week_score", "change"))
+
+
+def post_decay_curve(activity: DataFrame, posts: DataFrame) -> DataFrame:
+    """How fast posts go stale: scored reactions per whole hour since creation, per category.
+
+    Only reactions at or after their post's parsed creation time count.
+    ``posts`` is the number of clean posts of the category with a parsable
+    creation time, and ``per_post`` the reactions per such post.
+    """
+    df = activity.withColumn("_created", parse_event_time("created_at")) \
+        .withColumn("_t", parse_event_time("timestamp")) \
+        .where(F.col("_created").isNotNull() & (F.col("_t") >= F.col("_created")))
+    hours = F.floor((F.unix_micros("_t") - F.unix_micros("_created")) / F.lit(3_600_000_000)).cast("int")
+    curve = df.groupBy("category", hours.alias("hours_since")).agg(F.count(F.lit(1)).alias("events"))
+    base = posts.where(parse_event_time("created_at").isNotNull()).groupBy("category").agg(
+        F.count(F.lit(1)).alias("posts"))
+    return curve.join(base, "category", "inner").select(
+        "category", "hours_since", "events", "posts",
+        (F.col("events") / F.col("posts")).alias("per_post"))

@@ -153,3 +153,54 @@ MUTUAL_ENGAGEMENT_PAIRS_SQL = with_clean_tables(REACTIONS_SQL + """
          WHERE reactor_id IS NOT NULL AND author_id IS NOT NULL AND reactor_id <> author_id GROUP BY 1, 2)
 SELECT a.src AS user_a, a.dst AS user_b, CAST(a.n AS BIGINT) AS a_to_b, CAST(b.n AS BIGINT) AS b_to_a
 FROM ed a JOIN ed b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst""")
+
+
+def creator_weekly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per matched creator and week: scored reactions, score and change from the week before."""
+    return timeline.creator_weekly_trend(Exports(spark, base_dir).activity)
+
+
+CREATOR_WEEKLY_TREND_SQL = with_clean_tables(f"""
+, ev AS (SELECT creator_user_id, engagement_score, {_TS} AS ts FROM activity WHERE creator_user_id IS NOT NULL),
+wk AS (SELECT creator_user_id, CAST(date_trunc('week', ts) AS DATE) AS week_start, COUNT(*) AS events,
+              SUM(engagement_score) AS score FROM ev WHERE ts IS NOT NULL GROUP BY 1, 2)
+SELECT a.creator_user_id, a.week_start, CAST(a.events AS BIGINT) AS events, CAST(a.score AS BIGINT) AS score,
+       CAST(COALESCE(b.score, 0) AS BIGINT) AS prev_week_score,
+       CAST(a.score - COALESCE(b.score, 0) AS BIGINT) AS change
+FROM wk a LEFT JOIN wk b ON a.creator_user_id = b.creator_user_id
+                        AND b.week_start = CAST(a.week_start - INTERVAL 7 DAYS AS DATE)""")
+
+
+def post_decay_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored reactions per hour since post creation, per category and per post."""
+    ex = Exports(spark, base_dir)
+    return timeline.post_decay_curve(ex.activity, ex.clean_posts)
+
+
+POST_DECAY_CURVE_SQL = with_clean_tables(f"""
+, ev AS (SELECT category, {event_time_duckdb('created_at')} AS created, {_TS} AS ts FROM activity),
+curve AS (SELECT category, CAST(floor((epoch_us(ts) - epoch_us(created)) / 3600000000.0) AS INTEGER) AS hours_since,
+                 COUNT(*) AS events
+          FROM ev WHERE created IS NOT NULL AND ts >= created GROUP BY 1, 2),
+base AS (SELECT category, COUNT(*) AS posts FROM clean_posts
+         WHERE {event_time_duckdb('created_at')} IS NOT NULL GROUP BY 1)
+SELECT c.category, c.hours_since, CAST(c.events AS BIGINT) AS events, CAST(b.posts AS BIGINT) AS posts,
+       CAST(c.events AS DOUBLE) / b.posts AS per_post
+FROM curve c JOIN base b ON c.category = b.category""")
+
+
+def category_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of a week's reacting users who react in the same category the next week."""
+    rx = timeline.with_event_time(_reactions(spark, base_dir).where("engagement_score > 0"))
+    return audience.category_retention(rx)
+
+
+CATEGORY_RETENTION_SQL = with_clean_tables(REACTIONS_SQL.replace(
+    "e.engagement_score FROM", "e.engagement_score, p.category, e.\"timestamp\" FROM") + f"""
+, act AS (SELECT DISTINCT category, CAST(date_trunc('week', {_TS}) AS DATE) AS week_start, reactor_id
+          FROM rx WHERE engagement_score > 0 AND reactor_id IS NOT NULL AND {_TS} IS NOT NULL)
+SELECT a.category, a.week_start, CAST(COUNT(*) AS BIGINT) AS reactors, CAST(COUNT(b.reactor_id) AS BIGINT) AS retained,
+       CAST(COUNT(b.reactor_id) AS DOUBLE) / COUNT(*) AS retention
+FROM act a LEFT JOIN act b ON a.category = b.category AND a.reactor_id = b.reactor_id
+                          AND b.week_start = CAST(a.week_start + INTERVAL 7 DAYS AS DATE)
+GROUP BY a.category, a.week_start""")
