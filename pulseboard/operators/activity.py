@@ -44,13 +44,15 @@ def scored_reactions(posts: DataFrame, engagement: DataFrame) -> DataFrame:
     return e.join(p, "post_id", "inner")
 
 
-def post_totals(posts: DataFrame, activity: DataFrame) -> DataFrame:
+def post_totals(posts: DataFrame, engagement: DataFrame) -> DataFrame:
     """Every clean post with ``post_score``, the summed score of its activity rows (0 if none).
 
-    Activity is pre-aggregated per post before the join, so the viral post's
-    reactions collapse map-side into one partial sum.
+    A post's activity rows are exactly its scored clean reactions (the
+    profile join never adds or removes rows), so reactions are summed per
+    post first - the viral post collapses map-side into one partial sum - and
+    joined to the posts once, without building the wide activity table.
     """
-    scores = activity.groupBy("post_id").agg(
+    scores = engagement.where(F.col("engagement_score") > 0).groupBy("post_id").agg(
         F.sum("engagement_score").alias("post_score"))
     return (posts.join(scores, "post_id", "left")
             .withColumn("post_score", F.coalesce("post_score", F.lit(0)).cast("bigint")))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pulseboard.session import materialize
+
 LOYAL_FAN_MIN_REACTIONS = 5
 
 
@@ -53,8 +55,10 @@ def mutual_engagement_pairs(edges: DataFrame) -> DataFrame:
     """Unordered pairs of users who each reacted to the other's posts.
 
     Self-join of the aggregated edge list on the reversed pair; each pair key
-    is unique after aggregation, so the join carries no skew.
+    is unique after aggregation, so the join carries no skew.  The edge list
+    is written once because both sides of the join read it.
     """
+    edges = materialize(edges)
     fwd = edges.select(F.col("src").alias("user_a"), F.col("dst").alias("user_b"),
                        F.col("reactions").alias("a_to_b"))
     back = edges.select(F.col("dst").alias("user_a"), F.col("src").alias("user_b"),
@@ -73,10 +77,10 @@ def category_retention(reactions: DataFrame) -> DataFrame:
     week, and that share.  Distinct (category, week, user) triples are formed
     by a grouped aggregate first; the next week is a keyed join.
     """
-    active = reactions.where(F.col("reactor_id").isNotNull()).select(
+    active = materialize(reactions.where(F.col("reactor_id").isNotNull()).select(
         "category", F.to_date(F.date_trunc("week", F.to_utc_timestamp(
             "event_time", F.current_timezone()))).alias("week_start"),
-        "reactor_id").distinct()
+        "reactor_id").distinct())
     nxt = active.select("category", F.date_sub("week_start", 7).alias("week_start"), "reactor_id",
                         F.lit(1).alias("_back"))
     joined = active.join(nxt, ["category", "week_start", "reactor_id"], "left")

@@ -95,12 +95,20 @@ def invalid_values(checks: Sequence[tuple[str, str, DataFrame, str]]) -> DataFra
     return _union(parts)
 
 
-def label_variants(columns: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Raw spellings behind each normalised label, with their row counts (nulls excluded)."""
-    parts = [df.where(F.col(c).isNotNull()).groupBy(
-        F.lit(c).alias("column_name"), normalize_label(c).alias("normalised"),
-        F.col(c).alias("raw")).agg(F.count(F.lit(1)).alias("rows"))
-        for c, df in columns]
+def label_variants(tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Raw spellings behind each normalised label, with their row counts (nulls excluded).
+
+    ``tables`` pairs each table with its label columns; each table is read
+    once, its label columns unpivoted into (column_name, raw) rows.
+    """
+    parts = []
+    for df, columns in tables:
+        pairs = df.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("raw"))
+            for c in columns])))
+        parts.append(pairs.where(F.col("raw").isNotNull()).groupBy(
+            "column_name", normalize_label("raw").alias("normalised"), "raw").agg(
+            F.count(F.lit(1)).alias("rows")))
     return _union(parts)
 
 
@@ -136,24 +144,28 @@ def defect_counts(df: DataFrame, table_name: str, key: str, required: Sequence[s
                   orphan_ref: tuple[str, DataFrame, str] | None = None) -> DataFrame:
     """Defect counts of one raw export: missing_required, repeated_key, exact_copy, orphan.
 
-    ``orphan_ref`` is (column, parent table, parent key); null references are
-    not orphans.
+    The first three come from one chain over the table: whole rows are
+    collapsed to distinct versions with counts, versions to keys, keys to one
+    row.  ``orphan_ref`` is (column, parent table, parent key); null
+    references are not orphans.
     """
-    versions = _copies(df)
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    base = versions.agg(
-        F.sum(F.when(missing, F.col("_copies")).otherwise(0)).cast("bigint").alias("missing_required"),
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("exact_copy"))
-    repeated = (versions.groupBy(key).agg(F.sum("_copies").alias("_n"))
-                .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                     .cast("bigint").alias("repeated_key")))
-    parts = [
-        base.select(F.lit("missing_required").alias("check"), F.col("missing_required").alias("rows")),
-        repeated.select(F.lit("repeated_key").alias("check"), F.col("repeated_key").alias("rows")),
-        base.select(F.lit("exact_copy").alias("check"), F.col("exact_copy").alias("rows")),
-    ]
+    versions = _copies(df).withColumn("_missing", F.when(missing, F.col("_copies")).otherwise(0))
+    per_key = versions.groupBy(key).agg(F.sum("_copies").alias("_rows"),
+                                        F.count(F.lit(1)).alias("_versions"),
+                                        F.sum("_missing").alias("_missing"))
+    totals = per_key.agg(
+        F.struct(F.lit("missing_required").alias("check"),
+                 F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("rows")).alias("a"),
+        F.struct(F.lit("repeated_key").alias("check"),
+                 F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0))
+                 .cast("bigint").alias("rows")).alias("b"),
+        F.struct(F.lit("exact_copy").alias("check"),
+                 F.coalesce(F.sum(F.col("_rows") - F.col("_versions")), F.lit(0))
+                 .cast("bigint").alias("rows")).alias("c"))
+    parts = [totals.select(F.inline(F.array("a", "b", "c")))]
     if orphan_ref is not None:
         column, parent, parent_key = orphan_ref
         refs = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"))
@@ -166,31 +178,55 @@ def defect_counts(df: DataFrame, table_name: str, key: str, required: Sequence[s
 
 def constraint_violations(report: DataFrame, key: str = "creator_user_id",
                           not_null: Sequence[str] = ("username",)) -> DataFrame:
-    """Violation counts per rule: key not null, key unique, and each not-null column."""
-    nulls = report.agg(
-        F.count_if(F.col(key).isNull()).cast("bigint").alias("key_not_null"),
-        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"{c}_not_null") for c in not_null])
-    dupes = (report.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                  .cast("bigint").alias("violations")))
-    parts = [nulls.select(F.lit("key_not_null").alias("rule"), F.col("key_not_null").alias("violations")),
-             dupes.select(F.lit("key_unique").alias("rule"), "violations")]
-    parts += [nulls.select(F.lit(f"{c}_not_null").alias("rule"), F.col(f"{c}_not_null").alias("violations"))
-              for c in not_null]
-    return _union(parts)
+    """Violation counts per rule: key not null, key unique, and each not-null column.
 
-
-def reconcile_totals(activity: DataFrame, summaries: Mapping[str, tuple[DataFrame, str]],
+    One grouped aggregate by key and one final row, reading the report once.
+    """
+    per_key = report.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(not_null)])
+    rules = [F.struct(F.lit("key_not_null").alias("rule"),
+                      F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0))
+                      .cast("bigint").alias("violations")),
+             F.struct(F.lit("key_unique").alias("rule"),
+                      F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))),
+                                 F.lit(0)).cast("bigint").alias("violations"))]
+    rules += [F.struct(F.lit(f"{c}_not_null").alias("rule"),
+                       F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).cast("bigint").alias("violations"))
+              for i, c in enumerate(not_null)]
+    return per_key.agg(F.array(*rules).alias("_r")).select(F.inline("_r"))
+
+
+def reconcile_totals(activity: DataFrame, groupings: Mapping[str, Sequence[str]],
                      score: str = "engagement_score") -> DataFrame:
-    """Total score and rows of activity and each summary; ``matches`` when equal to activity's total."""
-    parts = [activity.agg(F.sum(score).cast("bigint").alias("total"),
-                          F.count(F.lit(1)).alias("rows")).select(F.lit("activity").alias("source"), "total", "rows")]
-    for name, (df, column) in summaries.items():
-        parts.append(df.agg(F.sum(column).cast("bigint").alias("total"),
-                            F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("source"), "total", "rows"))
-    combined = _union(parts)
-    expected = activity.agg(F.sum(score).cast("bigint")).scalar()
-    return combined.withColumn("matches", F.col("total").eqNullSafe(expected))
+    """Total score and row count of activity and of each summary it feeds.
+
+    ``groupings`` maps a summary name to its grouping columns.  All summaries
+    come from one aggregate over grouping sets, so activity is read once; the
+    summary totals are then compared with activity's (``matches``).
+    """
+    names = list(groupings)
+    columns = sorted({c for cols in groupings.values() for c in cols})
+    sets = activity.groupingSets([[]] + [list(groupings[n]) for n in names], *columns).agg(
+        F.grouping_id().alias("_g"), F.sum(score).cast("bigint").alias("_total"),
+        F.count(F.lit(1)).alias("_rows"))
+    width = len(columns)
+
+    def gid(cols):
+        return sum(1 << (width - 1 - columns.index(c)) for c in columns if c not in cols)
+    label = F.lit(None).cast("string")
+    for n in names:
+        label = F.when(F.col("_g") == gid(groupings[n]), F.lit(n)).otherwise(label)
+    label = F.when(F.col("_g") == gid([]), F.lit("activity")).otherwise(label)
+    per_source = sets.groupBy(label.alias("source")).agg(
+        F.sum("_total").cast("bigint").alias("total"),
+        F.when(F.first(F.col("_g") == gid([])), F.sum("_rows")).otherwise(F.count(F.lit(1)))
+        .cast("bigint").alias("rows"))
+    # One row per source: bounded by the number of summaries.
+    one = per_source.agg(F.collect_list(F.struct("source", "total", "rows")).alias("_s"),
+                         F.max(F.when(F.col("source") == "activity", F.col("total"))).alias("_a"))
+    return one.select(F.inline("_s"), "_a").select(
+        "source", "total", "rows", F.col("total").eqNullSafe(F.col("_a")).alias("matches"))
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pulseboard.functions.text import normalize_label
 from pulseboard.functions.tiers import creator_size
 from pulseboard.functions.times import parse_join_date
+from pulseboard.session import materialize
 
 SCORE = "engagement_score"
 
@@ -98,6 +99,7 @@ def creator_ranking(table: DataFrame) -> DataFrame:
     the running count runs over the distinct totals only, whose number grows
     at most with the square root of the summed score, and is joined back.
     """
+    table = materialize(table)
     counts = table.groupBy("creator_total_engagement").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.orderBy(F.desc("creator_total_engagement")).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -120,9 +122,13 @@ def category_type_breakdown(activity: DataFrame) -> DataFrame:
 
 
 def category_share(activity: DataFrame) -> DataFrame:
-    """Each category's share of all engagement score (shares sum to 1)."""
+    """Each category's share of all engagement score (shares sum to 1).
+
+    The grand total is a window over the summary itself (one row per
+    category label), so activity is aggregated once.
+    """
     summary = category_summary(activity)
-    grand = summary.select(F.sum("total_engagement_score")).scalar()
+    grand = F.sum("total_engagement_score").over(Window.partitionBy())
     return summary.withColumn(
         "share", F.try_divide(F.col("total_engagement_score").cast("double"), grand))
 
@@ -238,7 +244,12 @@ def top_posts_per_category(totals: DataFrame, k: int = 3) -> DataFrame:
 
 
 def underperforming_posts(totals: DataFrame, fraction: float = 0.5) -> DataFrame:
-    """Posts scoring strictly under ``fraction`` of their category's mean post score."""
+    """Posts scoring strictly under ``fraction`` of their category's mean post score.
+
+    The post totals are written once and read twice (category means, then the
+    comparison), rather than a window over each whole category.
+    """
+    totals = materialize(totals)
     means = totals.groupBy("category").agg(F.avg("post_score").alias("category_mean"))
     return (totals.join(means, "category", "inner")
             .where(F.col("post_score") < F.lit(fraction) * F.col("category_mean"))
@@ -271,16 +282,27 @@ def dormant_creators(users: DataFrame, posts: DataFrame, activity: DataFrame) ->
             .select("creator_user_id", "username", "posts"))
 
 
-def creator_scorecard(users: DataFrame, totals: DataFrame, activity: DataFrame,
-                      ranking: DataFrame) -> DataFrame:
-    """One row per matched creator: posts, reactions, score, mean per post, tier and rank."""
-    per_post = creator_avg_per_post(totals, users)
-    events = activity.groupBy("creator_user_id").agg(F.count(F.lit(1)).alias("events"))
-    tiers = users.select("creator_user_id", creator_size("followers_count").alias("creator_size"))
-    ranks = ranking.select("creator_user_id", "rank")
-    return (per_post.join(events, "creator_user_id", "left")
-            .join(tiers, "creator_user_id", "left")
+def creator_scorecard(users: DataFrame, posts: DataFrame, activity: DataFrame) -> DataFrame:
+    """One row per matched creator with a clean post: posts, reactions, score, mean per post,
+    size tier and rank.
+
+    Everything per creator comes from one aggregate over activity (reactions
+    and score - a creator's score is the sum of its posts' scores), written
+    once because the ranking reads it twice; posts are counted per author.
+    """
+    per_creator = materialize(activity.where(F.col("creator_user_id").isNotNull()).groupBy(
+        "creator_user_id", "username").agg(F.count(F.lit(1)).alias("events"),
+                                           F.sum(SCORE).cast("bigint").alias("creator_total_engagement")))
+    ranks = creator_ranking(per_creator.select("creator_user_id", "username",
+                                               "creator_total_engagement")).select("creator_user_id", "rank")
+    authored = posts.groupBy(F.col("user_id").alias("creator_user_id")).agg(
+        F.count(F.lit(1)).alias("posts"))
+    profile = users.select("creator_user_id", "username", creator_size("followers_count").alias("creator_size"))
+    return (profile.join(authored, "creator_user_id", "inner")
+            .join(per_creator.drop("username"), "creator_user_id", "left")
             .join(ranks, "creator_user_id", "left")
             .select("creator_user_id", "username", "posts",
                     F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
-                    "total_score", "avg_score_per_post", "creator_size", "rank"))
+                    F.coalesce("creator_total_engagement", F.lit(0)).cast("bigint").alias("total_score"),
+                    (F.coalesce("creator_total_engagement", F.lit(0)) / F.col("posts")).alias("avg_score_per_post"),
+                    "creator_size", "rank"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pulseboard.functions.times import parse_event_time, utc_date, utc_field, utc_trunc
+from pulseboard.session import materialize
 
 SESSION_GAP_MINUTES = 30
 BURST_THRESHOLD = 10
@@ -40,7 +41,8 @@ def reactor_sessions(reactions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
     gap = gap_minutes * 60_000_000
     df = with_event_time(reactions.where(F.col("user_id").isNotNull())).select(
         "user_id", "post_id", F.unix_micros("event_time").alias("_t"))
-    df = df.withColumn("_b", F.floor(F.col("_t") / F.lit(gap)))
+    # The narrow (user, post, time, bucket) rows feed three branches; write them once.
+    df = materialize(df.withColumn("_b", F.floor(F.col("_t") / F.lit(gap))))
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("_t")
     df = df.withColumn("_prev", F.lag("_t").over(in_bucket))
     last_times = df.groupBy("user_id", "_b").agg(F.max("_t").alias("_prev_bucket_last"))
@@ -131,8 +133,8 @@ def rolling_category_score(daily: DataFrame, days: int = 7) -> DataFrame:
     (``sequence``), so the window runs over consecutive rows and missing days
     count as 0.
     """
-    known = daily.where(F.col("event_date").isNotNull()).groupBy("category", "event_date").agg(
-        F.sum("total_engagement_score").alias("daily_score"))
+    known = materialize(daily.where(F.col("event_date").isNotNull()).groupBy("category", "event_date").agg(
+        F.sum("total_engagement_score").alias("daily_score")))
     bounds = known.groupBy("category").agg(F.min("event_date").alias("_lo"),
                                            F.max("event_date").alias("_hi"))
     calendar = bounds.select("category", F.explode(F.sequence("_lo", "_hi")).alias("event_date"))
@@ -151,8 +153,9 @@ def creator_weekly_trend(activity: DataFrame) -> DataFrame:
     creator with a long history never needs a window over all its weeks.
     """
     df = with_event_time(activity.where(F.col("creator_user_id").isNotNull()))
-    weekly = df.groupBy("creator_user_id", F.to_date(utc_trunc("event_time", "week")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("engagement_score").cast("bigint").alias("score"))
+    weekly = materialize(df.groupBy(
+        "creator_user_id", F.to_date(utc_trunc("event_time", "week")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("engagement_score").cast("bigint").alias("score")))
     before = weekly.select("creator_user_id", F.date_add("week_start", 7).alias("week_start"),
                            F.col("score").alias("prev_week_score"))
     return (weekly.join(before, ["creator_user_id", "week_start"], "left")

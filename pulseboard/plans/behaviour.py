@@ -21,12 +21,12 @@ def reactor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 _TS = event_time_duckdb('"timestamp"')
 
 REACTOR_SESSIONS_SQL = with_clean_tables(f"""
-, ev AS (SELECT user_id, post_id, {_TS} AS ts FROM clean_engagement WHERE user_id IS NOT NULL),
+, ev AS (SELECT engagement_id, user_id, post_id, {_TS} AS ts FROM clean_engagement WHERE user_id IS NOT NULL),
 ev2 AS (SELECT * FROM ev WHERE ts IS NOT NULL),
-flagged AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
-                            OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 30 MINUTES
+flagged AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts, engagement_id) IS NULL
+                            OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, engagement_id) >= INTERVAL 30 MINUTES
                        THEN 1 ELSE 0 END AS new_session FROM ev2),
-numbered AS (SELECT *, SUM(new_session) OVER (PARTITION BY user_id ORDER BY ts
+numbered AS (SELECT *, SUM(new_session) OVER (PARTITION BY user_id ORDER BY ts, engagement_id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM flagged)
 SELECT user_id, MIN(ts) AS session_start, MAX(ts) + INTERVAL 30 MINUTES AS session_end,
        CAST(COUNT(*) AS BIGINT) AS reactions, CAST(COUNT(DISTINCT post_id) AS BIGINT) AS distinct_posts

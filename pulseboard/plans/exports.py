@@ -55,7 +55,7 @@ class Exports:
 
     @cached_property
     def post_totals(self) -> DataFrame:
-        return act.post_totals(self.clean_posts, self.activity)
+        return act.post_totals(self.clean_posts, self.clean_engagement)
 
     @cached_property
     def scored_reactions(self) -> DataFrame:

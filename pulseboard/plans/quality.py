@@ -158,8 +158,8 @@ FROM posts"""
 def label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw spellings behind each normalised label of posts and reactions."""
     ex = Exports(spark, base_dir)
-    return Q.label_variants([("category", ex.posts), ("post_type", ex.posts),
-                             ("region", ex.posts), ("engagement_type", ex.engagement)])
+    return Q.label_variants([(ex.posts, ["category", "post_type", "region"]),
+                             (ex.engagement, ["engagement_type"])])
 
 
 LABEL_VARIANTS_SQL = "\nUNION ALL\n".join(
@@ -269,13 +269,8 @@ SELECT 'username_not_null', CAST(COUNT(*) FILTER (WHERE username IS NULL) AS BIG
 
 def summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity and the three summaries must carry the same total score."""
-    ex = Exports(spark, base_dir)
-    act = ex.activity
-    return Q.reconcile_totals(act, {
-        "category": (S.category_summary(act), "total_engagement_score"),
-        "creator": (S.creator_summary(act), "creator_total_engagement"),
-        "region": (S.region_summary(act), "region_total_engagement"),
-    })
+    return Q.reconcile_totals(Exports(spark, base_dir).activity, {
+        "category": ["category"], "creator": ["creator_user_id", "username"], "region": ["region"]})
 
 
 SUMMARY_RECONCILIATION_SQL = with_clean_tables("""

@@ -303,9 +303,7 @@ GROUP BY u.creator_user_id, u.username""")
 
 def creator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     ex = Exports(spark, base_dir)
-    report = S.reporting_rows(S.creator_report(S.creator_summary(ex.activity)))
-    return S.creator_scorecard(ex.clean_users, ex.post_totals, ex.activity,
-                               S.creator_ranking(report))
+    return S.creator_scorecard(ex.clean_users, ex.clean_posts, ex.activity)
 
 
 CREATOR_SCORECARD_SQL = with_clean_tables(f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators assume: adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics, splits skewed join partitions, and
@@ -64,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/pulseboard/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a plan reads the same intermediate result more than once (a
+    self-join, a value joined back to its own rows): the result is computed
+    once instead of once per branch, and a lost executor re-reads it rather
+    than recomputing its lineage.  Reliable ``checkpoint()``, never a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -105,6 +105,6 @@ def test_reporting_rows_drop_the_null_group(spark):
 
 
 def test_post_totals_keep_silent_posts(spark):
-    p, _, _, a = build(spark)
-    totals = as_dict(act.post_totals(p, a), "post_id", "post_score")
+    p, e, _, a = build(spark)
+    totals = as_dict(act.post_totals(p, e), "post_id", "post_score")
     assert totals["B4"] == 0 and totals["B3"] == 6 and len(totals) == 8
