@@ -1,4 +1,4 @@
-"""Behaviour reports over reactions and time, each beside its reference SQL."""
+"""Behaviour reports over reactions and time, each beside its expected-result SQL."""
 
 from __future__ import annotations
 

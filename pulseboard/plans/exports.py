@@ -62,7 +62,7 @@ class Exports:
         return act.scored_reactions(self.clean_posts, self.clean_engagement)
 
 
-# Reference SQL (DuckDB dialect) for the clean tables, activity and post
+# Expected-result SQL (DuckDB dialect) for the clean tables, activity and post
 # totals, over the raw tables registered as views ``posts``, ``engagement``
 # and ``users``.  Report checks prepend it as common table expressions.
 CLEAN_TABLES_SQL = """

@@ -1,4 +1,4 @@
-"""Jobs over dropped engagement files and profile snapshots, each beside its reference SQL."""
+"""Jobs over dropped engagement files and profile snapshots, each beside its expected-result SQL."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.profile_history(Exports(spark, base_dir).raw("profile_updates"))
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------
+# -- expected-result SQL (DuckDB) ------------------------------------------------------------
 
 _FIELD_RE = '("(?:[^"]|"")*"|[^,"]*)'
 _LINE_RE = ",".join([_FIELD_RE] * 6)

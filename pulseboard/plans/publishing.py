@@ -171,7 +171,7 @@ def creator_reporting_table(spark: SparkSession, base_dir: str, out_dir: str | N
     return loaded.table
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------------
+# -- expected-result SQL (DuckDB) -------------------------------------------------------------
 
 ENGAGEMENT_SUMMARIES_SQL = with_clean_tables("""
 SELECT category, CAST(SUM(engagement_score) AS BIGINT) AS total_engagement_score

@@ -1,4 +1,4 @@
-"""Data-quality and inspection jobs over one table folder, each beside its reference SQL."""
+"""Data-quality and inspection jobs over one table folder, each beside its expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Report jobs over one table folder: each takes ``(spark, base_dir)`` and returns a DataFrame.
 
-Each report sits beside its reference SQL (DuckDB dialect, over the raw
+Each report sits beside its expected-result SQL (DuckDB dialect, over the raw
 tables as views), which the tests use to check the Spark result.
 """
 
