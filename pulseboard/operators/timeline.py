@@ -154,7 +154,7 @@ def creator_weekly_trend(activity: DataFrame) -> DataFrame:
     """
     df = with_event_time(activity.where(F.col("creator_user_id").isNotNull()))
     weekly = materialize(df.groupBy(
-        "creator_user_id", F.to_date(utc_trunc("event_time", "week")).alias("week_start")).agg(
+        "creator_user_id", utc_date(utc_trunc("event_time", "week")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("engagement_score").cast("bigint").alias("score")))
     before = weekly.select("creator_user_id", F.date_add("week_start", 7).alias("week_start"),
                            F.col("score").alias("prev_week_score"))
