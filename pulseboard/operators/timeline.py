@@ -181,3 +181,29 @@ def post_decay_curve(activity: DataFrame, posts: DataFrame) -> DataFrame:
     return curve.join(base, "category", "inner").select(
         "category", "hours_since", "events", "posts",
         (F.col("events") / F.col("posts")).alias("per_post"))
+
+
+def region_category_mix(activity: DataFrame) -> DataFrame:
+    """Month-over-month mix of each region's score across categories.
+
+    For each (region, UTC month, category): the score, its share of the
+    region's score that month, and the share in the month before (0 when the
+    category had none then), so shifts in what a region engages with stand
+    out.  Shares come from a keyed join to the (region, month) totals and the
+    previous month from a keyed self-join; no window spans a whole region.
+    """
+    df = with_event_time(activity).withColumn("month", F.trunc(utc_date("event_time"), "month"))
+    cells = materialize(df.groupBy("region", "month", "category").agg(
+        F.sum("engagement_score").cast("bigint").alias("score")))
+    totals = cells.groupBy("region", "month").agg(F.sum("score").alias("_region_score"))
+    totals = totals.select(F.col("region").alias("_r"), F.col("month").alias("_m"), "_region_score")
+    shares = cells.join(totals, F.col("region").eqNullSafe(F.col("_r")) & (F.col("month") == F.col("_m")),
+                        "inner").withColumn("share", F.col("score") / F.col("_region_score"))
+    previous = shares.select(F.col("region").alias("_pr"), F.add_months("month", 1).alias("_pm"),
+                             F.col("category").alias("_pc"), F.col("share").alias("prev_share"))
+    same = (F.col("region").eqNullSafe(F.col("_pr")) & (F.col("month") == F.col("_pm"))
+            & (F.col("category") == F.col("_pc")))
+    return (shares.join(previous, same, "left")
+            .withColumn("prev_share", F.coalesce("prev_share", F.lit(0.0)))
+            .select("region", "month", "category", "score", "share", "prev_share",
+                    (F.col("share") - F.col("prev_share")).alias("share_change")))

@@ -204,3 +204,20 @@ SELECT a.category, a.week_start, CAST(COUNT(*) AS BIGINT) AS reactors, CAST(COUN
 FROM act a LEFT JOIN act b ON a.category = b.category AND a.reactor_id = b.reactor_id
                           AND b.week_start = CAST(a.week_start + INTERVAL 7 DAYS AS DATE)
 GROUP BY a.category, a.week_start""")
+
+
+def region_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month share of each category in each region's engagement score."""
+    return timeline.region_category_mix(Exports(spark, base_dir).activity)
+
+
+REGION_CATEGORY_MIX_SQL = with_clean_tables(f"""
+, ev AS (SELECT region, category, engagement_score, {_TS} AS ts FROM activity),
+cells AS (SELECT region, CAST(date_trunc('month', ts) AS DATE) AS month, category,
+                 SUM(engagement_score) AS score FROM ev WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
+shares AS (SELECT *, CAST(score AS DOUBLE) / SUM(score) OVER (PARTITION BY region, month) AS share FROM cells)
+SELECT a.region, a.month, a.category, CAST(a.score AS BIGINT) AS score, a.share,
+       COALESCE(b.share, 0.0) AS prev_share, a.share - COALESCE(b.share, 0.0) AS share_change
+FROM shares a LEFT JOIN shares b
+  ON a.region IS NOT DISTINCT FROM b.region AND a.category = b.category
+ AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)""")
