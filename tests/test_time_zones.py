@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import data_root
-from pulseboard.plans import behaviour, files, publishing, quality
+from pulseboard.plans import behaviour, files, quality
 
 
 @pytest.mark.parametrize("fn", [

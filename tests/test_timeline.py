@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from pulseboard.operators import audience, timeline
 
 # Made-up reactions of two users.
