@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                 descending: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key: the first by ``order`` ascending, nulls last.
 
+    Columns named in ``descending`` sort high to low (still nulls last).
+
     Columns outside ``keys`` and ``order`` break remaining ties, so the
     survivor never depends on how the data is partitioned.  Strings compare
     by code point.  Spark plans ``row_number() == 1`` as a window group limit
@@ -18,5 +21,6 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    w = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in [*order, *rest]])
+    w = Window.partitionBy(*keys).orderBy(*[
+        F.desc_nulls_last(c) if c in descending else F.asc_nulls_last(c) for c in [*order, *rest]])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
