@@ -34,12 +34,13 @@ DAILY_SCHEMA = T.StructType([
 REPORTING_TABLE = "pulseboard_creator_report"
 
 
-def three_summaries(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def three_summaries(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Category, creator and region summaries from a single pass over activity.
 
     One aggregate over three grouping sets reads activity once; the small
     result is kept (memory and disk) and split by grouping id, so writing the
     three outputs never recomputes activity and nothing large is cached.
+    Returns the three summaries and the kept result, to ``unpersist`` when done.
     """
     sets = activity.groupingSets(
         [["category"], ["creator_user_id", "username"], ["region"]],
@@ -53,7 +54,7 @@ def three_summaries(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         "creator_user_id", "username", F.col("_total").alias("creator_total_engagement"))
     region = sets.where(F.col("_g") == 0b1110).select(
         "region", F.col("_total").alias("region_total_engagement"))
-    return category, creator, region
+    return category, creator, region, sets
 
 
 def engagement_summaries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,11 +63,11 @@ def engagement_summaries(spark: SparkSession, base_dir: str, out_dir: str | None
     Returns the category summary as read back from its CSV output.
     """
     out = out_dir or work_dir(spark, "engagement_summaries")
-    category, creator, region = three_summaries(Exports(spark, base_dir).activity)
+    category, creator, region, kept = three_summaries(Exports(spark, base_dir).activity)
     files.write_csv(category, f"{out}/category_engagement_summary")
     files.write_csv(creator, f"{out}/creator_engagement_summary")
     files.write_csv(region, f"{out}/region_engagement_summary")
-    category.unpersist()
+    kept.unpersist()
     return files.read_csv(spark, f"{out}/category_engagement_summary", CATEGORY_SUMMARY_SCHEMA)
 
 
@@ -81,20 +82,20 @@ def optimized_outputs(spark: SparkSession, base_dir: str, out_dir: str | None =
     and schema); the creator report is returned from its Parquet output.
     """
     out = out_dir or work_dir(spark, "optimized_outputs")
-    summaries = dict(zip(("category", "creator", "region"),
-                         three_summaries(Exports(spark, base_dir).activity)))
+    *parts, kept = three_summaries(Exports(spark, base_dir).activity)
+    summaries = dict(zip(("category", "creator", "region"), parts))
     for (name, df), n_csv, n_parquet in zip(summaries.items(), csv_files, parquet_files):
         files.write_csv(df, f"{out}/csv/{name}", files=n_csv, shuffle=n_csv > 1)
         files.write_parquet(df, f"{out}/parquet/{name}", files=n_parquet, shuffle=True)
     region = summaries["region"]
     back = spark.read.parquet(f"{out}/parquet/region")
-    if back.schema != spark.createDataFrame([], REGION_SUMMARY_SCHEMA).schema and \
-            [f.name for f in back.schema.fields] != region.columns:
+    written = [(f.name, f.dataType) for f in region.schema.fields]
+    if [(f.name, f.dataType) for f in back.schema.fields] != written:
         raise ValueError(f"region summary read back with schema {back.schema.simpleString()}")
     check = files.compare_tables("region", region, back).first()
     if not check["matches"]:
         raise ValueError(f"region summary read back differs: {check}")
-    summaries["category"].unpersist()
+    kept.unpersist()
     return S.creator_report(spark.read.parquet(f"{out}/parquet/creator"))
 
 
@@ -103,14 +104,15 @@ def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out = out_dir or work_dir(spark, "csv_round_trip")
     schemas = {"category": CATEGORY_SUMMARY_SCHEMA, "creator": CREATOR_SUMMARY_SCHEMA,
                "region": REGION_SUMMARY_SCHEMA}
-    summaries = dict(zip(schemas, three_summaries(Exports(spark, base_dir).activity)))
+    *parts, kept = three_summaries(Exports(spark, base_dir).activity)
     results = []
-    for name, df in summaries.items():
+    for (name, schema), df in zip(schemas.items(), parts):
         files.write_csv(df, f"{out}/{name}")
-        back = files.read_csv(spark, f"{out}/{name}", schemas[name])
-        results.append(files.compare_tables(name, df, back))
-    combined = results[0].unionByName(results[1]).unionByName(results[2])
-    return combined.persist(StorageLevel.MEMORY_AND_DISK)
+        back = files.read_csv(spark, f"{out}/{name}", schema)
+        results.append(tuple(files.compare_tables(name, df, back).first()))
+    kept.unpersist()
+    return spark.createDataFrame(
+        results, "summary string, rows_written bigint, rows_read bigint, matches boolean")
 
 
 def raw_to_parquet_conversion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
