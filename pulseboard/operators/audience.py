@@ -6,7 +6,7 @@ Inputs are clean reactions joined to clean posts (``scored_reactions``), with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pulseboard.session import materialize
 
@@ -88,3 +88,34 @@ def category_retention(reactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reactors"),
         F.count("_back").alias("retained")).withColumn(
         "retention", F.col("retained") / F.col("reactors"))
+
+
+def reactor_churn(reactions: DataFrame, active_weeks: int = 4, silent_weeks: int = 4) -> DataFrame:
+    """Reacting users who were active ``active_weeks`` UTC weeks in a row, then went silent.
+
+    ``reactions`` are scored reactions with ``reactor_id`` and a parsed
+    ``event_time``.  Each user's active weeks are grouped into runs of
+    consecutive weeks (week number minus position); a run churns when it
+    lasts at least ``active_weeks`` and is followed by at least
+    ``silent_weeks`` weeks without reactions that all lie before the last
+    week seen in the data.  Windows run per user over weeks, never over
+    reactions, so a bursting account costs no more than a quiet one.
+    """
+    week = F.to_date(F.date_trunc("week", F.to_utc_timestamp("event_time", F.current_timezone())))
+    weeks = materialize(reactions.where(F.col("reactor_id").isNotNull()).select(
+        F.col("reactor_id").alias("user_id"), week.alias("week_start")).distinct())
+    index = F.floor(F.datediff("week_start", F.lit("1970-01-05")) / 7)
+    runs = (weeks.withColumn("_run", index - F.row_number().over(
+        Window.partitionBy("user_id").orderBy("week_start")))
+            .groupBy("user_id", "_run").agg(F.min("week_start").alias("run_start"),
+                                            F.max("week_start").alias("last_active_week"),
+                                            F.count(F.lit(1)).alias("run_weeks")))
+    runs = runs.withColumn("next_active_week", F.lead("run_start").over(
+        Window.partitionBy("user_id").orderBy("run_start")))
+    last_seen = weeks.select(F.max("week_start")).scalar()
+    silent_until = F.date_add("last_active_week", 7 * silent_weeks)
+    churned = (F.col("run_weeks") >= active_weeks) & F.when(
+        F.col("next_active_week").isNull(), silent_until <= last_seen).otherwise(
+        F.col("next_active_week") > silent_until)
+    return runs.where(churned).select("user_id", "run_start", "last_active_week",
+                                      F.col("run_weeks").cast("bigint"), "next_active_week")

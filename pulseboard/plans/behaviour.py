@@ -221,3 +221,26 @@ SELECT a.region, a.month, a.category, CAST(a.score AS BIGINT) AS score, a.share,
 FROM shares a LEFT JOIN shares b
   ON a.region IS NOT DISTINCT FROM b.region AND a.category = b.category
  AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)""")
+
+
+def reactor_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reacting users active four weeks in a row who then stayed silent four weeks."""
+    rx = timeline.with_event_time(_reactions(spark, base_dir).where("engagement_score > 0"))
+    return audience.reactor_churn(rx, active_weeks=4, silent_weeks=4)
+
+
+REACTOR_CHURN_SQL = with_clean_tables(REACTIONS_SQL.replace(
+    "e.engagement_score FROM", "e.engagement_score, e.\"timestamp\" FROM") + f"""
+, wk AS (SELECT DISTINCT reactor_id AS user_id, CAST(date_trunc('week', {_TS}) AS DATE) AS week_start
+         FROM rx WHERE engagement_score > 0 AND reactor_id IS NOT NULL AND {_TS} IS NOT NULL),
+isl AS (SELECT user_id, week_start,
+               CAST(floor((week_start - DATE '1970-01-05') / 7) AS BIGINT)
+                 - row_number() OVER (PARTITION BY user_id ORDER BY week_start) AS run FROM wk),
+runs AS (SELECT user_id, MIN(week_start) AS run_start, MAX(week_start) AS last_active_week,
+                COUNT(*) AS run_weeks FROM isl GROUP BY user_id, run),
+nxt AS (SELECT *, lead(run_start) OVER (PARTITION BY user_id ORDER BY run_start) AS next_active_week FROM runs)
+SELECT user_id, run_start, last_active_week, CAST(run_weeks AS BIGINT) AS run_weeks, next_active_week
+FROM nxt
+WHERE run_weeks >= 4 AND CASE WHEN next_active_week IS NULL
+      THEN CAST(last_active_week + INTERVAL 28 DAYS AS DATE) <= (SELECT MAX(week_start) FROM wk)
+      ELSE next_active_week > CAST(last_active_week + INTERVAL 28 DAYS AS DATE) END""")
