@@ -119,3 +119,22 @@ def reactor_churn(reactions: DataFrame, active_weeks: int = 4, silent_weeks: int
         F.col("next_active_week") > silent_until)
     return runs.where(churned).select("user_id", "run_start", "last_active_week",
                                       F.col("run_weeks").cast("bigint"), "next_active_week")
+
+
+def creator_audience_growth(reactions: DataFrame) -> DataFrame:
+    """Per creator and UTC month: reacting users seen reacting to that creator for the first time.
+
+    ``reactions`` are scored reactions with ``reactor_id``, ``author_id`` and a
+    parsed ``event_time``.  The first month of every (creator, reactor) pair
+    is a grouped minimum (combined map-side), then pairs are counted per
+    creator and month; ``total_reactors`` is the running audience size.
+    """
+    month = F.trunc(F.to_date(F.to_utc_timestamp("event_time", F.current_timezone())), "month")
+    first = (reactions.where(F.col("reactor_id").isNotNull() & F.col("author_id").isNotNull()
+                             & (F.col("reactor_id") != F.col("author_id")))
+             .groupBy("author_id", "reactor_id").agg(F.min(month).alias("month")))
+    growth = first.groupBy(F.col("author_id").alias("creator_id"), "month").agg(
+        F.count(F.lit(1)).alias("new_reactors"))
+    running = Window.partitionBy("creator_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return growth.withColumn("total_reactors", F.sum("new_reactors").over(running).cast("bigint"))

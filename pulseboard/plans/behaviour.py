@@ -244,3 +244,21 @@ FROM nxt
 WHERE run_weeks >= 4 AND CASE WHEN next_active_week IS NULL
       THEN CAST(last_active_week + INTERVAL 28 DAYS AS DATE) <= (SELECT MAX(week_start) FROM wk)
       ELSE next_active_week > CAST(last_active_week + INTERVAL 28 DAYS AS DATE) END""")
+
+
+def creator_audience_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-time reacting users per creator and month, with the running audience size."""
+    rx = timeline.with_event_time(_reactions(spark, base_dir).where("engagement_score > 0"))
+    return audience.creator_audience_growth(rx)
+
+
+CREATOR_AUDIENCE_GROWTH_SQL = with_clean_tables(REACTIONS_SQL.replace(
+    "e.engagement_score FROM", "e.engagement_score, e.\"timestamp\" FROM") + f"""
+, firsts AS (SELECT author_id, reactor_id, MIN(CAST(date_trunc('month', {_TS}) AS DATE)) AS month
+             FROM rx WHERE engagement_score > 0 AND reactor_id IS NOT NULL AND author_id IS NOT NULL
+               AND reactor_id <> author_id AND {_TS} IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT author_id AS creator_id, month, COUNT(*) AS new_reactors FROM firsts GROUP BY 1, 2)
+SELECT creator_id, month, CAST(new_reactors AS BIGINT) AS new_reactors,
+       CAST(SUM(new_reactors) OVER (PARTITION BY creator_id ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_reactors
+FROM g""")
