@@ -4,10 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    # The folder holding sf0.001, sf0.01 and sf0.1 comes from the environment only.
-    return os.environ["TEST_DATA_DIR"]
+from datadirs import data_root
 
 
 @pytest.fixture(scope="session")

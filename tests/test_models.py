@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datadirs import data_root
 from pulseboard.operators import learning
 from pulseboard.plans import models
 

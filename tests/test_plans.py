@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import data_root
+from datadirs import data_root
 from pulseboard.plans import models, quality, reports
 from pulseboard.plans.exports import Exports
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from datadirs import data_root
 from pulseboard.plans import behaviour, files, quality
 
 
