@@ -47,3 +47,25 @@ def test_creator_segments(spark):
     rows = models.creator_segments(spark, os.path.join(data_root(), "sf0.001")).collect()
     assert {r.segment for r in rows} <= {0, 1, 2, 3}
     assert len({r.creator_user_id for r in rows}) == len(rows)
+
+
+def test_segments_recover_well_separated_groups(spark):
+    # Made-up creators in four clearly different groups of audience and engagement,
+    # plus odd rows: unknown followers, negative followers, a silent creator.
+    groups = {"tiny": (10, 1, 1), "mid": (5_000, 50, 5), "big": (200_000, 5_000, 40),
+              "huge": (20_000_000, 400_000, 300)}
+    rows = []
+    for name, (followers, score, posts) in groups.items():
+        for i in range(12):
+            rows.append((f"{name}{i}", name, followers + i, posts, score + i))
+    rows += [("odd1", "tiny", None, 1, 1), ("odd2", "tiny", -1, 1, 0)]
+    df = spark.createDataFrame(rows, "creator_user_id string, username string, followers_count int, "
+                                     "posts bigint, total_score bigint")
+    out = learning.creator_segments(df, k=4).collect()
+    assert len(out) == len(rows)
+    by_group = {}
+    for r in out:
+        if not r.creator_user_id.startswith("odd"):
+            by_group.setdefault(r.username, set()).add(r.segment)
+    assert all(len(s) == 1 for s in by_group.values())
+    assert len({next(iter(s)) for s in by_group.values()}) == 4
