@@ -306,3 +306,27 @@ def creator_scorecard(users: DataFrame, posts: DataFrame, activity: DataFrame) -
                     F.coalesce("creator_total_engagement", F.lit(0)).cast("bigint").alias("total_score"),
                     (F.coalesce("creator_total_engagement", F.lit(0)) / F.col("posts")).alias("avg_score_per_post"),
                     "creator_size", "rank"))
+
+
+def post_type_mix_by_tier(totals: DataFrame, users: DataFrame) -> DataFrame:
+    """Which formats each creator size tier uses: posts and score by post type within each tier.
+
+    Every clean post counts (silent ones at 0); authors without a clean
+    profile form the UNKNOWN tier.  Cells and tier totals come from one
+    aggregate over two grouping sets, so the posts are read once.
+    """
+    df = totals.join(users.select("creator_user_id", "followers_count"),
+                     totals["user_id"] == users["creator_user_id"], "left").select(
+        creator_size("followers_count").alias("creator_size"), "post_type", "post_score")
+    sets = df.groupingSets([["creator_size", "post_type"], ["creator_size"]],
+                           "creator_size", "post_type").agg(
+        F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("posts"),
+        F.sum("post_score").cast("bigint").alias("score"))
+    cells = sets.where(F.col("_g") == 0).drop("_g")
+    tiers = sets.where(F.col("_g") == 1).select(
+        F.col("creator_size").alias("_tier"), F.col("posts").alias("_tier_posts"),
+        F.col("score").alias("_tier_score"))
+    return (cells.join(tiers, F.col("creator_size") == F.col("_tier"), "inner")
+            .select("creator_size", "post_type", "posts", "score",
+                    (F.col("posts") / F.col("_tier_posts")).alias("post_share"),
+                    F.try_divide(F.col("score").cast("double"), F.col("_tier_score")).alias("score_share")))

@@ -321,3 +321,20 @@ LEFT JOIN (SELECT creator_user_id,
                   CAST(RANK() OVER (ORDER BY creator_total_engagement DESC) AS INTEGER) AS rank
            FROM reporting_table) r ON r.creator_user_id = u.creator_user_id
 GROUP BY u.creator_user_id, u.username""")
+
+
+def post_type_mix_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and score by post type within each creator size tier, with shares of the tier."""
+    ex = Exports(spark, base_dir)
+    return S.post_type_mix_by_tier(ex.post_totals, ex.clean_users)
+
+
+POST_TYPE_MIX_BY_TIER_SQL = with_clean_tables(f"""
+, t AS (SELECT {SIZE_TIER_DUCKDB.replace('followers_count', 'u.followers_count')} AS creator_size, p.post_type, p.post_score
+        FROM post_totals p LEFT JOIN clean_users u ON p.user_id = u.creator_user_id),
+c AS (SELECT creator_size, post_type, COUNT(*) AS posts, SUM(post_score) AS score FROM t GROUP BY 1, 2)
+SELECT creator_size, post_type, CAST(posts AS BIGINT) AS posts, CAST(score AS BIGINT) AS score,
+       CAST(posts AS DOUBLE) / SUM(posts) OVER (PARTITION BY creator_size) AS post_share,
+       CASE WHEN SUM(score) OVER (PARTITION BY creator_size) = 0 THEN NULL
+            ELSE CAST(score AS DOUBLE) / SUM(score) OVER (PARTITION BY creator_size) END AS score_share
+FROM c""")
