@@ -13,18 +13,22 @@ from pulseboard.plans.exports import Exports, clean_table_sql, with_clean_tables
 
 
 def clean_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean posts: required fields present, one row per post id, labels trimmed and upper-cased."""
     return Exports(spark, base_dir).clean_posts
 
 
 def clean_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean reactions: required fields present, one row per reaction id, type normalised and weighted."""
     return Exports(spark, base_dir).clean_engagement
 
 
 def clean_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean profiles keyed by creator_user_id, follower count as int, username required."""
     return Exports(spark, base_dir).clean_users
 
 
 def activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per scored reaction on a clean post, with the author's profile when it has one."""
     return Exports(spark, base_dir).activity
 
 
@@ -35,6 +39,7 @@ ACTIVITY_SQL = clean_table_sql("activity")
 
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total engagement score per post category."""
     return S.category_summary(Exports(spark, base_dir).activity)
 
 
@@ -44,6 +49,7 @@ FROM activity GROUP BY category""")
 
 
 def creator_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total engagement score per matched author profile, plus one row for authors without one."""
     return S.creator_summary(Exports(spark, base_dir).activity)
 
 
@@ -51,6 +57,7 @@ CREATOR_SUMMARY_SQL = with_clean_tables("SELECT * FROM creator_summary")
 
 
 def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total engagement score per post region, null region as its own group."""
     return S.region_summary(Exports(spark, base_dir).activity)
 
 
@@ -60,6 +67,7 @@ FROM activity GROUP BY region""")
 
 
 def top_categories_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and distinct scored posts per category, highest first, answered in SQL over a view."""
     return S.top_categories_sql(spark, Exports(spark, base_dir).activity)
 
 
@@ -75,6 +83,7 @@ def _reporting_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def creator_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean creator total over the reporting table."""
     return S.creator_average(_reporting_rows(spark, base_dir))
 
 
@@ -83,6 +92,7 @@ SELECT CAST(AVG(creator_total_engagement) AS DOUBLE) AS avg_engagement FROM repo
 
 
 def creator_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of creators in the reporting table."""
     return S.creator_count(_reporting_rows(spark, base_dir))
 
 
@@ -91,6 +101,7 @@ SELECT CAST(COUNT(*) AS BIGINT) AS total_creators FROM reporting_table""")
 
 
 def top_creators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten creators with the highest total engagement."""
     return S.top_creators(_reporting_rows(spark, base_dir), k=10)
 
 
@@ -100,6 +111,7 @@ ORDER BY creator_total_engagement DESC, creator_user_id ASC LIMIT 10""")
 
 
 def creator_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creators ranked by total, equal totals sharing a rank."""
     return S.creator_ranking(_reporting_rows(spark, base_dir))
 
 
@@ -110,6 +122,7 @@ FROM reporting_table""")
 
 
 def category_type_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likes, comments and shares per category."""
     return S.category_type_breakdown(Exports(spark, base_dir).activity)
 
 
@@ -122,6 +135,7 @@ FROM activity GROUP BY category""")
 
 
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's share of all engagement score."""
     return S.category_share(Exports(spark, base_dir).activity)
 
 
@@ -132,6 +146,7 @@ FROM activity GROUP BY category""")
 
 
 def region_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored reactions, distinct posts and distinct authors per region."""
     return S.region_activity(Exports(spark, base_dir).activity)
 
 
@@ -142,6 +157,7 @@ FROM activity GROUP BY region""")
 
 
 def category_region_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score for every category and region pair, with subtotals and a grand total."""
     return S.category_region_matrix(Exports(spark, base_dir).activity)
 
 
@@ -154,6 +170,7 @@ FROM activity GROUP BY CUBE (category, region)""")
 
 
 def engagement_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and reactions for every combination of category, region and post type."""
     return S.engagement_cube(Exports(spark, base_dir).activity)
 
 
@@ -165,6 +182,7 @@ FROM activity GROUP BY CUBE (category, region, post_type)""")
 
 
 def country_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score by creator country, case and padding ignored."""
     return S.country_engagement(Exports(spark, base_dir).activity)
 
 
@@ -175,6 +193,7 @@ FROM activity GROUP BY 1""")
 
 
 def account_type_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score by creator account type, case and padding ignored."""
     return S.account_type_engagement(Exports(spark, base_dir).activity)
 
 
@@ -185,6 +204,7 @@ FROM activity GROUP BY 1""")
 
 
 def creator_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement of creators grouped by the year they joined."""
     return S.creator_cohorts(Exports(spark, base_dir).activity)
 
 
@@ -202,6 +222,7 @@ FROM activity GROUP BY 1""")
 
 
 def creator_size_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activity rows labelled with the author's size tier by follower count."""
     return S.creator_size_activity(Exports(spark, base_dir).activity)
 
 
@@ -213,6 +234,7 @@ SELECT engagement_id, creator_user_id, followers_count, {SIZE_TIER_DUCKDB} AS cr
 
 
 def creator_tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score, reactions and distinct creators per creator size tier."""
     return S.creator_tier_summary(Exports(spark, base_dir).activity)
 
 
@@ -223,6 +245,7 @@ FROM activity GROUP BY 1""")
 
 
 def post_type_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, total score and mean score per post by post type, silent posts counted."""
     return S.post_type_performance(Exports(spark, base_dir).post_totals)
 
 
@@ -233,6 +256,7 @@ FROM post_totals GROUP BY post_type""")
 
 
 def creator_avg_per_post(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and mean score per post for each matched creator."""
     ex = Exports(spark, base_dir)
     return S.creator_avg_per_post(ex.post_totals, ex.clean_users)
 
@@ -246,6 +270,7 @@ GROUP BY u.creator_user_id, u.username""")
 
 
 def top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest-scoring clean posts."""
     return S.top_posts(Exports(spark, base_dir).post_totals, k=10)
 
 
@@ -255,6 +280,7 @@ ORDER BY post_score DESC, post_id ASC LIMIT 10""")
 
 
 def top_posts_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three highest-scoring clean posts in each category."""
     return S.top_posts_per_category(Exports(spark, base_dir).post_totals, k=3)
 
 
@@ -266,6 +292,7 @@ WHERE position <= 3""")
 
 
 def underperforming_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean posts scoring under half their category's mean post score."""
     return S.underperforming_posts(Exports(spark, base_dir).post_totals, fraction=0.5)
 
 
@@ -277,6 +304,7 @@ WHERE post_score < 0.5 * category_mean""")
 
 
 def content_length_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and mean score per post by content length band."""
     return S.content_length_bands(Exports(spark, base_dir).post_totals)
 
 
@@ -290,6 +318,7 @@ FROM post_totals GROUP BY 1""")
 
 
 def dormant_creators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean profiles with clean posts but no scored reaction."""
     ex = Exports(spark, base_dir)
     return S.dormant_creators(ex.clean_users, ex.clean_posts, ex.activity)
 
@@ -302,6 +331,7 @@ GROUP BY u.creator_user_id, u.username""")
 
 
 def creator_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per matched creator: posts, reactions, score, mean per post, size tier and rank."""
     ex = Exports(spark, base_dir)
     return S.creator_scorecard(ex.clean_users, ex.clean_posts, ex.activity)
 
