@@ -207,3 +207,23 @@ def region_category_mix(activity: DataFrame) -> DataFrame:
             .withColumn("prev_share", F.coalesce("prev_share", F.lit(0.0)))
             .select("region", "month", "category", "score", "share", "prev_share",
                     (F.col("share") - F.col("prev_share")).alias("share_change")))
+
+
+def reaction_latency(activity: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How soon each kind of reaction arrives: minutes from post creation per category and type.
+
+    Reactions at or after their post's parsed creation time count.  Per
+    (category, engagement_type): reactions, and the approximate median and
+    90th percentile of whole minutes since creation (rank error at most
+    reactions / ``accuracy``), from mergeable percentile summaries.
+    """
+    df = activity.withColumn("_created", parse_event_time("created_at")) \
+        .withColumn("_t", parse_event_time("timestamp")) \
+        .where(F.col("_created").isNotNull() & (F.col("_t") >= F.col("_created")))
+    minutes = F.floor((F.unix_micros("_t") - F.unix_micros("_created")) / F.lit(60_000_000))
+    q = F.percentile_approx(minutes, [0.5, 0.9], accuracy)
+    out = df.groupBy("category", "engagement_type").agg(
+        F.count(F.lit(1)).alias("reactions"), q.alias("_q"))
+    return out.select("category", "engagement_type", "reactions",
+                      F.col("_q")[0].cast("bigint").alias("median_minutes"),
+                      F.col("_q")[1].cast("bigint").alias("p90_minutes"))

@@ -262,3 +262,8 @@ SELECT creator_id, month, CAST(new_reactors AS BIGINT) AS new_reactors,
        CAST(SUM(new_reactors) OVER (PARTITION BY creator_id ORDER BY month
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_reactors
 FROM g""")
+
+
+def reaction_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th-percentile minutes from post creation to each reaction type, per category."""
+    return timeline.reaction_latency(Exports(spark, base_dir).activity)

@@ -107,3 +107,23 @@ def test_sessions_match_brute_force_on_random_timelines(spark):
                                      "timestamp string").repartition(6)
     got = sorted(tuple(r) for r in timeline.reactor_sessions(df).collect())
     assert got == brute_sessions(rows)
+
+
+def test_reaction_latency_within_rank_error(spark):
+    rows = []
+    for i in range(500):
+        minutes = (i * 37) % 1440
+        rows.append(("P1", "MUSIC", "2029-01-01 00:00:00", f"E{i}", "LIKE" if i % 3 else "SHARE",
+                     (dt.datetime(2029, 1, 1) + dt.timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S")))
+    rows.append(("P1", "MUSIC", "2029-01-01 00:00:00", "EX", "LIKE", "2028-12-31 23:00:00"))  # before creation
+    rows.append(("P2", "MUSIC", "yesterday", "EY", "LIKE", "2029-01-01 01:00:00"))           # unparsed creation
+    df = spark.createDataFrame(rows, "post_id string, category string, created_at string, "
+                                     "engagement_id string, engagement_type string, timestamp string")
+    got = {(r.category, r.engagement_type): r for r in timeline.reaction_latency(df).collect()}
+    for t in ("LIKE", "SHARE"):
+        values = sorted((i * 37) % 1440 for i in range(500) if (t == "LIKE") == bool(i % 3))
+        n = len(values)
+        row = got[("MUSIC", t)]
+        assert row.reactions == n
+        for q, v in ((0.5, row.median_minutes), (0.9, row.p90_minutes)):
+            assert values[max(0, int(q * n) - 1)] <= v <= values[min(n - 1, int(q * n) + 1)]
