@@ -94,4 +94,6 @@ def clean_users(users: DataFrame, keep=()) -> DataFrame:
         F.col("user_id").alias("creator_user_id"), "username", "country", "account_type",
         parse_int("followers_count").alias("followers_count"), "join_date", *keep)
     df = drop_incomplete(df, USER_REQUIRED)
-    return first_by_key(df, ["creator_user_id"], USER_COLUMNS[1:])
+    # Profiles dedup as an aggregate so the optimizer knows ids are unique and
+    # drops the profile join from reports that read no profile column.
+    return first_by_key(df, ["creator_user_id"], USER_COLUMNS[1:], as_aggregate=True)

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 descending: Sequence[str] = ()) -> DataFrame:
+                 descending: Sequence[str] = (), as_aggregate: bool = False) -> DataFrame:
     """Keep one row per key: the first by ``order`` ascending, nulls last.
 
     Columns named in ``descending`` sort high to low (still nulls last).
+    ``as_aggregate`` plans the same result as a grouped ``min`` over a struct:
+    slower than the window, but the optimizer then knows the keys are unique,
+    so a later left join to this table is dropped from queries that use none
+    of its columns.
 
     Columns outside ``keys`` and ``order`` break remaining ties, so the
     survivor never depends on how the data is partitioned.  Strings compare
@@ -21,6 +25,20 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
+    if as_aggregate:
+        return _first_by_aggregate(df, keys, [*order, *rest], descending)
     w = Window.partitionBy(*keys).orderBy(*[
         F.desc_nulls_last(c) if c in descending else F.asc_nulls_last(c) for c in [*order, *rest]])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _first_by_aggregate(df: DataFrame, keys: list[str], order: list[str],
+                        descending: Sequence[str]) -> DataFrame:
+    if descending:
+        raise ValueError("the aggregate form sorts ascending only")
+    ranked = []
+    for i, c in enumerate(order):
+        ranked += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    out = df.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_w"))
+    return out.select(*[F.col(c) if c in keys else F.col(f"_w._v{order.index(c)}").alias(c)
+                        for c in df.columns])

@@ -39,3 +39,9 @@ def test_no_query_cross_joins(spark):
     for fn in (reports.category_share, quality.summary_reconciliation, models.approx_post_score_quantiles):
         p = plan(fn(spark, base))
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_profile_join_is_dropped_when_no_profile_column_is_read(spark):
+    ex = Exports(spark, os.path.join(data_root(), "sf0.001"))
+    assert "LeftOuter" not in plan(reports.S.category_summary(ex.activity))
+    assert "LeftOuter" in plan(reports.S.creator_summary(ex.activity))
