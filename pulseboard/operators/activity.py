@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pulseboard.operators.cleaning import POST_COLUMNS, USER_COLUMNS
+from pulseboard.operators.joins import join_with_hot_keys
+from pulseboard.operators.sketches import heavy_hitters
 
 ACTIVITY_COLUMNS = POST_COLUMNS + [
     "engagement_id", "engagement_type", "engagement_value", "timestamp", "engagement_score",
 ] + USER_COLUMNS
 
 
-def build_activity(posts: DataFrame, engagement: DataFrame, users: DataFrame) -> DataFrame:
+def build_activity(posts: DataFrame, engagement: DataFrame, users: DataFrame,
+                   hot_post_fraction: float | None = None) -> DataFrame:
     """Join clean posts, clean reactions and clean profiles; keep scored rows.
 
     Posts and reactions are inner-joined on post_id (the reacting user's id is
@@ -25,10 +28,19 @@ def build_activity(posts: DataFrame, engagement: DataFrame, users: DataFrame) ->
     post.  Neither join forces a strategy: adaptive execution picks broadcast
     or sort-merge from runtime sizes and splits skewed partitions (a viral
     post) across tasks.  The score filter is pushed below the join.
+
+    With ``hot_post_fraction`` the posts holding at least that share of the
+    reactions are found first with a bounded sketch, and their reactions join
+    a broadcast copy of just those posts instead of being shuffled to one
+    task each - an explicit split that does not depend on runtime skew
+    detection, at the cost of one extra pass over the reactions.
     """
     events = engagement.drop("user_id").where(F.col("engagement_score") > 0)
     authored = posts.join(users, posts["user_id"] == users["creator_user_id"], "left")
-    return authored.join(events, "post_id", "inner").select(*ACTIVITY_COLUMNS)
+    if hot_post_fraction is None:
+        return authored.join(events, "post_id", "inner").select(*ACTIVITY_COLUMNS)
+    hot = heavy_hitters(events, "post_id", threshold=hot_post_fraction)
+    return join_with_hot_keys(events, authored, "post_id", hot, "inner").select(*ACTIVITY_COLUMNS)
 
 
 def scored_reactions(posts: DataFrame, engagement: DataFrame) -> DataFrame:

@@ -18,9 +18,18 @@ from pulseboard.sources.tables import read_table
 
 
 class Exports:
-    def __init__(self, spark: SparkSession, base_dir: str):
+    """Lazily built clean tables of one table folder.
+
+    ``hot_post_fraction`` (for example 0.01) makes the activity join send the
+    reactions of posts above that share of all reactions through a broadcast
+    join of just those posts; by default adaptive execution splits skewed
+    join partitions at runtime instead.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, hot_post_fraction: float | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.hot_post_fraction = hot_post_fraction
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -51,7 +60,8 @@ class Exports:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return act.build_activity(self.clean_posts, self.clean_engagement, self.clean_users)
+        return act.build_activity(self.clean_posts, self.clean_engagement, self.clean_users,
+                                  hot_post_fraction=self.hot_post_fraction)
 
     @cached_property
     def post_totals(self) -> DataFrame:
