@@ -76,38 +76,47 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Connected components of the undirected graph of ``src``-``dst`` edges.
-
-    Minimum-label propagation: every node starts with its own id and takes the
-    smallest label among itself and its neighbours until nothing changes, so
-    each component ends labelled by its smallest id (code point order).  Each
-    round reads the previous labels once (a join to the edges, then one
-    grouped ``min``, which combines map-side so a hub's many edges shrink
-    before the shuffle).  Returns (node, component, size).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The component of every node on an edge: (node, component), the smallest id reachable.
+
+    Alternates two steps that only ever replace edges by edges to smaller
+    nodes: every node's larger neighbours, then its smaller ones, are hung on
+    the smallest node it knows.  A chain shrinks to a star in a number of
+    rounds that grows with the logarithm of its length, and the loop ends only
+    when nothing changes.  Minima are written out before they are joined back,
+    so adaptive execution can split the join when one node has most edges.
     """
     _ensure_checkpoint_dir(edges)
-    both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                            F.col("src").alias("dst")))
-            .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    labels = both.select(F.col("src").alias("node")).distinct() \
-        .withColumn("component", F.col("node")).checkpoint()
-    for i in range(max_iter):
-        joined = labels.join(both, labels["node"] == both["src"], "inner")
-        records = joined.select(F.explode(F.array(
-            F.struct(F.col("dst").alias("target"), F.col("component").alias("offer"),
-                     F.lit(None).cast("string").alias("old")),
-            F.struct(F.col("node").alias("target"), F.col("component").alias("offer"),
-                     F.col("component").alias("old")))).alias("r"))
-        new = records.groupBy(F.col("r.target").alias("node")).agg(
-            F.min("r.offer").alias("component"), F.max("r.old").alias("_old"))
-        new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else \
-            new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = new.where(F.col("component") < F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new.drop("_old")
-        if changed == 0:
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    mark = None
+    while True:
+        both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("low")) \
+            .select("src", F.least("src", "low").alias("low")).checkpoint()
+        links = both.join(least, "src").where("dst > src") \
+            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct().checkpoint()
+        least = links.groupBy("src").agg(F.min("dst").alias("low")).checkpoint()
+        joined = links.join(least, "src")
+        links = joined.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst")) \
+            .union(least.select("src", F.col("low").alias("dst"))).distinct().checkpoint()
+        seen = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if seen == mark:
             break
-    both.unpersist()
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+        mark = seen
+    return (links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            .union(links.select("dst", "dst").distinct()))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected ``src``-``dst`` graph: (node, component, size).
+
+    A component is named by its smallest id (code point order).  Nodes whose
+    only edge is to themselves are components of one.
+    """
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    labels = (nodes.join(component_labels(edges), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("component")).checkpoint())
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "component").select("node", "component", "size")
