@@ -1,0 +1,19 @@
+"""Intermediate tables that more than one step of a job reads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pulseboard.session import work_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the cluster's checkpoint folder and read it from there.
+
+    All executors reach that folder, so a lost executor costs only its
+    running tasks.  A stored table also gives later joins plain inputs, which
+    adaptive execution can split when a key is skewed.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
