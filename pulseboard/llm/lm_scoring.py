@@ -6,7 +6,7 @@ entry.  A word after another scores ``count(pair) / count(first word)`` when
 the pair occurs at least ``min_count`` times in the corpus, else ``backoff *
 count(word) / total``; a text's first word scores ``count(word) / total``.
 
-Pair counts are a table partitioned by the pair's hash.  Each batch of
+Pair counts are a table partitioned by the pair's hash.  Each slice of
 documents sends every partition one packed block with its counts and one with
 its documents' pairs; a partition first adds up the counts, then streams the
 documents' blocks against them, so a very frequent pair costs one table entry.
@@ -21,21 +21,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from pulseboard.llm.textbytes import mixed, word_hashes
+from pulseboard.llm.textbytes import mixed, text_slices, word_hashes
 
-PAIRS_PER_SHARD = 16_000_000
+PAIRS_PER_SHARD = 4_000_000
 VOCABULARY = 65_000
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         words, n = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def _pair_blocks(known: np.ndarray, shards: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words, bounds = word_hashes(batch.column("text"))
             at = np.searchsorted(known, words)
             ids = np.where(known[np.minimum(at, len(known) - 1)] == words, at + 1, 0) if len(known) else at

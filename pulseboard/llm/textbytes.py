@@ -77,6 +77,13 @@ def row_blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, in
         first = last
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text each."""
+    for batch in batches:
+        for first, last in row_blocks(text_bytes(batch.column("text"))[1], size):
+            yield batch.slice(first, last - first)
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word (run of bytes without ASCII white space) and the bounds of each row's words."""
     data, offsets = text_bytes(column)
