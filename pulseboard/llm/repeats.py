@@ -13,7 +13,8 @@ grouped counts of hashes.
   can't be extended to the left; how far each can is read from the sorted left
   texts.
 * Families with over ``FAMILY`` different surroundings (a passage in very many
-  texts) are not gathered: their ``MATCH``-byte strings are counted by hash.
+  texts) are not gathered: runs of ``RUN`` neighbouring strings are counted by
+  hash, and single strings only where a repeat begins or ends within a run.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pulseboard.llm.storage import stored
 from pulseboard.llm.textbytes import BLOCK, SpanHashes, mixed, row_blocks, text_bytes
 
 MATCH, SPREAD, GRAM = 400, 256, 16
-FAMILY = 2000
+FAMILY, RUN = 2000, 16
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -167,15 +168,29 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _span_batch(spans(family))
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and place of every ``MATCH``-byte string around an anchor."""
+RUNS = "doc_id long, first long, whole long, core long, strings array<long>"
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring strings: hashes of all their text, of the text common to all, and of each."""
     for batch in batches:
+        rows = []
         for doc, at, most, least, left, right in zip(*(batch.column(c).to_pylist() for c in
                                                        ("doc_id", "at", "most", "least", "left", "right"))):
-            hashes = SpanHashes(np.frombuffer(left[::-1] + right, np.uint8)).all_of(MATCH)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), doc)),
-                 pa.array(at - most + np.arange(len(hashes)))], ["string", "doc_id", "first"])
+            hashes = SpanHashes(np.frombuffer(left[::-1] + right, np.uint8))
+            strings = hashes.all_of(MATCH).view(np.int64)
+            # Runs lie at fixed distances before the anchor, so equal ones match in all texts.
+            near = np.arange(least // RUN, most // RUN + 1) * RUN
+            low, high = np.maximum(near, least), np.minimum(near + RUN - 1, most)
+            size = (high - low).astype(np.uint64)
+            rows += zip([doc] * len(near), (at - high).tolist(),
+                        mixed(hashes(most - high, most - low + MATCH) + size).view(np.int64).tolist(),
+                        hashes(most - near, most - near - RUN + 1 + MATCH).view(np.int64).tolist(),
+                        (strings[most - b:most - a + 1] for a, b in zip(low, high)))
+        if rows:
+            kinds = (pa.int64(),) * 4 + (pa.list_(pa.int64()),)
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
+                                             ["doc_id", "first", "whole", "core", "strings"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -202,10 +217,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     around = stored(texts.join(wanted, "doc_id").mapInArrow(_surroundings, SURROUNDINGS), "surrounding-texts")
     scanned = (around.where("not large").repartition("family").sortWithinPartitions("family", "right")
                .mapInArrow(_scanned, SPANS))
-    strings = around.where("large").mapInArrow(_strings, "string long, doc_id long, first long")
+    runs = stored(around.where("large").mapInArrow(_runs, RUNS), "runs")
+    cores = stored(runs.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("partly"))
+                   .where("n > 1").drop("n"), "repeated-runs")
+    runs = runs.join(cores, "core")
+    strings = runs.where("partly").select("doc_id", "first", F.posexplode("strings").alias("i", "string"))
     often = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"),
                    "frequent-strings")
-    counted = strings.join(often, "string").select("doc_id", "first", (F.col("first") + MATCH).alias("last"))
+    counted = (runs.where("not partly").select("doc_id", "first", (F.size("strings") - 1 + F.col("first")).alias("end"))
+               .union(strings.join(often, "string").select("doc_id", F.col("first") + F.col("i"), F.col("first") + F.col("i")))
+               .select("doc_id", "first", (F.col("end") + MATCH).alias("last")))
     return equal.union(scanned).union(counted)
 
 
