@@ -108,7 +108,7 @@ def content_lines(lines: list[list]) -> list[str]:
     kernel = np.exp(-reach**2 / (2 * SIGMA**2))
     middle = slice(len(reach) // 2, len(reach) // 2 + len(ratio))
     smooth = np.convolve(ratio, kernel)[middle] / np.convolve(np.ones(len(ratio)), kernel)[middle]
-    content = smooth >= THRESHOLD * smooth.mean()
+    content = (smooth >= THRESHOLD * smooth.mean()) & (ratio > 0)  # a line of links only is no content
     articles = {x[3] for x, is_content in zip(lines, content) if is_content and x[3]}
     return [x[0] for x, is_content in zip(lines, content) if (x[3] in articles if articles else is_content)]
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pulseboard.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHARD_DOCS = 20_000
+SHARD_DOCS = 2_000
 
 
 def word_count(text: str) -> Column:
@@ -60,8 +60,9 @@ def apportion(rows: DataFrame, share: str, seats: Column, within: list[str], nam
     row = F.struct(*rows.columns)
     sized = (rows.select(row.alias("row"), *within, F.col(share).alias("part"), seats.cast("long").alias("seats"))
              .withColumn("sum", F.sum("part").over(group)).withColumn("rows", F.count("*").over(group)))
-    least = F.floor(F.col("part") / F.col("sum") * (F.col("seats") - F.col("rows") / 2) + 0.5 - 1e-9)
-    most = F.floor(F.col("part") / F.col("sum") * (F.col("seats") + F.col("rows") / 2) + 0.5 + 1e-9)
+    part = F.coalesce(F.try_divide("part", "sum"), F.lit(0.0))
+    least = F.floor(part * (F.col("seats") - F.col("rows") / 2) + 0.5 - 1e-9)
+    most = F.floor(part * (F.col("seats") + F.col("rows") / 2) + 0.5 + 1e-9)
     sized = (sized.withColumn("sure", F.greatest(F.lit(0), F.coalesce(least, F.lit(0))).cast("long"))
              .withColumn("possible", F.greatest(F.col("sure"), F.coalesce(most, F.lit(0)).cast("long")))
              .withColumn("left", F.col("seats") - F.sum("sure").over(group)))
