@@ -8,7 +8,7 @@ from pulseboard.functions.text import trim_spaces
 from pulseboard.functions.util import as_col
 
 # An optionally signed run of decimal digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_int(c) -> Column:

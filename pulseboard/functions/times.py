@@ -21,8 +21,9 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy")
 
 
 def _parse_utc(text: Column, fmt: str) -> Column:
-    # Appending the zone makes the parse independent of the session zone.
-    return F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(fmt + " VV"))
+    # Appending the zone makes the parse independent of the session zone.  A
+    # plus sign would let years have more than four digits.
+    return F.when(~text.contains("+"), F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(fmt + " VV")))
 
 
 def parse_event_time(c, formats=TIMESTAMP_FORMATS) -> Column:
@@ -34,24 +35,33 @@ def parse_event_time(c, formats=TIMESTAMP_FORMATS) -> Column:
 def parse_join_date(c, formats=DATE_FORMATS) -> Column:
     """Date from the first format that parses the whole text, else null."""
     col = as_col(c)
-    return F.coalesce(*[F.to_date(_parse_utc(col, f)) for f in formats])
+    return F.coalesce(*[utc_date(_parse_utc(col, f)) for f in formats])
+
+
+# Lengths in microseconds.  Calendar parts are computed from the instant itself:
+# a detour over the session zone's local time is ambiguous when clocks change.
+_LENGTHS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def _whole(ts, unit: str) -> Column:
+    return F.floor(F.unix_micros(as_col(ts)) / F.lit(_LENGTHS[unit]))
 
 
 def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.to_date(F.to_utc_timestamp(as_col(ts), F.current_timezone()))
+    return F.date_from_unix_date(_whole(ts, "day").cast("int"))
 
 
 def utc_field(ts, field: str) -> Column:
-    """A calendar field ('hour', 'dayofweek', ...) of a timestamp, in UTC."""
-    local = F.to_utc_timestamp(as_col(ts), F.current_timezone())
-    return getattr(F, field)(local)
+    """The hour, or a field of the date ('weekday', 'month', ...), of a timestamp in UTC."""
+    return F.pmod(_whole(ts, "hour"), F.lit(24)) if field == "hour" else getattr(F, field)(utc_date(ts))
 
 
 def utc_trunc(ts, unit: str) -> Column:
-    """Truncate a timestamp to an hour, minute or day boundary in UTC."""
-    local = F.to_utc_timestamp(as_col(ts), F.current_timezone())
-    return F.from_utc_timestamp(F.date_trunc(unit, local), F.current_timezone())
+    """Truncate a timestamp to a minute, hour, day or longer boundary in UTC."""
+    if unit in _LENGTHS:
+        return F.timestamp_micros(_whole(ts, unit) * _LENGTHS[unit])
+    return F.timestamp_seconds(F.unix_date(F.trunc(utc_date(ts), unit)).cast("long") * 86_400)
 
 
 def ntz_as_utc(c) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pulseboard.operators.cleaning import POST_COLUMNS, USER_COLUMNS
-from pulseboard.operators.joins import join_with_hot_keys
+from pulseboard.operators.joins import join_with_hot_keys, splittable
 from pulseboard.operators.sketches import heavy_hitters
 
 ACTIVITY_COLUMNS = POST_COLUMNS + [
@@ -38,7 +38,7 @@ def build_activity(posts: DataFrame, engagement: DataFrame, users: DataFrame,
     events = engagement.drop("user_id").where(F.col("engagement_score") > 0)
     authored = posts.join(users, posts["user_id"] == users["creator_user_id"], "left")
     if hot_post_fraction is None:
-        return authored.join(events, "post_id", "inner").select(*ACTIVITY_COLUMNS)
+        return splittable(authored, "post_id").join(events, "post_id", "inner").select(*ACTIVITY_COLUMNS)
     hot = heavy_hitters(events, "post_id", threshold=hot_post_fraction)
     return join_with_hot_keys(events, authored, "post_id", hot, "inner").select(*ACTIVITY_COLUMNS)
 
@@ -53,7 +53,7 @@ def scored_reactions(posts: DataFrame, engagement: DataFrame) -> DataFrame:
     p = posts.select("post_id", F.col("user_id").alias("author_id"), "category")
     e = engagement.select("engagement_id", "post_id", F.col("user_id").alias("reactor_id"),
                           "engagement_type", "engagement_score", "timestamp")
-    return e.join(p, "post_id", "inner")
+    return e.join(splittable(p, "post_id"), "post_id", "inner")
 
 
 def post_totals(posts: DataFrame, engagement: DataFrame) -> DataFrame:

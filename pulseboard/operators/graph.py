@@ -27,7 +27,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
 
     Nodes are all ids on edges; teleport is uniform; the rank of nodes with no
     out-edges is spread uniformly; ranks sum to 1.  Iterates until no rank
-    changes by more than ``tol``.  Returns (node, rank).
+    changes by more than ``tol``, and fails if that takes over ``max_iter``
+    rounds.  Returns (node, rank).
 
     Each round reads the previous ranks once: ranks are joined to their
     out-edges, every row emits the share it sends along its edge plus a
@@ -46,7 +47,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     if n == 0:
         links.unpersist()
         return ranks.select("node", "rank")
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    held = ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling = dangling_count / n
     base = (1.0 - damping) / n
     for i in range(max_iter):
@@ -68,10 +69,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         delta, dangling = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("rank"))), F.lit(0.0))).first()
-        ranks.unpersist()
-        ranks = new.drop("_old")
+        held.unpersist()
+        held, ranks = new, new.drop("_old")
         if delta is None or delta <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} rounds")
     links.unpersist()
     return ranks.select("node", "rank")
 

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+def splittable(df: DataFrame, key: str) -> DataFrame:
+    """``df`` for a join on ``key`` whose skewed partitions adaptive execution can split.
+
+    It splits them only where both inputs come straight from a shuffle of the
+    join's own.  A table that was just deduplicated or summed by the same text
+    key would be joined in place instead; with the key computed anew, it is
+    shuffled for the join.  Use it on the smaller side.
+    """
+    return df.withColumn(key, F.concat(F.col(key), F.lit("")))
+
+
 def join_with_hot_keys(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame,
                        how: str = "inner") -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, sending hot keys through a broadcast join.

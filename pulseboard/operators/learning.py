@@ -33,7 +33,7 @@ def category_from_title(posts: DataFrame, num_features: int = 1 << 18) -> DataFr
     """Train a Naive Bayes text classifier on titles; label the held-out posts.
 
     ``posts`` holds post_id, title and the clean category.  Titles are
-    lower-cased and split on non-word characters, so case and padding never
+    lower-cased and split on characters that are no letters or digits of any script, so case and padding never
     change a prediction.  Returns (post_id, category, predicted_category).
     """
     data = posts.where(F.col("title").isNotNull() & (F.col("category") != "")) \
@@ -41,7 +41,7 @@ def category_from_title(posts: DataFrame, num_features: int = 1 << 18) -> DataFr
     train = data.where(~is_held_out())
     test = data.where(is_held_out())
     labels = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
-    tokens = RegexTokenizer(inputCol="title", outputCol="words", pattern="\\W+", toLowercase=True)
+    tokens = RegexTokenizer(inputCol="title", outputCol="words", pattern="[^\\p{L}\\p{N}_]+", toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")

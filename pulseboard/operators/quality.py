@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from pulseboard.operators.joins import splittable
 from pulseboard.functions.numbers import is_invalid_int
 from pulseboard.functions.text import NULL_TOKENS, normalize_label, null_if_token
 from pulseboard.functions.times import parse_event_time, parse_join_date
@@ -134,7 +135,7 @@ def duplicate_audit(df: DataFrame, key: str, table_name: str) -> DataFrame:
 def unmatched(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
               child_id: str, kind: str) -> DataFrame:
     """Child rows whose reference matches no parent row (an anti-join)."""
-    keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    keys = splittable(parent.select(F.col(parent_key).alias("_parent_key")), "_parent_key")
     return (child.join(keys, F.col(child_key) == F.col("_parent_key"), "left_anti")
             .select(F.lit(kind).alias("kind"), F.col(child_id).alias("child_id"),
                     F.col(child_key).alias("parent_id")))

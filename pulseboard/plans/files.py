@@ -8,14 +8,22 @@ from pulseboard.functions.times import parse_event_time
 from pulseboard.operators import ingest, profiles
 from pulseboard.plans.exports import Exports
 from pulseboard.plans.quality import event_time_duckdb
+from pulseboard.session import work_dir
 from pulseboard.sources import dropped_csv
 
 LATE_AFTER_DAYS = 7
 
 
-def csv_scan_declared(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted lines of the dropped engagement files, parsed against the declared schema."""
-    return dropped_csv.accepted_lines(Exports(spark, base_dir).raw("engagement_files"))
+def csv_scan_declared(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted lines of the dropped engagement files, parsed against the declared schema.
+
+    Rejected lines are written to ``quarantine`` in the job's output folder,
+    with their file, line number and raw text.
+    """
+    lines = Exports(spark, base_dir).raw("engagement_files")
+    out = out_dir or work_dir(spark, "csv_scan")
+    dropped_csv.rejected_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return dropped_csv.accepted_lines(lines)
 
 
 def file_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,7 +33,8 @@ def file_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_engagement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file, accepted rows landing more than seven days after their event time."""
-    lines = csv_scan_declared(spark, base_dir).withColumn("_t", parse_event_time("timestamp"))
+    files = Exports(spark, base_dir).raw("engagement_files")
+    lines = dropped_csv.accepted_lines(files).withColumn("_t", parse_event_time("timestamp"))
     delay_hours = F.floor((F.unix_micros("landed_at") - F.unix_micros("_t")) / F.lit(3_600_000_000))
     late = F.col("_t") < F.col("landed_at") - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     return lines.groupBy("file_name").agg(

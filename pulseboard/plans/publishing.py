@@ -76,8 +76,8 @@ def optimized_outputs(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Publish the three summaries as CSV and Parquet from one computation of activity.
 
     File counts per output are parameters (defaults: CSV 1, 2 and 1 files for
-    category, creator and region; Parquet 2 each).  Single-file outputs are
-    merged without a shuffle; the others are spread evenly.  The Parquet
+    category, creator and region; Parquet 2 each).  Rows are
+    spread evenly over them after the summary is computed in parallel.  The Parquet
     region summary is read back and checked against what was written (rows
     and schema); the creator report is returned from its Parquet output.
     """
@@ -85,7 +85,7 @@ def optimized_outputs(spark: SparkSession, base_dir: str, out_dir: str | None =
     *parts, kept = three_summaries(Exports(spark, base_dir).activity)
     summaries = dict(zip(("category", "creator", "region"), parts))
     for (name, df), n_csv, n_parquet in zip(summaries.items(), csv_files, parquet_files):
-        files.write_csv(df, f"{out}/csv/{name}", files=n_csv, shuffle=n_csv > 1)
+        files.write_csv(df, f"{out}/csv/{name}", files=n_csv, shuffle=True)
         files.write_parquet(df, f"{out}/parquet/{name}", files=n_parquet, shuffle=True)
     region = summaries["region"]
     back = spark.read.parquet(f"{out}/parquet/region")
@@ -140,12 +140,13 @@ def raw_to_parquet_conversion(spark: SparkSession, base_dir: str, out_dir: str |
 def daily_engagement_partitions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily engagement per category, written partitioned by event date.
 
-    The output uses dynamic partition overwrite, so ``rebuild_day`` can replace
-    a single date.  Returns the rows read back from the output.
+    A full run replaces the whole output; ``rebuild_day`` replaces a single
+    date.  Returns the rows read back from the output.
     """
     out = out_dir or work_dir(spark, "daily_engagement")
     daily = daily_category_engagement(Exports(spark, base_dir).activity)
-    files.write_parquet(daily, out, files=None, partition_by=["event_date"])
+    (daily.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("event_date").parquet(out))
     return read_daily(spark, out)
 
 
@@ -155,21 +156,30 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rebuild_day(activity: DataFrame, path: str, day: str) -> None:
-    """Recompute and replace one event date of the partitioned daily output."""
+    """Recompute and replace one event date of the partitioned daily output.
+
+    The date's own folder is overwritten, so a date without rows ends up empty.
+    """
     daily = daily_category_engagement(activity).where(F.col("event_date") == F.lit(day).cast("date"))
-    files.write_parquet(daily, path, files=None, partition_by=["event_date"])
+    files.write_parquet(daily.drop("event_date"), f"{path}/event_date={day}")
 
 
 def creator_reporting_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the creator reporting table and return it.
 
-    Rows without a creator id or username are rejected; key and not-null
-    rules are checked on the loaded table; top ten, mean and count reports
-    are available from ``load_reporting_table``.
+    Rows without a creator id or username are rejected.  The key and not-null
+    rules are checked on the loaded table, and a violation fails the job.  The
+    rejected rows and the top ten, mean and count reports are written beside
+    the table.
     """
     out = out_dir or work_dir(spark, "creator_reporting_table")
     report = S.creator_report(S.creator_summary(Exports(spark, base_dir).activity))
     loaded = tables.load_reporting_table(spark, report, REPORTING_TABLE, f"{out}/table")
+    broken = loaded.violations.where("violations > 0").collect()  # one row for each rule
+    if broken:
+        raise ValueError(f"{REPORTING_TABLE} breaks its rules: {broken}")
+    for name in ("rejected", "top_ten", "average", "count"):
+        files.write_parquet(getattr(loaded, name), f"{out}/{name}")
     return loaded.table
 
 

@@ -25,10 +25,9 @@ def event_time_duckdb(column: str) -> str:
 
 def raw_inspection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column of the three raw exports: position, stored type, rows and nulls."""
-    ex = Exports(spark, base_dir)
-    return (Q.schema_profile(ex.posts, "posts")
-            .unionByName(Q.schema_profile(ex.engagement, "engagement"))
-            .unionByName(Q.schema_profile(ex.users, "users")))
+    posts, engagement, users = (Q.schema_profile(spark.read.parquet(f"{base_dir}/{name}.parquet"), name)
+                                for name in ("posts", "engagement", "users"))
+    return posts.unionByName(engagement).unionByName(users)
 
 
 def _inspection_sql() -> str:

@@ -69,7 +69,8 @@ def fingerprint(df: DataFrame) -> DataFrame:
     Equal multisets give equal fingerprints; a single aggregate pass with no
     shuffle of the rows, so comparing large tables costs one scan each.
     """
-    cols = [F.col(c) for c in df.columns]
+    # Row hashes skip nulls; the null flags tell where they stood.
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     h1 = F.xxhash64(F.lit(17), *cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit(91), *cols).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h1), F.lit(0)).alias("h1"),

@@ -27,10 +27,6 @@ from pulseboard.sources.tables import stream_table
 CLEAN_ENGAGEMENT_DDL = ("engagement_id string, post_id string, engagement_type string, "
                         "engagement_value int, user_id string, timestamp string, engagement_score int")
 
-# How far behind the newest event time a reaction may arrive and still be
-# counted by the hourly windows; it also bounds how long window state is kept.
-WINDOW_WATERMARK = "21 days"
-
 
 def clean_rows(stream: DataFrame) -> DataFrame:
     """The per-row part of reaction cleaning (no deduplication)."""
@@ -86,19 +82,17 @@ def start_category_totals(spark: SparkSession, base_dir: str, posts: DataFrame,
 
 
 def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: DataFrame,
-                                  changes: str, checkpoint: str, watermark: str = WINDOW_WATERMARK,
-                                  available_now: bool = True,
+                                  changes: str, checkpoint: str, available_now: bool = True,
                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Reactions and score per category in hourly UTC event-time windows.
 
-    An event-time watermark bounds both the deduplication state and the
-    window state; reactions arriving within ``watermark`` of the newest event
-    time are counted.
+    Every reaction counts in its window however late it arrives, so there is
+    no watermark: one wrong date in the future would move it and drop valid
+    rows.  The state keeps an entry for each reaction id and each window.
     """
     stream = stream_table(spark, base_dir, "engagement", max_files_per_trigger)
     clean = clean_rows(stream).withColumn("event_time", parse_event_time("timestamp")) \
-        .where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
-    clean = clean.dropDuplicatesWithinWatermark(["engagement_id"])
+        .where(F.col("event_time").isNotNull()).dropDuplicates(["engagement_id"])
     scored = clean.join(posts.select("post_id", "category"), "post_id").where(
         F.col("engagement_score") > 0)
     windows = scored.groupBy(F.window("event_time", "1 hour").alias("w"), "category").agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions import (creator_size, normalize_label, null_if_token, parse_event_time,
                                   parse_int, parse_join_date)
+from pulseboard.functions.times import utc_field, utc_trunc
 from pulseboard.functions.tiers import creator_size_python
 from pulseboard.operators.cleaning import score_engagement
 
@@ -81,3 +82,21 @@ def test_creator_size_udf_cross_check(spark):
                                         ("like", 0), (None, 0)])
 def test_score(spark, text, score):
     assert one(spark, lambda c: score_engagement(c), text) == score
+
+
+def test_text_after_a_number_or_before_a_time_is_rejected(spark):
+    assert one(spark, parse_int, "12\n") is None
+    assert one(spark, parse_event_time, "+12029-01-01 10:00:00") is None
+
+
+def test_dates_and_hours_in_zones_with_clock_changes(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert one(spark, parse_join_date, "2020-01-01") == dt.date(2020, 1, 1)
+        for text in ("2029-03-11 02:30:00", "2029-11-04 05:30:00", "2029-11-04 06:30:00"):
+            row = spark.createDataFrame([(text,)], "v string").select(
+                utc_field(parse_event_time("v"), "hour").alias("h"),
+                F.unix_seconds(utc_trunc(parse_event_time("v"), "hour")).alias("t")).first()
+            assert row.h == int(text[11:13]) and row.t % 3600 == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

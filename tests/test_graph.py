@@ -56,3 +56,8 @@ def test_connected_components_against_union_find(spark):
     for root, members in groups.items():
         for v in members:
             assert rows[v] == (min(members), len(members))
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(1500).selectExpr("id AS src", "id + 1 AS dst")
+    assert graph.component_labels(chain).groupBy("component").count().collect() == [(0, 1501)]
