@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from pulseboard.llm.textbytes import mixed, text_slices, word_hashes
 
-PAIRS_PER_SHARD = 4_000_000
+LEAST_SHARDS, PAIRS_PER_SHARD = 64, 2_000_000
 VOCABULARY = 65_000
 
 
@@ -116,7 +116,7 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) ->
     order = np.argsort(names)
     counts = np.array([r["n"] for r in known], np.int64)[order]
     counts = np.concatenate(([max(1, total - counts.sum())], counts))
-    shards = max(1, ceil(total / PAIRS_PER_SHARD))
+    shards = max(LEAST_SHARDS, ceil(total / PAIRS_PER_SHARD))
     blocks = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
         _pair_blocks(names[order], shards), "shard int, kind int, pairs binary, counts binary")
     scored = (blocks.repartition("shard").sortWithinPartitions("shard", "kind")

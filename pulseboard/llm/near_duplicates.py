@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pulseboard.llm.storage import stored
-from pulseboard.llm.textbytes import BASE, mixed, shingle_hashes, word_hashes
+from pulseboard.llm.textbytes import BASE, mixed, shingle_hashes, text_slices, word_hashes
 from pulseboard.operators.graph import component_labels
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
@@ -63,11 +63,11 @@ def dart_signatures(elements: list[np.ndarray], size: int) -> np.ndarray:
 
 def _banded(weighted: bool):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words, bounds = word_hashes(batch.column("text"))
             rows = np.flatnonzero(np.diff(bounds))
-            for at in range(0, len(rows), 1000):
-                part = rows[at:at + 1000]
+            for at in range(0, len(rows), 250):
+                part = rows[at:at + 250]
                 sets = [text_elements(words[bounds[r]:bounds[r + 1]], weighted) for r in part]
                 bands = dart_signatures(sets, BANDS * ROWS).reshape(-1, ROWS)
                 keys = np.zeros(len(bands), np.uint64)
@@ -84,7 +84,7 @@ def _banded(weighted: bool):
 def _compared(threshold: float, weighted: bool):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, leader = None, None
-        for batch in batches:
+        for batch in text_slices(batches):
             words, bounds = word_hashes(batch.column("text"))
             heads, salts, ids = (batch.column(c).to_pylist() for c in ("leader", "salt", "doc_id"))
             links = []

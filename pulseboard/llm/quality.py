@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from pulseboard.llm.storage import stored
+from pulseboard.llm.textbytes import text_slices
 
 SAMPLE, MARKERS, BEGINNING = 20_000, 5_000, 4
 SYMBOLS = re.compile(r"[^\w\s.,;:!?'\"()-]")
@@ -46,7 +47,7 @@ def text_features(text: str, markers: dict[str, float]) -> tuple[float, ...]:
 
 
 def _marker_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         counts = (Counter(), Counter())
         for text, good in zip(batch.column("text").to_pylist(), batch.column("good").to_pylist()):
             counts[good].update(text_markers(text or "")[1])
@@ -69,7 +70,7 @@ def learn_markers(sample: DataFrame) -> dict[str, float]:
 def _with_columns(columns: list[str], markers: dict[str, float], weights: list[float] | None):
     """Add the text's estimate, or its features if there are no weights yet."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             x = np.array([text_features(t.as_py() or "", markers) for t in batch.column("text")]).reshape(-1, 5)
             if weights is None:
                 yield pa.RecordBatch.from_arrays([batch.column("good"), *(pa.array(c) for c in x.T)],

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from pulseboard.llm.storage import stored
-from pulseboard.llm.textbytes import BLOCK, SpanHashes, mixed, row_blocks, text_bytes
+from pulseboard.llm.textbytes import BLOCK, SpanHashes, mixed, row_blocks, text_bytes, text_slices
 
 MATCH, SPREAD, GRAM = 400, 256, 16
 FAMILY, RUN = 2000, 16
@@ -62,7 +62,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for first, last in row_blocks(offsets):
@@ -129,7 +129,7 @@ SPANS = "doc_id long, first long, last long"
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in SURROUNDINGS.split(", ")]
-    for batch in batches:
+    for batch in text_slices(batches):
         data, offsets = text_bytes(batch.column("text"))
         rows = []
         for i, (doc, wanted) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("wanted").to_pylist())):
@@ -232,7 +232,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def _cut(names: list[str]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             kept, removed, runs = [], [], []
             for i, spans in enumerate(batch.column("spans")):

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -38,7 +38,7 @@ def _powers(size: int, base: int) -> np.ndarray:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's powers and their inverses, for at least ``size`` positions."""
-    size = 1 << max(20, int(size).bit_length())
+    size = 1 << max(19, int(size).bit_length())
     return _powers(size, BASE), _powers(size, pow(BASE, -1, 1 << 64))
 
 
