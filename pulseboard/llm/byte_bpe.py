@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,6 @@ _TOKENS = regex.compile(SPLIT)
 _LONG_SPACE = regex.compile(r"\s{100000,}")
 
 
-@lru_cache(maxsize=2)
 def tokenizer(path: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file: a base64 token and its id on every line."""
     with open(path, "rb") as lines:

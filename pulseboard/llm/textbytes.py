@@ -82,6 +82,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 * BLOCK) -> Ite
     for batch in batches:
         for first, last in row_blocks(text_bytes(batch.column("text"))[1], size):
             yield batch.slice(first, last - first)
+    pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
