@@ -28,37 +28,24 @@ def reactor_sessions(reactions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
     A gap of exactly ``gap_minutes`` starts a new session; ``session_end`` is
     the last reaction plus the gap.
 
-    The work is split so that no task ever holds all of one user's
-    reactions (a bot may fire a large share of all rows).  Time is cut into
-    buckets one gap wide: a reaction's predecessor within the gap can only
-    sit in its own or the previous bucket, so session starts are found with
-    windows over (user, bucket) and the last time of the previous bucket.
-    Each reaction's session is the latest start at or before it: within the
-    bucket from a running maximum, else carried from earlier buckets over
-    per-bucket summaries (one row per active bucket).  Sessions are then
-    summed by a grouped aggregate with a map-side partial step.
+    Time is cut into buckets one gap wide, so all of a user's reactions in one
+    bucket belong to the same session.  Reactions are summed per user, bucket
+    and post before any shuffle; sessions are found over one row per active
+    bucket, however many reactions an account fires.
     """
     gap = gap_minutes * 60_000_000
     df = with_event_time(reactions.where(F.col("user_id").isNotNull())).select(
         "user_id", "post_id", F.unix_micros("event_time").alias("_t"))
-    # The narrow (user, post, time, bucket) rows feed three branches; write them once.
-    df = materialize(df.withColumn("_b", F.floor(F.col("_t") / F.lit(gap))))
-    in_bucket = Window.partitionBy("user_id", "_b").orderBy("_t")
-    df = df.withColumn("_prev", F.lag("_t").over(in_bucket))
-    last_times = df.groupBy("user_id", "_b").agg(F.max("_t").alias("_prev_bucket_last"))
-    df = df.join(last_times.withColumn("_b", F.col("_b") + 1), ["user_id", "_b"], "left")
-    prev = F.coalesce("_prev", "_prev_bucket_last")
-    df = df.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= gap), F.col("_t")))
-    df = df.withColumn("_start_here", F.max("_start").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    buckets = df.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))
-    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("user_id", "_b", F.max("_bucket_start").over(earlier).alias("_carried"))
-    df = df.join(buckets, ["user_id", "_b"], "inner").withColumn(
-        "_session", F.coalesce("_start_here", "_carried"))
-    sessions = df.groupBy("user_id", "_session").agg(
-        F.count(F.lit(1)).alias("reactions"), F.countDistinct("post_id").alias("distinct_posts"),
-        F.max("_t").alias("_last"))
+    visits = materialize(df.groupBy("user_id", F.floor(F.col("_t") / F.lit(gap)).alias("_b"), "post_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last")))
+    by_user = Window.partitionBy("user_id").orderBy("_b")
+    buckets = visits.groupBy("user_id", "_b").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    buckets = buckets.withColumn("_before", F.lag("_last").over(by_user))
+    starts = F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") >= gap), F.col("_first"))
+    buckets = buckets.select("user_id", "_b", F.max(starts).over(by_user).alias("_session"))
+    sessions = visits.join(buckets, ["user_id", "_b"]).groupBy("user_id", "_session").agg(
+        F.sum("_n").alias("reactions"), F.countDistinct("post_id").alias("distinct_posts"),
+        F.max("_last").alias("_last"))
     return sessions.select(
         "user_id", F.timestamp_micros("_session").alias("session_start"),
         F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"),

@@ -31,6 +31,12 @@ def file_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return dropped_csv.file_load_audit(Exports(spark, base_dir).raw("engagement_files"))
 
 
+def exporter_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per exporter, the engagement files it announced against what landed."""
+    ex = Exports(spark, base_dir)
+    return dropped_csv.delivery_report(ex.raw("engagement_files"), ex.raw("file_manifests"))
+
+
 def late_engagement_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file, accepted rows landing more than seven days after their event time."""
     files = Exports(spark, base_dir).raw("engagement_files")
@@ -103,6 +109,15 @@ SELECT file_name, MAX(landed_at) AS landed_at, CAST(COUNT(*) AS BIGINT) AS lines
        CAST(COUNT(*) FILTER (WHERE line_kind = 'rejected') AS BIGINT) AS rejected
 FROM kinds GROUP BY file_name"""
 
+EXPORTER_DELIVERY_REPORT_SQL = f"""WITH audit AS ({FILE_LOAD_AUDIT_SQL})
+SELECT upper(trim(exporter, ' ')) AS exporter, CAST(COUNT(m.file_name) AS BIGINT) AS announced,
+       CAST(COUNT(*) FILTER (WHERE a.file_name IS NULL) AS BIGINT) AS missing,
+       CAST(COUNT(a.file_name) AS BIGINT) AS landed,
+       CAST(COUNT(*) FILTER (WHERE m.file_name IS NULL) AS BIGINT) AS unannounced,
+       CAST(COUNT(*) FILTER (WHERE lines - header_lines < line_count) AS BIGINT) AS short,
+       CAST(COALESCE(SUM(accepted), 0) AS BIGINT) AS accepted, CAST(COALESCE(SUM(rejected), 0) AS BIGINT) AS rejected
+FROM file_manifests m FULL JOIN audit a ON m.file_name = a.file_name GROUP BY 1"""
+
 LATE_ENGAGEMENT_AUDIT_SQL = f"""WITH {DROPPED_LINES_SQL.strip()},
 parsed AS (SELECT *, {event_time_duckdb('"timestamp"')} AS ts FROM accepted)
 SELECT file_name, CAST(COUNT(*) AS BIGINT) AS accepted,

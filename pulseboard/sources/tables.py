@@ -38,12 +38,20 @@ ENGAGEMENT_FILES_SCHEMA = T.StructType([
 PROFILE_UPDATES_SCHEMA = T.StructType(
     USERS_SCHEMA.fields + [T.StructField("updated_at", T.TimestampNTZType(), True)])
 
+COMMENT_REPLIES_SCHEMA = T.StructType(
+    [T.StructField("reply_id", T.LongType(), True)] + _text("comment_id", "user_id", "replied_at"))
+
+FILE_MANIFESTS_SCHEMA = T.StructType(
+    _text("file_name", "exporter") + [T.StructField("line_count", T.LongType(), True)])
+
 EXPORT_SCHEMAS = {
     "posts": POSTS_SCHEMA,
     "engagement": ENGAGEMENT_SCHEMA,
     "users": USERS_SCHEMA,
     "engagement_files": ENGAGEMENT_FILES_SCHEMA,
     "profile_updates": PROFILE_UPDATES_SCHEMA,
+    "comment_replies": COMMENT_REPLIES_SCHEMA,
+    "file_manifests": FILE_MANIFESTS_SCHEMA,
 }
 
 
