@@ -230,15 +230,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return equal.union(scanned).union(counted)
 
 
-def _cut(names: list[str]):
+def _cut(names: list[str], in_place: bool):
+    """Cut the spans in each row's last column out of its text; ``in_place`` puts what is left into the column text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
             kept, removed, runs = [], [], []
-            for i, spans in enumerate(batch.column("spans")):
+            for i, spans in enumerate(batch.columns[-1]):
                 text = data[offsets[i]:offsets[i + 1]]
                 if spans.is_valid:
-                    change = np.zeros(len(text) + 1, np.int64)
+                    change = np.zeros(len(text) + 1, np.int32)
                     ends = spans.values
                     np.add.at(change, ends.field("first").to_numpy(), 1)
                     np.add.at(change, ends.field("last").to_numpy(), -1)
@@ -249,13 +250,22 @@ def _cut(names: list[str]):
                 else:
                     removed.append(0)
                     runs.append(0)
-                kept.append(text.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                 pa.array(runs, pa.int64())], [*names, "kept", "n_removed", "n_spans"])
+                kept.append(text.tobytes().decode("utf-8", "ignore") if in_place else text.tobytes())
+            if in_place:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in names], names)
+            else:
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
+                     pa.array(runs, pa.int64())], [*names, "kept", "n_removed", "n_spans"])
     return cut
 
 
+def _with_spans(docs: DataFrame) -> DataFrame:
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_repeated_spans"))
+    return docs.join(spans, "doc_id", "left").select(*docs.columns, "_repeated_spans")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the bytes that are left of each text once repeats are removed.
 
@@ -266,22 +276,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     count as empty.  Rows that repeat a doc_id with the same text are repeats
     of each other.
     """
-    docs = docs.drop("kept", "n_removed", "n_spans", "spans")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    docs = docs.drop("kept", "n_removed", "n_spans")
     schema = StructType([*docs.schema.fields, *StructType().add("kept", BinaryType()).add("n_removed", LongType())
                         .add("n_spans", LongType())])
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, "spans").mapInArrow(_cut(docs.columns), schema)
+    return _with_spans(docs).mapInArrow(_cut(docs.columns, in_place=False), schema)
 
 
 def texts_without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeats cut out of the column text; a character that loses some of its bytes goes whole."""
-    cut = remove_repeats(docs)
-    schema = docs.schema
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left = pa.array([x.decode("utf-8", "ignore") for x in batch.column("kept").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([left if c == "text" else batch.column(c) for c in schema.names],
-                                             schema.names)
-
-    return cut.mapInArrow(texts, schema)
+    return _with_spans(docs).mapInArrow(_cut(docs.columns, in_place=True), docs.schema)

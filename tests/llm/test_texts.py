@@ -75,6 +75,9 @@ def test_repeats_against_brute_force(docs, monkeypatch, family):
                 gone[i:i + 400] = b"\1" * 400
         assert bytes(got[k].kept) == bytes(b for b, g in zip(t, gone) if not g)
         assert (got[k].n_removed, got[k].n_spans) == (sum(gone), len([x for x in gone.split(b"\0") if x]))
+    cut = repeats.texts_without_repeats(docs)
+    assert cut.columns == docs.columns
+    assert {k: r.text for k, r in by_id(cut).items()} == {k: bytes(r.kept).decode("utf-8", "ignore") for k, r in got.items()}
 
 
 def test_encoding_equals_the_library_and_decodes(docs, rank_file, monkeypatch):
