@@ -55,6 +55,21 @@ def test_near_duplicate_classes(docs):
     assert left.columns == docs.columns and left.count() == len(TEXTS) - 3
 
 
+@pytest.mark.parametrize("part", [500_000, 2_000])
+def test_original_joins_copies_that_differ_from_each_other(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    words = BASE.split()
+    texts = [BASE]
+    for i in range(60):  # six changed words: 0.82 like the original, 0.66 like each other
+        copy = words.copy()
+        for place in random.Random(i).sample(range(5, 295, 10), 6):
+            copy[place] = f"new{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate([*texts, prose(300, 99)], 5)), "doc_id long, text string")
+    got = {k: r.class_id for k, r in by_id(near_duplicates.near_duplicate_classes(docs)).items()}
+    assert got == {k: 66 if k == 66 else 5 for k in range(5, 67)}
+
+
 def test_weighted_signatures_follow_counts():
     import numpy as np
     words = np.arange(1, 7, dtype=np.uint64)
