@@ -52,15 +52,16 @@ def category_from_title(posts: DataFrame, num_features: int = 1 << 18) -> DataFr
 
 
 def post_score_model(totals: DataFrame, users: DataFrame,
-                     cells=(("category", "creator_size"), ("category",)),
-                     min_support: int = 20) -> DataFrame:
+                     cells=(("category",), ("category", "creator_size")),
+                     prior_posts: float = 20.0) -> DataFrame:
     """Predict a post's total score from its attributes and its author's profile.
 
     Absolute error is minimised by the conditional median, and post scores
     are heavy-tailed, so the model learns median scores of attribute cells
-    on the training posts: first (category, author size tier by followers),
-    then category alone, then all posts, each level used only where it has at
-    least ``min_support`` training posts.  Every level is one grouped
+    on the training posts: all posts, category, and category with the author's
+    size tier by followers.  Each level's median is averaged with the level
+    above it, which weighs as much as ``prior_posts`` posts, so a cell with few
+    posts says little.  Every level is one grouped
     approximate-percentile aggregate, so training is a few distributed passes
     and the learned table has one row per cell.  Returns (post_id,
     post_score, predicted_score) for the held-out posts.
@@ -72,15 +73,13 @@ def post_score_model(totals: DataFrame, users: DataFrame,
     train, test = df.where(~is_held_out()), df.where(is_held_out())
     median = F.percentile_approx("post_score", 0.5, 10_000)
     overall = train.select(median.cast("double")).scalar()
-    predictions = []
-    for i, keys in enumerate(cells):
-        table = (train.groupBy(*keys).agg(median.cast("double").alias(f"_m{i}"),
-                                          F.count(F.lit(1)).alias("_n"))
-                 .where(F.col("_n") >= min_support).drop("_n"))
-        test = test.join(table, list(keys), "left")
-        predictions.append(F.col(f"_m{i}"))
-    return test.select("post_id", "post_score",
-                       F.coalesce(*predictions, overall).alias("predicted_score"))
+    test = test.withColumn("predicted_score", overall)
+    for keys in cells:
+        table = train.groupBy(*keys).agg(median.cast("double").alias("_median"), F.count(F.lit(1)).alias("_n"))
+        blend = (F.col("_median") * F.col("_n") + F.col("predicted_score") * prior_posts) / (F.col("_n") + prior_posts)
+        test = test.join(table, list(keys), "left").withColumn(
+            "predicted_score", F.coalesce(blend, "predicted_score")).drop("_median", "_n")
+    return test.select("post_id", "post_score", "predicted_score")
 
 
 def creator_segments(per_creator: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:

@@ -13,35 +13,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_SQL_TYPES = {"string": "VARCHAR(255)", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
+_SQL_TYPES = {"string": "TEXT", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
 
 
 def create_table_ddl(table: str, schema: T.StructType, key: str, not_null: Sequence[str]) -> str:
-    """CREATE TABLE text with a primary key and NOT NULL columns."""
+    """CREATE TABLE text with a primary key and NOT NULL columns, for a table that may exist.
+
+    Text has no length limit, except in the key, which some databases can't index otherwise.
+    """
     cols = []
     for f in schema.fields:
         sql_type = _SQL_TYPES[f.dataType.simpleString()]
+        if f.name == key and sql_type == "TEXT":
+            sql_type = "VARCHAR(255)"
         rule = " NOT NULL" if f.name == key or f.name in not_null else ""
         cols.append(f"{f.name} {sql_type}{rule}")
     cols.append(f"PRIMARY KEY ({key})")
-    return f"CREATE TABLE {table} ({', '.join(cols)})"
+    return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)})"
 
 
-def _execute(df: DataFrame, url: str, statement: str, properties: dict) -> bool:
+def _execute(df: DataFrame, url: str, statement: str, properties: dict) -> None:
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        stmt = conn.createStatement()
-        try:
-            stmt.execute(statement)
-            return True
-        except Exception:
-            return False
-        finally:
-            stmt.close()
+        conn.createStatement().execute(statement)
     finally:
         conn.close()
 

@@ -78,6 +78,6 @@ def test_jdbc_table_definition_declares_rules():
                            T.StructField("username", T.StringType()),
                            T.StructField("creator_total_engagement", T.LongType())])
     ddl = create_table_ddl("creator_report", schema, "creator_user_id", ["username"])
-    assert ddl == ("CREATE TABLE creator_report (creator_user_id VARCHAR(255) NOT NULL, "
-                   "username VARCHAR(255) NOT NULL, creator_total_engagement BIGINT, "
+    assert ddl == ("CREATE TABLE IF NOT EXISTS creator_report (creator_user_id VARCHAR(255) NOT NULL, "
+                   "username TEXT NOT NULL, creator_total_engagement BIGINT, "
                    "PRIMARY KEY (creator_user_id))")
