@@ -9,8 +9,10 @@ of spaces survives as ''.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pulseboard.functions.numbers import parse_int
 from pulseboard.functions.text import normalize_label
@@ -48,6 +50,24 @@ def score_engagement(type_col, weights: Mapping[str, int] = ENGAGEMENT_WEIGHTS)
     return expr.otherwise(F.lit(0)).cast("int")
 
 
+def left_out_rows(raw: DataFrame, required, order) -> DataFrame:
+    """The raw rows that cleaning leaves out, as delivered, with their outcome.
+
+    A row is 'incomplete' if a column of ``required`` is null; its first one
+    is the key.  Of a key's complete rows the first by ``order`` is kept, and
+    every other is 'repeated'.  Exact copies are counted before the shuffle.
+    """
+    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    complete = drop_incomplete(copies, required)
+    incomplete = copies.where(reduce(or_, [F.col(c).isNull() for c in required]))
+    window = Window.partitionBy(required[0]).orderBy(*[F.asc_nulls_last(c) if isinstance(c, str) else c.asc_nulls_last()
+                                                       for c in [*order, *raw.columns]])
+    kept = (F.row_number().over(window) == 1).cast("int")
+    left = (complete.withColumn("_copies", F.col("_copies") - kept).where("_copies > 0").withColumn("outcome", F.lit("repeated"))
+            .unionByName(incomplete.withColumn("outcome", F.lit("incomplete"))))
+    return left.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "_copy")
+
+
 def clean_posts(posts: DataFrame) -> DataFrame:
     """One row per post id with required fields present and labels normalised.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from pulseboard.operators.joins import splittable
@@ -231,9 +232,11 @@ def reconcile_totals(activity: DataFrame, groupings: Mapping[str, Sequence[str]]
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows per partition, to spot skew; empty partitions do not appear."""
-    return df.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    """Rows of every partition, empty ones included, to spot skew."""
+    def count(batches):
+        yield pa.RecordBatch.from_arrays([pa.array([sum(map(len, batches))], pa.int64())], ["rows"])
+
+    return df.select(df.columns[0]).mapInArrow(count, "rows long").select(F.spark_partition_id().alias("partition"), "rows")
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

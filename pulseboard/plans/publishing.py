@@ -8,17 +8,21 @@ they read back from their outputs, so the returned rows prove the write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from pulseboard.operators import summaries as S
+from pulseboard.functions.numbers import parse_int
+from pulseboard.operators import cleaning, quality, summaries as S
 from pulseboard.operators.timeline import daily_category_engagement
 from pulseboard.plans.exports import Exports, with_clean_tables
 from pulseboard.plans.quality import event_time_duckdb
-from pulseboard.session import work_dir
+from pulseboard.session import materialize, work_dir
 from pulseboard.sinks import files, tables
-from pulseboard.sources.tables import EXPORT_SCHEMAS
+from pulseboard.sources.raw_csv import csv_export
+from pulseboard.sources.tables import EXPORT_SCHEMAS, table_path
 
 CATEGORY_SUMMARY_SCHEMA = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("total_engagement_score", T.LongType())])
@@ -99,6 +103,82 @@ def optimized_outputs(spark: SparkSession, base_dir: str, out_dir: str | None =
     return S.creator_report(spark.read.parquet(f"{out}/parquet/creator"))
 
 
+def partition_profile(spark: SparkSession, base_dir: str, csv_files=(1, 2, 1), parquet_files=(2, 2, 2)) -> DataFrame:
+    """How activity and the three summaries lie in partitions, as computed and as laid out for each output.
+
+    Shows skew (the fullest partition against the mean) and needless files.
+    """
+    activity = Exports(spark, base_dir).activity
+    *parts, kept = three_summaries(activity)
+    layouts = [("activity", "computed", activity)]
+    for name, df, n_csv, n_parquet in zip(("category", "creator", "region"), parts, csv_files, parquet_files):
+        layouts += [(f"{name}_summary", "computed", df), (f"{name}_summary", "csv", files.layout(df, n_csv, True)),
+                    (f"{name}_summary", "parquet", files.layout(df, n_parquet, True))]
+    profiles = [quality.partition_profile(df).agg(
+        F.count(F.lit(1)).cast("int").alias("partitions"), F.sum("rows").alias("rows"),
+        F.max("rows").alias("largest_partition_rows")).select(F.lit(name).alias("dataset"), F.lit(layout).alias("layout"), "*")
+        for name, layout, df in layouts]
+    found = materialize(reduce(DataFrame.union, profiles))
+    kept.unpersist()
+    return found
+
+
+def publish_clean_datasets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish clean posts, engagement and users as Parquet, and account for every raw row.
+
+    Rows left out are written as delivered below ``left_out``, by outcome.
+    Fails unless kept, incomplete and repeated rows add up to the raw ones.
+    """
+    out = out_dir or work_dir(spark, "clean_datasets")
+    ex = Exports(spark, base_dir)
+    value, followers = parse_int("engagement_value"), parse_int("followers_count")
+    tables = {
+        "posts": (ex.clean_posts, cleaning.POST_REQUIRED, cleaning.POST_COLUMNS[1:]),
+        "engagement": (ex.clean_engagement, cleaning.ENGAGEMENT_REQUIRED, ["post_id", "engagement_type", value, "user_id", "timestamp"]),
+        "users": (ex.clean_users, ["user_id", "username"], ["username", "country", "account_type", followers, "join_date"])}
+    results = []
+    for name, (clean, required, order) in tables.items():
+        raw = ex.raw(name)
+        files.write_parquet(clean, f"{out}/{name}")
+        files.write_parquet(cleaning.left_out_rows(raw, required, order), f"{out}/left_out/{name}")
+        left = spark.read.schema("outcome string").parquet(f"{out}/left_out/{name}").groupBy("outcome").count()
+        counts = {"incomplete": 0, "repeated": 0, **dict(map(tuple, left.collect())),
+                  "kept": spark.read.schema(clean.schema).parquet(f"{out}/{name}").count()}
+        if sum(counts.values()) != raw.count():
+            raise ValueError(f"{name}: {counts} do not add up to the raw rows")
+        results += [(name, outcome, n) for outcome, n in counts.items()]
+    return spark.createDataFrame(results, "table_name string, outcome string, rows bigint")
+
+
+def import_csv_exports(spark: SparkSession, csv_dir: str, table_dir: str) -> None:
+    """Turn folders of CSV exports (posts, engagement, users) into a table folder that every report reads.
+
+    Malformed records go to ``<table_dir>/malformed/<table>`` with their file name and text.
+    """
+    for name in ("posts", "engagement", "users"):
+        records, malformed = csv_export(spark, f"{csv_dir}/{name}", EXPORT_SCHEMAS[name])
+        files.write_parquet(records, table_path(table_dir, name))
+        files.write_parquet(malformed, f"{table_dir}/malformed/{name}")
+
+
+def reports_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The category, creator and region summaries of folders of CSV exports, written as CSV and returned in one table."""
+    out = out_dir or work_dir(spark, "reports_from_csv")
+    import_csv_exports(spark, csv_dir, f"{out}/tables")
+    *parts, kept = three_summaries(Exports(spark, f"{out}/tables").activity)
+    none = F.lit(None).cast("string")
+    found = []
+    for name, df in zip(("category", "creator", "region"), parts):
+        files.write_csv(df, f"{out}/{name}")
+        key, total = df.columns[0], df.columns[-1]
+        found.append(df.select(F.lit(name).alias("report"), F.col(key).alias("group_key"),
+                               (F.col("username") if name == "creator" else none).alias("username"),
+                               F.col(total).alias("total_engagement_score")))
+    result = materialize(reduce(DataFrame.union, found))
+    kept.unpersist()
+    return result
+
+
 def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three summaries as CSV with a header and confirm they read back identically."""
     out = out_dir or work_dir(spark, "csv_round_trip")
@@ -185,6 +265,19 @@ def creator_reporting_table(spark: SparkSession, base_dir: str, out_dir: str | N
 
 # -- expected-result SQL (DuckDB) -------------------------------------------------------------
 
+PUBLISH_CLEAN_DATASETS_SQL = with_clean_tables("""
+, counts AS (
+  SELECT 'posts' AS table_name, count(*) AS raw, count(*) FILTER (post_id IS NULL OR user_id IS NULL OR category IS NULL) AS incomplete,
+         (SELECT count(*) FROM clean_posts) AS kept FROM posts
+  UNION ALL
+  SELECT 'engagement', count(*), count(*) FILTER (engagement_id IS NULL OR post_id IS NULL OR engagement_type IS NULL),
+         (SELECT count(*) FROM clean_engagement) FROM engagement
+  UNION ALL
+  SELECT 'users', count(*), count(*) FILTER (user_id IS NULL OR username IS NULL), (SELECT count(*) FROM clean_users) FROM users)
+SELECT table_name, 'kept' AS outcome, kept AS rows FROM counts
+UNION ALL SELECT table_name, 'incomplete', incomplete FROM counts
+UNION ALL SELECT table_name, 'repeated', raw - incomplete - kept FROM counts""")
+
 ENGAGEMENT_SUMMARIES_SQL = with_clean_tables("""
 SELECT category, CAST(SUM(engagement_score) AS BIGINT) AS total_engagement_score
 FROM activity GROUP BY category""")

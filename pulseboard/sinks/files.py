@@ -22,7 +22,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _layout(df: DataFrame, files: int | None, shuffle: bool) -> DataFrame:
+def layout(df: DataFrame, files: int | None, shuffle: bool) -> DataFrame:
     if files is None:
         return df
     # coalesce merges partitions without a shuffle (for small summaries);
@@ -32,7 +32,7 @@ def _layout(df: DataFrame, files: int | None, shuffle: bool) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, files: int | None = None, shuffle: bool = False) -> None:
     """Replace ``path`` with CSV parts (with a header), optionally fixing the number of files."""
-    _layout(df, files, shuffle).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    layout(df, files, shuffle).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -44,7 +44,7 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, shuffle: b
                   partition_by: list[str] | None = None) -> None:
     """Replace ``path`` with Parquet parts; with ``partition_by`` only the written partitions
     are replaced when the session uses dynamic partition overwrite."""
-    writer = _layout(df, files, shuffle).write.mode("overwrite")
+    writer = layout(df, files, shuffle).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)

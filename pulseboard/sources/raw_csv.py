@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
+# Stands for a quoted empty field while reading, where an unquoted one is null.
+_EMPTY = "\x00"
 
 
 def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
@@ -34,3 +36,23 @@ def csv_scan_declared(spark: SparkSession, path: str, schema: T.StructType) -> t
     good = df.where(~F.col("_bad")).select(*schema.fieldNames())
     bad = df.where(F.col("_bad")).select(F.col(CORRUPT_COLUMN).alias("raw_line"), *schema.fieldNames())
     return good, bad
+
+
+def csv_export(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of exported CSV files; return (records, malformed records).
+
+    An unquoted empty field is null and ``""`` is empty text.  Quoted fields
+    may hold commas, doubled quotes and line breaks.  A record without exactly
+    the schema's number of fields is malformed and kept as file_name and
+    raw_text, next to what fields it has.  A value that does not fit its column's type becomes null.
+    Spark refuses to count the records of raw files alone: write them first.
+    """
+    text = T.StructType([T.StructField(n, T.StringType()) for n in [*schema.fieldNames(), CORRUPT_COLUMN]])
+    df = (spark.read.schema(text).options(header="true", multiLine="true", escape='"', nullValue="", emptyValue=_EMPTY,
+                                          mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN).csv(path)
+          .select("*", F.col("_metadata.file_name").alias("_file")))
+    values = [F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).try_cast(f.dataType).alias(f.name)
+              for f in schema.fields]
+    malformed = F.col(CORRUPT_COLUMN).isNotNull()
+    return (df.where(~malformed).select(*values),
+            df.where(malformed).select(F.col("_file").alias("file_name"), F.col(CORRUPT_COLUMN).alias("raw_text"), *values))
