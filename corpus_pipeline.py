@@ -26,8 +26,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut long passages that documents share out of their texts."""
-    cut = repeats.texts_without_repeats(docs)
+    """Cut passages of over 50 words or at least 400 bytes that the corpus repeats out of its texts.
+
+    The bytes count for writing without spaces, where a long passage can be one word.
+    """
+    cut = repeats.texts_without_repeats(docs, repeats.BYTES, repeats.WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -1,7 +1,8 @@
-"""Remove long byte strings that a corpus holds more than once, with a distributed suffix array.
+"""Remove long strings that a corpus holds more than once, with a distributed suffix array.
 
-The suffix array is sparse.  Of every ``MATCH`` bytes, one position is an
-anchor: the place of the smallest hash among the first ``SPREAD`` short strings.
+Strings are of bytes, or of words, each of which then stands as its hash.  The
+suffix array is sparse.  Of every string of the least length, one position is an
+anchor: the place of the smallest hash among its first ``spread`` short strings.
 Equal strings have the same anchor, so only the suffixes at anchors matter, and
 only those whose anchor text occurs twice: a family.  Families are found by
 grouped counts of hashes.
@@ -20,62 +21,90 @@ grouped counts of hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from pulseboard.llm.storage import stored
-from pulseboard.llm.textbytes import BLOCK, SpanHashes, mixed, row_blocks, text_bytes, text_slices
+from pulseboard.llm.textbytes import BLOCK, SpanHashes, mixed, row_blocks, text_bytes, text_slices, word_hashes, word_places
 
-MATCH, SPREAD, GRAM = 400, 256, 16
+
+class Strings(NamedTuple):
+    """The shortest strings that count as repeats, in bytes or words."""
+
+    length: int
+    spread: int  # an anchor lies less than this behind a string's begin; a power of two
+    gram: int  # length of the short strings whose hashes choose the anchor
+    words: bool
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes or word hashes of all texts, joined, and the offsets of the rows."""
+        return word_hashes(texts) if self.words else text_bytes(texts)
+
+    @property
+    def kind(self) -> np.dtype:
+        return np.dtype(np.uint64 if self.words else np.uint8)
+
+
+BYTES = Strings(400, 256, 16, words=False)
+#: Passages of more than 50 words, whatever white space separates them.
+WORDS = Strings(51, 32, 4, words=True)
 FAMILY, RUN = 2000, 16
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The anchors of all ``MATCH``-byte strings in rows of at most 16 MB together.
+def anchors(data: np.ndarray, offsets: np.ndarray, strings: Strings) -> tuple[np.ndarray, ...]:
+    """The anchors of all strings in rows of at most 16 million bytes or words together.
 
     Returns for each anchor its place, how far before it the first and the
     last of its strings begin (most, least), and the hashes of its family and
     of its surroundings.
     """
     ends = np.repeat(offsets[1:], np.diff(offsets))
-    starts = np.flatnonzero(ends - np.arange(len(data)) >= MATCH)
+    starts = np.flatnonzero(ends - np.arange(len(data)) >= strings.length)
     if not len(starts):
         return (np.zeros(0, np.int64),) * 5
     hashes = SpanHashes(data)
     place = np.uint64((1 << 24) - 1)
-    low = hashes.all_of(GRAM)
+    low = hashes.all_of(strings.gram)
     low = low & ~place | np.arange(len(low), dtype=np.uint64)
     width = 1
-    while width < SPREAD:
+    while width < strings.spread:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
     at = (low[starts] & place).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
     at, most, least = at[first], at[first] - starts[first], at[last] - starts[last]
-    family = hashes(at, at + MATCH - SPREAD + 1)
-    around = mixed(hashes(at - most, at - least + MATCH) + (most * 1000 + least).astype(np.uint64))
+    family = hashes(at, at + strings.length - strings.spread + 1)
+    around = mixed(hashes(at - most, at - least + strings.length) + (most * 1000 + least).astype(np.uint64))
     return at, most, least, family.view(np.int64), around.view(np.int64)
 
 
-def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        data, offsets = text_bytes(batch.column("text"))
-        docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        for first, last in row_blocks(offsets):
-            # A very long text goes in slices that overlap by what one anchor needs.
-            for at in range(int(offsets[first]), max(int(offsets[first]) + 1, int(offsets[last]) - MATCH), 4 * BLOCK):
-                end = min(int(offsets[last]), at + 4 * BLOCK + MATCH - 1)
-                bounds = np.clip(offsets[first:last + 1], at, end) - at
-                place, most, least, family, around = anchors(data[at:end], bounds)
-                row = first + np.searchsorted(bounds, place, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (docs[row], place + at - offsets[row], most.astype(np.int32),
-                                           least.astype(np.int32), family, around)],
-                    ["doc_id", "at", "most", "least", "family", "around"])
+ANCHORS = "doc_id long, words boolean, at long, most int, least int, family long, around long"
+
+
+def _anchored(kinds: tuple[Strings, ...]):
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for strings in kinds:
+                data, offsets = strings.read(batch.column("text"))
+                for first, last in row_blocks(offsets):
+                    # A very long text goes in slices that overlap by what one anchor needs.
+                    for at in range(int(offsets[first]), max(int(offsets[first]) + 1, int(offsets[last]) - strings.length),
+                                    4 * BLOCK):
+                        end = min(int(offsets[last]), at + 4 * BLOCK + strings.length - 1)
+                        bounds = np.clip(offsets[first:last + 1], at, end) - at
+                        place, most, least, family, around = anchors(data[at:end], bounds, strings)
+                        row = first + np.searchsorted(bounds, place, "right") - 1
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(x) for x in (docs[row], np.full(len(row), strings.words), place + at - offsets[row],
+                                                   most.astype(np.int32), least.astype(np.int32), family, around)],
+                            [x.split()[0] for x in ANCHORS.split(", ")])
+    return anchored
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -84,12 +113,12 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return size - (differ.bit_length() + 7) // 8
 
 
-def prefix_intervals(shared: list[int]) -> Iterator[tuple[int, int, int, int]]:
+def prefix_intervals(shared: list[int], least: int) -> Iterator[tuple[int, int, int, int]]:
     """The interval tree of sorted suffixes: (depth, depth of the parent, first, last).
 
-    ``shared[i]`` is the common prefix of the suffixes i and i + 1.
+    ``shared[i]`` is the common prefix of the suffixes i and i + 1, and all share more than ``least``.
     """
-    stack = [(MATCH - SPREAD, 0)]
+    stack = [(least, 0)]
     for i, depth in enumerate([*shared, 0]):
         first = i
         while stack and stack[-1][0] > depth:
@@ -100,66 +129,77 @@ def prefix_intervals(shared: list[int]) -> Iterator[tuple[int, int, int, int]]:
             stack.append((depth, first))
 
 
-def repeated_strings(right: list[bytes], left: list[bytes], most: np.ndarray,
-                     least: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Which ``MATCH``-byte strings of each suffix occur at another suffix of its family.
+def repeated_strings(right: list[bytes], left: list[bytes], most: np.ndarray, least: np.ndarray,
+                     strings: Strings) -> Iterator[tuple[int, int, int]]:
+    """Which strings of each suffix occur at another suffix of its family.
 
     ``right`` holds the sorted suffixes and ``left`` the reversed texts before
     them.  Yields (suffix, from, to): strings that begin so far before it.
     """
+    def shared(texts: list[bytes]) -> list[int]:
+        return [common_prefix(a, b) // strings.kind.itemsize for a, b in zip(texts, texts[1:])]
+
     order = sorted(range(len(left)), key=left.__getitem__)
     rank = np.empty(len(left), np.int64)
     rank[order] = np.arange(len(left))
-    before = np.array([0, *(common_prefix(left[a], left[b]) for a, b in zip(order, order[1:]))])
+    before = np.array([0, *shared([left[i] for i in order])])
     order = np.array(order)
-    for depth, parent, first, last in prefix_intervals([common_prefix(a, b) for a, b in zip(right, right[1:])]):
+    for depth, parent, first, last in prefix_intervals(shared(right), strings.length - strings.spread):
         ranks = np.sort(rank[first:last + 1])
         same = np.minimum.reduceat(before[:ranks[-1] + 1], ranks[:-1] + 1)  # with the next one in left order
         extends = np.maximum(np.append(same, 0), np.insert(same, 0, 0))
         members = order[ranks]
-        low = np.maximum(least[members], MATCH - depth)
-        high = np.minimum(np.minimum(most[members], extends), MATCH - 1 - parent)
+        low = np.maximum(least[members], strings.length - depth)
+        high = np.minimum(np.minimum(most[members], extends), strings.length - 1 - parent)
         for i in np.flatnonzero(low <= high):
             yield int(members[i]), int(low[i]), int(high[i])
 
 
-SURROUNDINGS = "family long, large boolean, doc_id long, at long, most int, least int, left binary, right binary"
-SPANS = "doc_id long, first long, last long"
+SURROUNDINGS = "family long, large boolean, doc_id long, words boolean, at long, most int, least int, left binary, right binary"
+SPANS = "doc_id long, words boolean, first long, last long"
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in SURROUNDINGS.split(", ")]
     for batch in text_slices(batches):
-        data, offsets = text_bytes(batch.column("text"))
-        rows = []
-        for i, (doc, wanted) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("wanted").to_pylist())):
-            text = data[offsets[i]:offsets[i + 1]]
-            for w in wanted:
-                at, most, least = w["at"], w["most"], w["least"]
-                rows.append((w["family"], w["large"], doc, at, most, least, text[at - most:at][::-1].tobytes(),
-                             text[at:at - least + MATCH].tobytes()))
+        wanted, rows = batch.column("wanted").to_pylist(), []
+        for strings in (BYTES, WORDS):
+            if not any(w["words"] == strings.words for ws in wanted for w in ws):
+                continue
+            data, offsets = strings.read(batch.column("text"))
+            for i, doc in enumerate(batch.column("doc_id").to_pylist()):
+                text = data[offsets[i]:offsets[i + 1]]
+                for w in wanted[i]:
+                    if w["words"] == strings.words:
+                        at, most, least = w["at"], w["most"], w["least"]
+                        rows.append((w["family"], w["large"], doc, strings.words, at, most, least,
+                                     text[at - most:at][::-1].tobytes(), text[at:at - least + strings.length].tobytes()))
         if rows:
-            kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+            kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary(),
+                     pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
 
-def _span_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ([],) * 3)],
-                                      ["doc_id", "first", "last"])
+def _span_batch(rows: list[tuple[int, bool, int, int]]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows) if rows else ([],) * 4, kinds)],
+                                      ["doc_id", "words", "first", "last"])
 
 
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def spans(rows: list[tuple]) -> list[tuple[int, int, int]]:
+    def spans(rows: list[tuple]) -> list[tuple[int, bool, int, int]]:
         if len(rows) < 2:
             return []
-        _, doc, at, most, least, left, right = zip(*rows)
-        return [(doc[i], at[i] - high, at[i] - low + MATCH)
-                for i, low, high in repeated_strings(right, left, np.array(most), np.array(least))]
+        _, doc, words, at, most, least, left, right = zip(*rows)
+        strings = WORDS if words[0] else BYTES
+        return [(doc[i], strings.words, at[i] - high, at[i] - low + strings.length)
+                for i, low, high in repeated_strings(right, left, np.array(most), np.array(least), strings)]
 
     family = []
     for batch in batches:
         found = []
-        for row in zip(*(batch.column(c).to_pylist() for c in ("family", "doc_id", "at", "most", "least", "left", "right"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in
+                         ("family", "doc_id", "words", "at", "most", "least", "left", "right"))):
             if family and family[0][0] != row[0]:
                 found += spans(family)
                 family = []
@@ -168,52 +208,60 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _span_batch(spans(family))
 
 
-RUNS = "doc_id long, first long, whole long, core long, strings array<long>"
+RUNS = "doc_id long, words boolean, first long, whole long, core long, strings array<long>"
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring strings: hashes of all their text, of the text common to all, and of each."""
     for batch in batches:
         rows = []
-        for doc, at, most, least, left, right in zip(*(batch.column(c).to_pylist() for c in
-                                                       ("doc_id", "at", "most", "least", "left", "right"))):
-            hashes = SpanHashes(np.frombuffer(left[::-1] + right, np.uint8))
-            strings = hashes.all_of(MATCH).view(np.int64)
+        for doc, words, at, most, least, left, right in zip(*(batch.column(c).to_pylist() for c in
+                                                              ("doc_id", "words", "at", "most", "least", "left", "right"))):
+            kind, length = (WORDS if words else BYTES).kind, (WORDS if words else BYTES).length
+            hashes = SpanHashes(np.concatenate((np.frombuffer(left, kind)[::-1], np.frombuffer(right, kind))))
+            strings = hashes.all_of(length).view(np.int64)
             # Runs lie at fixed distances before the anchor, so equal ones match in all texts.
             near = np.arange(least // RUN, most // RUN + 1) * RUN
             low, high = np.maximum(near, least), np.minimum(near + RUN - 1, most)
             size = (high - low).astype(np.uint64)
-            rows += zip([doc] * len(near), (at - high).tolist(),
-                        mixed(hashes(most - high, most - low + MATCH) + size).view(np.int64).tolist(),
-                        hashes(most - near, most - near - RUN + 1 + MATCH).view(np.int64).tolist(),
+            rows += zip([doc] * len(near), [words] * len(near), (at - high).tolist(),
+                        mixed(hashes(most - high, most - low + length) + size).view(np.int64).tolist(),
+                        hashes(most - near, most - near - RUN + 1 + length).view(np.int64).tolist(),
                         (strings[most - b:most - a + 1] for a, b in zip(low, high)))
         if rows:
-            kinds = (pa.int64(),) * 4 + (pa.list_(pa.int64()),)
+            kinds = (pa.int64(), pa.bool_(), *(pa.int64(),) * 3, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
-                                             ["doc_id", "first", "whole", "core", "strings"])
+                                             ["doc_id", "words", "first", "whole", "core", "strings"])
+
 
+def _length() -> Column:
+    return F.when(F.col("words"), WORDS.length).otherwise(BYTES.length)
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans (doc_id, first, last) of bytes that together cover all repeated ``MATCH``-byte strings."""
+
+def repeated_spans(docs: DataFrame, *kinds_of_strings: Strings) -> DataFrame:
+    """Spans that together cover all repeated strings of these kinds.
+
+    Returns doc_id, words, first and last: places in the text's words if ``words``, else in its bytes.
+    """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    marks = stored(texts.where(F.octet_length("text") >= MATCH).mapInArrow(
-        _anchored, "doc_id long, at long, most int, least int, family long, around long"), "anchors")
+    marks = stored(texts.where(F.octet_length("text") >= min(x.length for x in kinds_of_strings)).mapInArrow(
+        _anchored(kinds_of_strings), ANCHORS), "anchors")
     families = stored(marks.groupBy("family").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ"))
                       .where("n > 1").drop("n"), "families")
     found = stored(marks.join(families, "family"), "repeated-anchors")
     differ = found.where("differ")
     kinds = stored(differ.groupBy("family", "around").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "at", "most", "least")).alias("one")), "surroundings")
-    equal = found.where("not differ").select("doc_id", "at", "most", "least").union(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "words", "at", "most", "least")).alias("one")), "surroundings")
+    equal = found.where("not differ").select("doc_id", "words", "at", "most", "least").union(
         differ.join(kinds.where("copies > 1").select("family", "around"), ["family", "around"])
-        .select("doc_id", "at", "most", "least"))
-    equal = equal.select("doc_id", (F.col("at") - F.col("most")).alias("first"),
-                         (F.col("at") - F.col("least") + MATCH).alias("last"))
+        .select("doc_id", "words", "at", "most", "least"))
+    equal = equal.select("doc_id", "words", (F.col("at") - F.col("most")).alias("first"),
+                         (F.col("at") - F.col("least") + _length()).alias("last"))
 
     sizes = stored(kinds.groupBy("family").agg((F.count("*") > FAMILY).alias("large"), F.min("copies").alias("copies"))
                    .where("copies = 1").drop("copies"), "open-families")
     wanted = kinds.drop("copies").join(sizes, "family").select("one.*", "family", "large").groupBy("doc_id").agg(
-        F.collect_list(F.struct("family", "large", "at", "most", "least")).alias("wanted"))
+        F.collect_list(F.struct("family", "large", "words", "at", "most", "least")).alias("wanted"))
     around = stored(texts.join(wanted, "doc_id").mapInArrow(_surroundings, SURROUNDINGS), "surrounding-texts")
     scanned = (around.where("not large").repartition("family").sortWithinPartitions("family", "right")
                .mapInArrow(_scanned, SPANS))
@@ -221,12 +269,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     cores = stored(runs.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("partly"))
                    .where("n > 1").drop("n"), "repeated-runs")
     runs = runs.join(cores, "core")
-    strings = runs.where("partly").select("doc_id", "first", F.posexplode("strings").alias("i", "string"))
+    strings = runs.where("partly").select("doc_id", "words", "first", F.posexplode("strings").alias("i", "string"))
     often = stored(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"),
                    "frequent-strings")
-    counted = (runs.where("not partly").select("doc_id", "first", (F.size("strings") - 1 + F.col("first")).alias("end"))
-               .union(strings.join(often, "string").select("doc_id", F.col("first") + F.col("i"), F.col("first") + F.col("i")))
-               .select("doc_id", "first", (F.col("end") + MATCH).alias("last")))
+    counted = (runs.where("not partly").select("doc_id", "words", "first", (F.size("strings") - 1 + F.col("first")).alias("end"))
+               .union(strings.join(often, "string").select("doc_id", "words", F.col("first") + F.col("i"), F.col("first") + F.col("i")))
+               .select("doc_id", "words", "first", (F.col("end") + _length()).alias("last")))
     return equal.union(scanned).union(counted)
 
 
@@ -239,10 +287,13 @@ def _cut(names: list[str], in_place: bool):
             for i, spans in enumerate(batch.columns[-1]):
                 text = data[offsets[i]:offsets[i + 1]]
                 if spans.is_valid:
+                    words, first, last = (np.array(spans.values.field(c)) for c in ("words", "first", "last"))
+                    if words.any():
+                        begins, ends = word_places(text)
+                        first[words], last[words] = begins[first[words]], ends[last[words] - 1]
                     change = np.zeros(len(text) + 1, np.int32)
-                    ends = spans.values
-                    np.add.at(change, ends.field("first").to_numpy(), 1)
-                    np.add.at(change, ends.field("last").to_numpy(), -1)
+                    np.add.at(change, first, 1)
+                    np.add.at(change, last, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     removed.append(int(gone.sum()))
                     runs.append(int((gone & ~np.insert(gone[:-1], 0, False)).sum()))
@@ -261,8 +312,9 @@ def _cut(names: list[str], in_place: bool):
     return cut
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_repeated_spans"))
+def _with_spans(docs: DataFrame, *kinds: Strings) -> DataFrame:
+    spans = repeated_spans(docs, *kinds).groupBy("doc_id").agg(
+        F.collect_list(F.struct("words", "first", "last")).alias("_repeated_spans"))
     return docs.join(spans, "doc_id", "left").select(*docs.columns, "_repeated_spans")
 
 
@@ -279,9 +331,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop("kept", "n_removed", "n_spans")
     schema = StructType([*docs.schema.fields, *StructType().add("kept", BinaryType()).add("n_removed", LongType())
                         .add("n_spans", LongType())])
-    return _with_spans(docs).mapInArrow(_cut(docs.columns, in_place=False), schema)
+    return _with_spans(docs, BYTES).mapInArrow(_cut(docs.columns, in_place=False), schema)
 
 
-def texts_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeats cut out of the column text; a character that loses some of its bytes goes whole."""
-    return _with_spans(docs).mapInArrow(_cut(docs.columns, in_place=True), docs.schema)
+def texts_without_repeats(docs: DataFrame, *kinds: Strings) -> DataFrame:
+    """``docs`` with repeats cut out of the column text; a character that loses some of its bytes goes whole.
+
+    Cuts all repeated strings of the given kinds, by default ``BYTES``.
+    """
+    return _with_spans(docs, *(kinds or (BYTES,))).mapInArrow(_cut(docs.columns, in_place=True), docs.schema)

@@ -85,6 +85,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = 8 * BLOCK) -> Ite
     pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
+def word_places(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of one text's bytes begins and ends."""
+    edges = np.flatnonzero(np.diff(~SPACE[text], prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word (run of bytes without ASCII white space) and the bounds of each row's words."""
     data, offsets = text_bytes(column)

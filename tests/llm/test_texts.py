@@ -8,6 +8,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulseboard.llm import byte_bpe, lm_scoring, mixture, near_duplicates, quality, repeats
 
 RANDOM = random.Random(7)
@@ -95,6 +96,27 @@ def test_repeats_against_brute_force(docs, monkeypatch, family):
     assert {k: r.text for k, r in by_id(cut).items()} == {k: bytes(r.kept).decode("utf-8", "ignore") for k, r in got.items()}
 
 
+@pytest.mark.parametrize("family", [2000, 0])
+def test_pipeline_cuts_every_repeat_of_over_50_words(spark, monkeypatch, family):
+    monkeypatch.setattr(repeats, "FAMILY", family)
+    short = [" ".join(random.Random(i).choices([w for w in WORDS if len(w.encode()) < 6], k=51 + i)) for i in range(4)]
+    just_under = " ".join(short[0].split()[:50])
+    unspaced = "".join(random.Random(5).choices("漢字仮名交文章", k=200))
+    texts = [f"{prose(90, 20 + i)} {x} {prose(80, 40 + i)}" for i, x in enumerate(
+        [*short, *(x.replace(" ", "\n", 3) for x in short), f"{short[1]} {short[2]}", prose(60, 9)])]
+    texts += [unspaced, unspaced, f"{prose(70, 60)} {just_under}", None, "", short[3], "a b " * 40]
+    assert max(len(x.encode()) for x in short) < 400
+    words = [(x or "").split() for x in texts]
+    runs = Counter(tuple(t[i:i + 51]) for t in words for i in range(len(t) - 50))
+    want = []
+    for t in words:
+        gone = {j for i in range(len(t) - 50) if runs[tuple(t[i:i + 51])] > 1 for j in range(i, i + 51)}
+        want.append([w for i, w in enumerate(t) if i not in gone and w != unspaced])
+    docs = spark.createDataFrame([(i, x, 0) for i, x in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = by_id(corpus_pipeline.cut_repeated_passages(spark, docs.repartition(3), ""))
+    assert [(got[i].text or "").split() for i in range(len(texts))] == want
+
+
 def test_encoding_equals_the_library_and_decodes(docs, rank_file, monkeypatch):
     monkeypatch.setattr(byte_bpe, "CHUNK", 1000)
     encoding = byte_bpe.tokenizer(rank_file)
