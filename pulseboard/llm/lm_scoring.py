@@ -1,15 +1,15 @@
 """Stupid-backoff language-model scores of documents from the corpus's own word pairs.
 
-Words at least as frequent as one in 65,000 form the vocabulary (so it has at
-most 65,000 entries however large the corpus is); all rarer words share one
-entry.  A word after another scores ``count(pair) / count(first word)`` when
-the pair occurs at least ``min_count`` times in the corpus, else ``backoff *
-count(word) / total``; a text's first word scores ``count(word) / total``.
-
-Pair counts are a table partitioned by the pair's hash.  Each slice of
-documents sends every partition one packed block with its counts and one with
-its documents' pairs; a partition first adds up the counts, then streams the
-documents' blocks against them, so a very frequent pair costs one table entry.
+A word after another scores ``count(pair) / count(first word)`` when the pair
+occurs at least ``min_count`` times in the corpus, else ``backoff * count(word)
+/ total``; a text's first word scores ``count(word) / total``.  Every word and
+every pair counts under its own hash, however rare it is.
+
+Texts are stored in slices of about 2 MB, as numbers into the list of the
+slice's words.  Each slice sends its distinct words and pairs with their counts
+to tables partitioned by hash.  These add up the counts and send every slice
+its words' and pairs' totals back, so a very frequent word or pair costs one
+entry for each slice, and no table has to fit on one machine.
 """
 
 from __future__ import annotations
@@ -19,80 +19,124 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from pulseboard.llm.textbytes import mixed, text_slices, word_hashes
-
-LEAST_SHARDS, PAIRS_PER_SHARD = 64, 2_000_000
-VOCABULARY = 65_000
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words, n = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-
-def _pair_blocks(known: np.ndarray, shards: int):
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, bounds = word_hashes(batch.column("text"))
-            at = np.searchsorted(known, words)
-            ids = np.where(known[np.minimum(at, len(known) - 1)] == words, at + 1, 0) if len(known) else at
-            row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            before = np.concatenate(([-1], ids[:-1]))
-            before[bounds[:-1][np.diff(bounds) > 0]] = VOCABULARY + 1  # no word before: a text's start
-            pairs = (before << 17 | ids).astype(np.uint64)
-            shard = (mixed(pairs) % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            docs = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            out = []
-            for s in np.flatnonzero(np.diff(cuts)):
-                mine = order[cuts[s]:cuts[s + 1]]
-                unique, n = np.unique(pairs[mine], return_counts=True)
-                out.append((int(s), 0, unique.tobytes(), n.astype(np.int64).tobytes()))
-                rows, n = np.unique(row[mine], return_counts=True)
-                out.append((int(s), 1, pairs[mine].astype("<u8").tobytes(),
-                            np.concatenate((docs[rows], n)).astype(np.int64).tobytes()))
+from pulseboard.llm.storage import stored
+from pulseboard.llm.textbytes import shingle_hashes, text_slices, word_hashes
+
+LEAST_SHARDS, WORDS_PER_SHARD = 64, 2_000_000
+SLICES = "slice long, n long, docs array<long>, sizes array<long>, words binary, ids binary"
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: the first bytes of all, then the second ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8) + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8])
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def packed_hashes(ordered: np.ndarray) -> bytes:
+    """Hashes in rising order; their differences are shorter."""
+    return packed(np.diff(ordered, prepend=np.uint64(0)))
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    for i, batch in enumerate(text_slices(batches)):
+        hashes, bounds = word_hashes(batch.column("text"))
+        sizes = np.diff(bounds)
+        if len(hashes):
+            words, ids = np.unique(hashes, return_inverse=True)
+            docs = batch.column("doc_id").filter(pa.array(sizes > 0)).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*out) if out else ([],) * 4,
-                                                (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                ["shard", "kind", "pairs", "counts"])
-    return blocks
+                [pa.array([first + i]), pa.array([len(ids)]), pa.array([docs], pa.list_(pa.int64())),
+                 pa.array([sizes[sizes > 0]], pa.list_(pa.int64())), pa.array([packed_hashes(words)]),
+                 pa.array([packed(ids)])],
+                [x.split()[0] for x in SLICES.split(", ")])
+
 
+def _read(row: dict) -> tuple[np.ndarray, ...]:
+    """A slice's words, where its texts start, which words follow another, and the hashes of these pairs."""
+    words, sizes = unpacked_hashes(row["words"])[unpacked(row["ids"])], np.array(row["sizes"])
+    starts = np.cumsum(sizes) - sizes
+    follows = np.ones(len(words), bool)
+    follows[starts] = False
+    return words, starts, follows, shingle_hashes(words, 2)[follows[1:]]
+
+
+def _requests(shards: int):
+    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
+
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, _, _, pairs = _read(row)
+                keys, n = np.unique(np.concatenate((words, pairs)), return_counts=True)
+                cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
+                used = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), row["slice"])),
+                     pa.array([packed_hashes(keys[cuts[s]:cuts[s + 1]]) for s in used]),
+                     pa.array([packed(n[cuts[s]:cuts[s + 1]]) for s in used])], ["shard", "slice", "keys", "counts"])
+    return requests
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answers(shard: int, rows: list[tuple]) -> pa.RecordBatch:
+        slices, keys, counts = zip(*rows)
+        keys = [unpacked_hashes(x) for x in keys]
+        at = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        totals = np.bincount(at, np.concatenate([unpacked(x) for x in counts])).astype(np.int64)[at]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(slices), pa.array([shard] * len(slices), pa.int32()),
+             pa.array([packed(x) for x in np.split(totals, np.cumsum([len(x) for x in keys])[:-1])])], ["slice", "shard", "totals"])
+
+    shard, rows = None, []
+    for batch in batches:
+        for s, *row in zip(*(batch.column(c).to_pylist() for c in ("shard", "slice", "keys", "counts"))):
+            if rows and s != shard:
+                yield answers(shard, rows)
+                rows = []
+            shard = s
+            rows.append(row)
+    if rows:
+        yield answers(shard, rows)
+
+
+def _scores(total: int, backoff: float, min_count: int):
+    def scored(row: dict, totals: list[bytes]) -> pa.RecordBatch:
+        words, starts, follows, pairs = _read(row)
+        keys, totals = np.unique(np.concatenate((words, pairs))), np.concatenate([unpacked(x) for x in totals])
+        one, two = (totals[np.searchsorted(keys, x)] for x in (words, pairs))
+        value = np.log(one) - log(total)
+        value[follows] = np.where(two >= min_count, np.log(two) - np.log(one[:-1][follows[1:]]),
+                                  log(backoff) + value[follows])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(row["docs"], pa.int64()), pa.array(np.add.reduceat(value, starts)), pa.array(row["sizes"], pa.int64())],
+            ["doc_id", "log_score", "words"])
 
-def _scores(word_n: np.ndarray, total: int, backoff: float, min_count: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts, pairs, counts = None, [], None, None
+        texts, totals = None, []
         for batch in batches:
-            docs, sums, words = [], [], []
-            for s, kind, ids, n in zip(*(c.to_pylist() for c in batch.columns)):
-                ids, n = np.frombuffer(ids, np.uint64), np.frombuffer(n, np.int64)
-                if s != shard:
-                    shard, parts, pairs = s, [], None
-                if kind == 0:
-                    parts.append((ids, n))
+            for row in batch.to_pylist():
+                if row["shard"] >= 0:
+                    totals.append(row["totals"])
                     continue
-                if pairs is None:
-                    every, each = (np.concatenate(x) for x in zip(*parts))
-                    order = np.argsort(every, kind="stable")
-                    first = np.flatnonzero(np.diff(every[order], prepend=every[order[0]] + np.uint64(1)))
-                    pairs, counts, parts = every[order][first], np.add.reduceat(each[order], first), []
-                seen = counts[np.searchsorted(pairs, ids)]
-                before, word = (ids >> np.uint64(17)).astype(np.int64), (ids & np.uint64(131071)).astype(np.int64)
-                start = before > VOCABULARY
-                alone = np.log(word_n[word]) - log(total)
-                value = np.where(start, alone, np.where(
-                    seen >= min_count, np.log(seen) - np.log(word_n[np.where(start, 0, before)]),
-                    log(backoff) + alone))
-                ids, n = n[:len(n) // 2], n[len(n) // 2:]
-                docs.append(ids)
-                words.append(n)
-                sums.append(np.add.reduceat(value, np.cumsum(n) - n))
-            if docs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (docs, sums, words)],
-                                                 ["doc_id", "log_score", "words"])
+                if texts:
+                    yield scored(texts, totals)
+                texts, totals = row, []
+        if texts:
+            yield scored(texts, totals)
     return score
 
 
@@ -105,23 +149,17 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4, min_count: int = 2) ->
     empty) has 0 words, log_score 0 and no mean.  Rows that repeat a doc_id
     are scored as one text of all their words.
     """
-    texts = docs.select("doc_id", F.lower("text").alias("text"))
-    words = texts.select("text").mapInArrow(_word_counts, "word long, n long") \
-        .groupBy("word").agg(F.sum("n").alias("n")).persist()
-    total = words.agg(F.sum("n")).first()[0] or 0
-    # At most VOCABULARY words can each hold that share of all words.
-    known = words.where(F.col("n") * VOCABULARY >= total).collect() if total else []
-    words.unpersist()
-    names = np.array([r["word"] for r in known], np.int64).view(np.uint64)
-    order = np.argsort(names)
-    counts = np.array([r["n"] for r in known], np.int64)[order]
-    counts = np.concatenate(([max(1, total - counts.sum())], counts))
-    shards = max(LEAST_SHARDS, ceil(total / PAIRS_PER_SHARD))
-    blocks = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
-        _pair_blocks(names[order], shards), "shard int, kind int, pairs binary, counts binary")
-    scored = (blocks.repartition("shard").sortWithinPartitions("shard", "kind")
-              .mapInArrow(_scores(counts, max(1, total), backoff, min_count),
-                          "doc_id long, log_score double, words long"))
+    slices = stored(docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(_slices, SLICES), "word-slices")
+    total = slices.agg(F.sum("n")).first()[0] or 0
+    shards = max(LEAST_SHARDS, ceil(total / WORDS_PER_SHARD))
+    totals = (slices.mapInArrow(_requests(shards), "shard int, slice long, keys binary, counts binary")
+              .repartition("shard").sortWithinPartitions("shard")
+              .mapInArrow(_totals, "slice long, shard int, totals binary"))
+    # Each slice comes before its totals, and these in the order of their hashes.
+    scored = (slices.withColumn("shard", F.lit(-1)).unionByName(totals, allowMissingColumns=True)
+              .repartition("slice").sortWithinPartitions("slice", "shard")
+              .mapInArrow(_scores(max(1, total), backoff, min_count), "doc_id long, log_score double, words long")
+              .where("doc_id IS NOT NULL"))
     blank = docs.select("doc_id", F.lit(0.0).alias("log_score"), F.lit(0).cast("long").alias("words"))
     return (scored.union(blank).groupBy("doc_id")
             .agg(F.sum("words").alias("words"), F.sum("log_score").alias("log_score"))

@@ -38,17 +38,27 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_backoff_scores(docs):
-    words = {k: (v or "").lower().split() for k, v in TEXTS.items()}
+def check_backoff_scores(docs, texts):
+    words = {k: (v or "").lower().split() for k, v in texts.items()}
     one, two = Counter(w for t in words.values() for w in t), Counter(p for t in words.values() for p in zip(t, t[1:]))
     total, got = sum(one.values()), by_id(lm_scoring.backoff_scores(docs))
-    assert got.keys() == TEXTS.keys()
+    assert got.keys() == texts.keys()
     for k, t in words.items():
         want = log(one[t[0]] / total) if t else 0
         want += sum(log(two[a, b] / one[a]) if two[a, b] > 1 else log(0.4 * one[b] / total) for a, b in zip(t, t[1:]))
         assert got[k].words == len(t) and got[k].log_score == pytest.approx(want)
 
 
+def test_backoff_scores(docs):
+    check_backoff_scores(docs, TEXTS)
+
+
+def test_backoff_scores_tell_rare_words_apart(spark):
+    rare = " ".join(f"rare{i}" for i in range(300))
+    texts = {1: prose(150_000, 1), 2: rare, 3: f"{rare[:900]} {prose(50, 2)}", 4: " ".join(f"once{i}" for i in range(200))}
+    check_backoff_scores(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3), texts)
+
+
 def test_near_duplicate_classes(docs):
     got = {k: r.class_id for k, r in by_id(near_duplicates.near_duplicate_classes(docs)).items()}
     assert got == {k: {2: 1, 3: 1, 12: 11}.get(k, k) for k in TEXTS}
