@@ -6,8 +6,8 @@ Ratios are smoothed over neighbouring lines with a Gaussian, which lifts short
 paragraphs inside an article and flattens a long line among links, and a
 threshold then separates the page's lines into content and the rest.  Parts
 that HTML itself names as something else (navigation, forms, scripts, adverts,
-comments) never count as content, and a page that marks its article is read
-only there.
+comments) don't count as content unless they hold the page's article, and a
+page that marks its article is read only there.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements whose text is never shown, or is never part of an article.
-HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "nav", "footer",
-          "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "button", "select",
+          "textarea"}
+#: Elements beside the article, unless they hold it: some pages are one large form.
+APART = {"nav", "footer", "aside", "form", "dialog", "menu"}
 #: Elements that flow within a line of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
@@ -31,30 +33,39 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that end by themselves when one of these begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id or role that name a part beside the article.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
+#: Names in class, id or role of a part beside the article.  All words of a name count: has-sidebar is a layout.
+_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
     r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|"
-    r"replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)")
+BESIDE = re.compile(rf"(?:^|\s){_WORD}(?:[_-]+{_WORD})*(?:$|\s)", re.I)
 SPACES = re.compile(r"\s+")
 SIGMA, THRESHOLD = 1.0, 0.35
 
 
 class _Lines(HTMLParser):
-    """Collects lines: [text, tags, characters in links, number of the article it is in or 0]."""
+    """Collects lines: [text, tags, characters in links, number of the article it is in or 0].
+
+    Whether a part beside the article holds it is known at the page's end, so
+    ``within`` has for each line the articles and the parts that it is in.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = []
         self.text: list[str] = []
         self.tags = self.linked = 0
-        self.open: list[tuple[str, bool, int]] = []  # element, hides its text, its number if an article
-        self.articles = 0
+        self.open: list[tuple[str, bool, int, int]] = []  # element, hides its text, its numbers as article and part
+        self.within: list[tuple[set[int], set[int]]] = []
+        self.place: tuple[set[int], set[int]] = (set(), set())
+        self.articles: list[tuple[bool, set[int]]] = []  # may be the page's article, parts that it is or is in
+        self.parts = 0
 
     def end_line(self) -> None:
         text = SPACES.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append([text, self.tags, self.linked, next((x[2] for x in self.open if x[2]), 0)])
+            self.lines.append([text, self.tags, self.linked, min(self.place[0], default=0)])
+            self.within.append(self.place)
             self.tags = self.linked = 0
         self.text.clear()
 
@@ -74,11 +85,14 @@ class _Lines(HTMLParser):
             self.open.pop()
         within = any(x[2] for x in self.open)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hides = (tag in HIDDEN or tag == "header" and not within or any(k == "hidden" for k, _ in attrs)
-                 or tag not in ("html", "body", "main") and bool(named and BESIDE.search(named)))
+        beside = (tag in APART or tag == "header" and not within
+                  or tag not in ("html", "body", "main") and bool(named and BESIDE.search(named)))
+        hides = tag in HIDDEN or any(k == "hidden" for k, _ in attrs) or beside and tag in INLINE
+        self.parts += beside
         article = tag in ("article", "main") and not hides
-        self.articles += article
-        self.open.append((tag, hides, self.articles * article))
+        self.open.append((tag, hides, (len(self.articles) + 1) * article, self.parts * beside))
+        if article:
+            self.articles.append((not (beside and within), {x[3] for x in self.open if x[3]}))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -91,10 +105,31 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not any(x[1] for x in self.open):
             self.text.append(data)
+            if data.strip():
+                self.place = {x[2] for x in self.open if x[2]}, {x[3] for x in self.open if x[3]}
             if any(x[0] == "a" for x in self.open):
                 self.linked += len(data.strip())
 
 
+    def shown(self) -> list[list]:
+        """The lines that are in no part beside the article.
+
+        The page's article has at least half as much text as any other and as
+        all that is in no such part; a comment can be marked as an article too.
+        """
+        sizes = [sum(len(x[0]) for x, (articles, _) in zip(self.lines, self.within) if i in articles) * may
+                 for i, (may, _) in enumerate(self.articles, 1)]
+        most = max([sum(len(x[0]) for x, (_, parts) in zip(self.lines, self.within) if not parts), *sizes])
+        holding = set().union(*(parts for size, (_, parts) in zip(sizes, self.articles) if size and 2 * size >= most))
+        lines, tags = [], 0
+        for line, (_, parts) in zip(self.lines, self.within):
+            tags += line[1]
+            if parts <= holding:
+                lines.append([line[0], tags, *line[2:]])
+                tags = 0
+        return lines
+
+
 def content_lines(lines: list[list]) -> list[str]:
     """The lines of the page's content regions.
 
@@ -118,7 +153,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return "\n".join(content_lines(parser.lines))
+    return "\n".join(content_lines(parser.shown()))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,16 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='layout has-sidebar'>{}</div>", "<div class='content no-sidebar'><article>{}</article></div>",
+    "<article class='post with-sidebar'>{}</article>", "<div class=sidebar><main>{}</main></div>", "<form><main>{}</main></form>",
+    "<main><h1></h1><div class=widget><article>{}</article></div></main>", "<article class=widget>{}</article>"])
+def test_names_of_layouts_hide_no_article(page):
+    text = "One sentence of the article. " * 9
+    beside = "<div class=sidebar>Beside</div><section id=comments><article class=comment>Nice!</article></section>"
+    assert main_text(page.format(f"<p>{text}</p>{beside}<p>{text}</p>")) == "\n".join([text.strip()] * 2)
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "<p>x</p>", 6)], "page_id long, url string, html string, text int")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "u", "", 0), (2, None, "x", 1)]
