@@ -41,6 +41,8 @@ _WORD = (
 BESIDE = re.compile(rf"(?:^|\s){_WORD}(?:[_-]+{_WORD})*(?:$|\s)", re.I)
 SPACES = re.compile(r"\s+")
 SIGMA, THRESHOLD = 1.0, 0.35
+#: Higher ratios count as this one, so that a few very long lines don't raise the threshold above ordinary paragraphs.
+HIGHEST = 250
 
 
 class _Lines(HTMLParser):
@@ -139,6 +141,7 @@ def content_lines(lines: list[list]) -> list[str]:
     if not lines:
         return []
     ratio = np.array([max(0, len(text) - 2 * linked) / max(1, tags) for text, tags, linked, _ in lines], float)
+    ratio = np.minimum(ratio, HIGHEST)
     reach = np.arange(-int(3 * SIGMA), int(3 * SIGMA) + 1)
     kernel = np.exp(-reach**2 / (2 * SIGMA**2))
     middle = slice(len(reach) // 2, len(reach) // 2 + len(ratio))

@@ -45,6 +45,13 @@ def test_names_of_layouts_hide_no_article(page):
     assert main_text(page.format(f"<p>{text}</p>{beside}<p>{text}</p>")) == "\n".join([text.strip()] * 2)
 
 
+def test_a_very_long_paragraph_hides_no_others():
+    lines = ["Ordinary words. " * 9 + str(i) for i in range(30)]
+    lines.insert(12, "Long" * 5000)
+    links = "<ul>" + "<li><a href=/x>Link</a></li>" * 9 + "</ul>"
+    assert main_text(links + "".join(f"<p>{x}</p>" for x in lines)) == "\n".join(lines)
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "<p>x</p>", 6)], "page_id long, url string, html string, text int")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "u", "", 0), (2, None, "x", 1)]
