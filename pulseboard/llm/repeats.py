@@ -94,7 +94,7 @@ def _anchored(kinds: tuple[Strings, ...]):
                 data, offsets = strings.read(batch.column("text"))
                 for first, last in row_blocks(offsets):
                     # A very long text goes in slices that overlap by what one anchor needs.
-                    for at in range(int(offsets[first]), max(int(offsets[first]) + 1, int(offsets[last]) - strings.length),
+                    for at in range(int(offsets[first]), max(int(offsets[first]) + 1, int(offsets[last]) - strings.length + 1),
                                     4 * BLOCK):
                         end = min(int(offsets[last]), at + 4 * BLOCK + strings.length - 1)
                         bounds = np.clip(offsets[first:last + 1], at, end) - at

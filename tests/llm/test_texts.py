@@ -106,6 +106,12 @@ def test_repeats_against_brute_force(docs, monkeypatch, family):
     assert {k: r.text for k, r in by_id(cut).items()} == {k: bytes(r.kept).decode("utf-8", "ignore") for k, r in got.items()}
 
 
+def test_repeat_that_ends_just_behind_a_slice(spark):
+    text = "".join(random.Random(1).choices("abcdefgh", k=4 * repeats.BLOCK + 400))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}x")], "doc_id long, text string")
+    assert {k: bytes(r.kept) for k, r in by_id(repeats.remove_repeats(docs)).items()} == {1: b"", 2: b"x"}
+
+
 @pytest.mark.parametrize("family", [2000, 0])
 def test_pipeline_cuts_every_repeat_of_over_50_words(spark, monkeypatch, family):
     monkeypatch.setattr(repeats, "FAMILY", family)
