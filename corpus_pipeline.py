@@ -40,8 +40,10 @@ def mix_to_source_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Encode every text; the ids stand beside the document."""
-    return byte_bpe.encode(docs, rank_file())
+    """Encode every text and decode it again; ids and whether they give back the text stand beside the document."""
+    tokens = byte_bpe.decode(byte_bpe.encode(docs, rank_file()), rank_file())
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return tokens.withColumn("decodes_to_text", F.col("bytes") == text).drop("bytes")
 
 
 STAGES = [

@@ -143,6 +143,13 @@ def test_encoding_equals_the_library_and_decodes(docs, rank_file, monkeypatch):
     assert digest.decoded_sha256 == hashlib.sha256(BASE.encode()).hexdigest()
 
 
+def test_pipeline_decodes_its_tokens(spark, docs, monkeypatch):
+    assert corpus_pipeline.tokenise(spark, docs, "").where("decodes_to_text").count() == len(TEXTS)
+    encode = byte_bpe.encode
+    monkeypatch.setattr(byte_bpe, "encode", lambda *a: encode(*a).withColumn("ids", F.slice("ids", 1, 1)))
+    assert not by_id(corpus_pipeline.tokenise(spark, docs, ""))[1].decodes_to_text
+
+
 @pytest.mark.parametrize("text", ["it's  we'll\n\n x'sabc 12ab!?'s" * 50, "a" * 3000, "!" * 3000 + "'s", " \n\t" * 900 + "x",
                                   "漢字かな。" * 500, "x" + " " * 5000])
 def test_stitched_pieces_keep_pre_tokens(rank_file, text):
