@@ -1,9 +1,9 @@
 """Graph analytics on the who-reacts-to-whom graph: PageRank and connected components.
 
-Both are iterative joins and aggregates on Spark.  Each round persists its
-result, reads one convergence number back to the driver, and releases the
-previous round; every few rounds the lineage is cut with a reliable
-``checkpoint()`` into the cluster's checkpoint folder, so a lost executor
+Both are iterative joins and aggregates on Spark.  Each round keeps its result,
+reads one convergence number back to the driver, and releases the previous
+round.  Component rounds are written to the cluster's checkpoint folder as
+tables; PageRank cuts its lineage there every few rounds, so a lost executor
 recomputes at most a few rounds.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
-from pulseboard.session import checkpoint_root
+from pulseboard.session import checkpoint_root, discard, stored
 
 CHECKPOINT_EVERY = 8
 
@@ -86,24 +86,26 @@ def component_labels(edges: DataFrame) -> DataFrame:
     nodes: every node's larger neighbours, then its smaller ones, are hung on
     the smallest node it knows.  A chain shrinks to a star in a number of
     rounds that grows with the logarithm of its length, and the loop ends only
-    when nothing changes.  Minima are written out before they are joined back,
-    so adaptive execution can split the join when one node has most edges.
+    when nothing changes.  Every step is written out, so that the next one
+    plans with real sizes and adaptive execution can split its join when one
+    node has most edges; a round's tables go once the next one has read them.
     """
-    _ensure_checkpoint_dir(edges)
-    links = (edges.where(F.col("src") != F.col("dst"))
-             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-             .distinct().checkpoint())
+    links = stored(edges.where(F.col("src") != F.col("dst"))
+                   .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "links")
     mark = None
     while True:
         both = links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        least = both.groupBy("src").agg(F.min("dst").alias("low")) \
-            .select("src", F.least("src", "low").alias("low")).checkpoint()
-        links = both.join(least, "src").where("dst > src") \
-            .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct().checkpoint()
-        least = links.groupBy("src").agg(F.min("dst").alias("low")).checkpoint()
-        joined = links.join(least, "src")
-        links = joined.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst")) \
-            .union(least.select("src", F.col("low").alias("dst"))).distinct().checkpoint()
+        low = stored(both.groupBy("src").agg(F.min("dst").alias("low"))
+                     .select("src", F.least("src", "low").alias("low")), "smallest-neighbours")
+        hung = stored(both.join(low, "src").where("dst > src")
+                      .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct(), "links")
+        least = stored(hung.groupBy("src").agg(F.min("dst").alias("low")), "smallest-neighbours")
+        joined = hung.join(least, "src")
+        used = (links, low, hung, least)
+        links = stored(joined.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                       .union(least.select("src", F.col("low").alias("dst"))).distinct(), "links")
+        for table in used:
+            discard(table)
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if seen == mark:
             break
@@ -120,6 +122,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     labels = (nodes.join(component_labels(edges), "node", "left")
-              .select("node", F.coalesce("component", "node").alias("component")).checkpoint())
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+              .select("node", F.coalesce("component", "node").alias("component")))
+    labels = stored(labels, "components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("node", "component", "size")

@@ -68,6 +68,35 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/pulseboard/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it from there.
+
+    All executors reach that folder, so a lost executor costs only its
+    running tasks.  A stored table also gives later joins plain inputs with
+    their real size, which adaptive execution can split when a key is skewed.
+    The table is deleted when the session's JVM ends, or before by ``discard``.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    system, location = _file_system(spark, path)
+    system.deleteOnExit(location)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` returned; nothing may read it any more."""
+    system, location = _file_system(table.sparkSession, table._stored_at)
+    system.delete(location, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
