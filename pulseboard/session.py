@@ -79,13 +79,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, label)
     df.write.parquet(path)
-    system, location = _file_system(spark, path)
-    system.deleteOnExit(location)
+    delete_at_end(spark, path)
     table = spark.read.schema(df.schema).parquet(path)
     table._stored_at = path
     return table
 
 
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written when the session's JVM ends."""
+    system, location = _file_system(spark, path)
+    system.deleteOnExit(location)
+
+
 def discard(table: DataFrame) -> None:
     """Delete a table that ``stored`` returned; nothing may read it any more."""
     system, location = _file_system(table.sparkSession, table._stored_at)
