@@ -6,16 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pulseboard.llm import byte_bpe, html_text, lm_scoring, mixture, near_duplicates, quality, repeats, vector_duplicates, vector_search, warc
+from pulseboard.llm import (alignment, byte_bpe, html_text, lm_scoring, mixture, near_duplicates, quality, repeats, token_files,
+                            vector_duplicates, vector_search, warc)
+from pulseboard.session import delete_at_end, work_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file() -> str:
-    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    """The multilingual rank file."""
+    return tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
 
 def document_backoff_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,6 +40,21 @@ def document_token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_bpe.token_digests(_table(spark, base_dir, "documents"), rank_file())
 
 
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens stand in the corpus, with a checksum, as read from token files."""
+    folder = work_dir(spark, "token-files")
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    token_files.write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), folder)
+    delete_at_end(spark, folder)
+    return token_files.token_checksums(token_files.read_token_files(spark, folder))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    return alignment.align_tokens(_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
     return mixture.mix_sources(_table(spark, base_dir, "documents"))
