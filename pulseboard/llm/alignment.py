@@ -36,7 +36,7 @@ from pulseboard.llm.textbytes import text_bytes, text_slices
 from pulseboard.session import stored
 
 #: Radix partitions, links in one block of texts, and runs that one merge reads.
-PARTS, BLOCK_LINKS, FAN = 16, 4_000_000, 64
+PARTS, BLOCK_LINKS, FAN = 16, 1_000_000, 64
 #: Bits of a pair's first token and of a document's place in its block.
 TOKEN_BITS, PLACE_BITS = 20, 20
 
@@ -75,7 +75,7 @@ class AlignedWords:
     Words begin at spaces behind other characters.  Both tokenizers have a token end there.
     """
 
-    MOST = 4_000_000
+    MOST = 2_000_000
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
