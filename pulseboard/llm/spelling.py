@@ -93,7 +93,7 @@ def _in_ranges(words: DataFrame, key: str, bounds: list[str]) -> DataFrame:
 
     schema = StructType([*words.schema.fields, StructField("range", IntegerType())])
     ranged = words.mapInArrow(placed, schema)
-    return ranged.repartition("range").sortWithinPartitions("range", key)
+    return ranged.repartition(len(bounds) + 1, "range").sortWithinPartitions("range", key)
 
 
 def _lists(paths: list[list[int]]) -> pa.Array:
