@@ -84,7 +84,7 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the long passages that the corpus repeats, as a digest."""
     cut = repeats.remove_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "repeated_words")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

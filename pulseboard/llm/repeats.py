@@ -7,7 +7,9 @@ Equal strings have the same anchor, so only the suffixes at anchors matter, and
 only those whose anchor text occurs twice: a family.  Families are found by
 grouped counts of hashes.
 
-* Anchors whose whole surroundings are equal are settled by these counts.
+* Anchors whose whole surroundings are equal are settled by these counts.  The
+  most common surroundings, of which there can only be few, are looked up in a
+  list, so that their rows need not meet in one task.
 * The others bring their text.  Each family's suffixes are sorted, and a stack
   scan over their common prefixes gives the interval tree: every interval holds
   all occurrences of one repeat.  Where the bytes before them differ, the repeat
@@ -26,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from pulseboard.llm.storage import stored
 from pulseboard.llm.textbytes import BLOCK, SpanHashes, mixed, row_blocks, text_bytes, text_slices, word_hashes, word_places
@@ -53,6 +55,8 @@ BYTES = Strings(400, 256, 16, words=False)
 #: Passages of more than 50 words, whatever white space separates them.
 WORDS = Strings(51, 32, 4, words=True)
 FAMILY, RUN = 2000, 16
+#: Surroundings count as common from this share of all repeated anchors on, so there are at most 1000.
+COMMON = 0.001
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, strings: Strings) -> tuple[np.ndarray, ...]:
@@ -238,12 +242,18 @@ def _length() -> Column:
     return F.when(F.col("words"), WORDS.length).otherwise(BYTES.length)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells documents apart, also those with one doc_id and different texts."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def repeated_spans(docs: DataFrame, *kinds_of_strings: Strings) -> DataFrame:
     """Spans that together cover all repeated strings of these kinds.
 
-    Returns doc_id, words, first and last: places in the text's words if ``words``, else in its bytes.
+    Returns doc_id (here ``row_key``), words, first and last: places in the
+    text's words if ``words``, else in its bytes.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    texts = docs.select(row_key(docs).alias("doc_id"), "text")
     marks = stored(texts.where(F.octet_length("text") >= min(x.length for x in kinds_of_strings)).mapInArrow(
         _anchored(kinds_of_strings), ANCHORS), "anchors")
     families = stored(marks.groupBy("family").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ"))
@@ -252,9 +262,12 @@ def repeated_spans(docs: DataFrame, *kinds_of_strings: Strings) -> DataFrame:
     differ = found.where("differ")
     kinds = stored(differ.groupBy("family", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "words", "at", "most", "least")).alias("one")), "surroundings")
-    equal = found.where("not differ").select("doc_id", "words", "at", "most", "least").union(
-        differ.join(kinds.where("copies > 1").select("family", "around"), ["family", "around"])
-        .select("doc_id", "words", "at", "most", "least"))
+    least_common = max(2, int(COMMON * found.count()))
+    common = F.col("around").isin([r.around for r in kinds.where(F.col("copies") >= least_common).select("around").collect()])
+    repeated = kinds.where((F.col("copies") > 1) & ~common).select("family", "around")
+    equal = found.where(~F.col("differ") | common).union(
+        differ.where(~common).join(repeated, ["family", "around"], "left_semi").select(found.columns)).select(
+        "doc_id", "words", "at", "most", "least")
     equal = equal.select("doc_id", "words", (F.col("at") - F.col("most")).alias("first"),
                          (F.col("at") - F.col("least") + _length()).alias("last"))
 
@@ -278,44 +291,63 @@ def repeated_spans(docs: DataFrame, *kinds_of_strings: Strings) -> DataFrame:
     return equal.union(scanned).union(counted)
 
 
-def _cut(names: list[str], in_place: bool):
-    """Cut the spans in each row's last column out of its text; ``in_place`` puts what is left into the column text."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            data, offsets = text_bytes(batch.column("text"))
-            kept, removed, runs = [], [], []
-            for i, spans in enumerate(batch.columns[-1]):
-                text = data[offsets[i]:offsets[i + 1]]
-                if spans.is_valid:
-                    words, first, last = (np.array(spans.values.field(c)) for c in ("words", "first", "last"))
-                    if words.any():
-                        begins, ends = word_places(text)
-                        first[words], last[words] = begins[first[words]], ends[last[words] - 1]
-                    change = np.zeros(len(text) + 1, np.int32)
-                    np.add.at(change, first, 1)
-                    np.add.at(change, last, -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    removed.append(int(gone.sum()))
-                    runs.append(int((gone & ~np.insert(gone[:-1], 0, False)).sum()))
-                    text = text[~gone]
-                else:
-                    removed.append(0)
-                    runs.append(0)
-                kept.append(text.tobytes().decode("utf-8", "ignore") if in_place else text.tobytes())
-            if in_place:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in names], names)
-            else:
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                     pa.array(runs, pa.int64())], [*names, "kept", "n_removed", "n_spans"])
-    return cut
+def _covered(size: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places the spans cover."""
+    change = np.zeros(size + 1, np.int32)
+    np.add.at(change, first, 1)
+    np.add.at(change, last, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
+    """Each batch with, for each text: its bytes, which of them byte spans cover, and which of its words word spans cover."""
+    for batch in text_slices(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        rows = []
+        for i, spans in enumerate(batch.columns[-1]):
+            text, words = data[offsets[i]:offsets[i + 1]], np.zeros(0, bool)
+            gone = np.zeros(len(text), bool)
+            if spans.is_valid:
+                by_word, first, last = (np.array(spans.values.field(c)) for c in ("words", "first", "last"))
+                gone = _covered(len(text), first[~by_word], last[~by_word])
+                if by_word.any():
+                    words = _covered(int(last[by_word].max()), first[by_word], last[by_word])
+            rows.append((text, gone, words))
+        yield batch, rows
+
+
+REST = "kept binary, n_removed long, n_spans long, repeated_words long"
+
+
+def _rest(names: list[str]):
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, rows in _marked(batches):
+            found = ([text[~gone].tobytes() for text, gone, _ in rows], [int(gone.sum()) for _, gone, _ in rows],
+                     [int((gone & ~np.insert(gone[:-1], 0, False)).sum()) for _, gone, _ in rows], [int(words.sum()) for *_, words in rows])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in names), *(pa.array(x, k) for x, k in zip(found, (pa.binary(), *(pa.int64(),) * 3)))],
+                [*names, *(x.split()[0] for x in REST.split(", "))])
+    return rest
+
+
+def _shortened(names: list[str]):
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, rows in _marked(batches):
+            kept = []
+            for text, gone, words in rows:
+                if words.any():
+                    begins, ends = word_places(text)
+                    edges = np.flatnonzero(np.diff(words, prepend=False, append=False))
+                    gone |= _covered(len(text), begins[edges[::2]], ends[edges[1::2] - 1])
+                kept.append(text[~gone].tobytes().decode("utf-8", "ignore"))
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()) if c == "text" else batch.column(c) for c in names], names)
+    return shortened
 
 
 def _with_spans(docs: DataFrame, *kinds: Strings) -> DataFrame:
-    spans = repeated_spans(docs, *kinds).groupBy("doc_id").agg(
+    spans = repeated_spans(docs, *kinds).groupBy(F.col("doc_id").alias("_row_key")).agg(
         F.collect_list(F.struct("words", "first", "last")).alias("_repeated_spans"))
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, "_repeated_spans")
+    return docs.join(spans, row_key(docs) == spans["_row_key"], "left").select(*(docs[c] for c in docs.columns), "_repeated_spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -323,15 +355,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if any 400-byte string over it also starts elsewhere in the
     corpus, in the same text included; all of its occurrences go.  Matches
-    never cross documents.  Adds kept (binary), n_removed (bytes) and n_spans
-    (maximal removed runs), in place of columns with these names.  Null texts
-    count as empty.  Rows that repeat a doc_id with the same text are repeats
-    of each other.
+    never cross documents.  Adds kept (binary), n_removed (bytes), n_spans
+    (maximal removed runs) and repeated_words, in place of columns with these
+    names.  The last one counts the words in passages of more than 50 words
+    that occur elsewhere too; most of these are shorter than 400 bytes and stay.
+
+    Null texts count as empty.  Rows that repeat a doc_id are documents of their
+    own, so equal ones are repeats of each other.
     """
-    docs = docs.drop("kept", "n_removed", "n_spans")
-    schema = StructType([*docs.schema.fields, *StructType().add("kept", BinaryType()).add("n_removed", LongType())
-                        .add("n_spans", LongType())])
-    return _with_spans(docs, BYTES).mapInArrow(_cut(docs.columns, in_place=False), schema)
+    rest = StructType.fromDDL(REST)
+    docs = docs.drop(*rest.names)
+    return _with_spans(docs, BYTES, WORDS).mapInArrow(_rest(docs.columns), StructType([*docs.schema.fields, *rest.fields]))
 
 
 def texts_without_repeats(docs: DataFrame, *kinds: Strings) -> DataFrame:
@@ -339,4 +373,4 @@ def texts_without_repeats(docs: DataFrame, *kinds: Strings) -> DataFrame:
 
     Cuts all repeated strings of the given kinds, by default ``BYTES``.
     """
-    return _with_spans(docs, *(kinds or (BYTES,))).mapInArrow(_cut(docs.columns, in_place=True), docs.schema)
+    return _with_spans(docs, *(kinds or (BYTES,))).mapInArrow(_shortened(docs.columns), docs.schema)

@@ -88,9 +88,10 @@ def test_weighted_signatures_follow_counts():
     assert len(near_duplicates.text_elements(np.tile(words, 3), weighted=True)) == 14
 
 
-@pytest.mark.parametrize("family", [2000, 0])
-def test_repeats_against_brute_force(docs, monkeypatch, family):
+@pytest.mark.parametrize("family, common", [(2000, 0.001), (2000, 1), (0, 1)])
+def test_repeats_against_brute_force(docs, monkeypatch, family, common):
     monkeypatch.setattr(repeats, "FAMILY", family)
+    monkeypatch.setattr(repeats, "COMMON", common)
     data = {k: (v or "").encode() for k, v in TEXTS.items()}
     strings = Counter(t[i:i + 400] for t in data.values() for i in range(len(t) - 399))
     got = by_id(repeats.remove_repeats(docs))
@@ -106,6 +107,15 @@ def test_repeats_against_brute_force(docs, monkeypatch, family):
     assert {k: r.text for k, r in by_id(cut).items()} == {k: bytes(r.kept).decode("utf-8", "ignore") for k, r in got.items()}
 
 
+def test_repeats_of_documents_with_one_id(spark):
+    # Every row is a document of its own, whatever its id.
+    rows = [(1, BASE), (1, prose(20, 70)), (1, f"{prose(30, 71)} {BASE}"), (None, PASSAGE), (None, f"{PASSAGE} x"), (2, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.text: (r.kept.decode(), r.repeated_words) for r in repeats.remove_repeats(df).collect()}
+    assert got == {BASE: ("", 300), rows[1][1]: (rows[1][1], 0), rows[2][1]: (f"{prose(30, 71)} ", 300),
+                   PASSAGE: ("", 120), f"{PASSAGE} x": (" x", 120), "": ("", 0)}
+
+
 def test_repeat_that_ends_just_behind_a_slice(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=4 * repeats.BLOCK + 400))
     docs = spark.createDataFrame([(1, text), (2, f"{text}x")], "doc_id long, text string")
