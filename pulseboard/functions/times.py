@@ -21,9 +21,10 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy")
 
 
 def _parse_utc(text: Column, fmt: str) -> Column:
-    # Appending the zone makes the parse independent of the session zone.  A
-    # plus sign would let years have more than four digits.
-    return F.when(~text.contains("+"), F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(fmt + " VV")))
+    # Appending the zone makes the parse independent of the session zone.  The
+    # parser takes signed and longer years too, so the text's form is checked first.
+    form = "".join("[0-9]" if c.isalpha() else c for c in fmt)
+    return F.when(text.rlike(f"^{form}\\z"), F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(fmt + " VV")))
 
 
 def parse_event_time(c, formats=TIMESTAMP_FORMATS) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 # log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative standard error.
@@ -35,58 +34,17 @@ def approx_quantiles_by(df: DataFrame, group: str, value: str,
                                         for i, n in enumerate(names)])
 
 
-def _misra_gries_partition(key: str, k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch's exact counts are merged into the running summary,
-    which is then pruned back to ``k`` counters by subtracting the (k+1)-th
-    largest count.  The summary underestimates any key by at most the total
-    subtracted, which is at most rows / (k + 1).  Emits the counters plus one
-    row (null key) carrying the partition's row count and total decrement.
-    """
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        decrement = 0
-        for pdf in batches:
-            rows += len(pdf)
-            batch = pdf[key].value_counts()
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = int(counts.nlargest(k + 1).iloc[-1])
-                counts = counts - cut
-                counts = counts[counts > 0]
-                decrement += cut
-        out = pd.DataFrame({key: counts.index.astype(object), "_count": counts.values.astype("int64"),
-                            "_rows": 0, "_decrement": 0})
-        stats = pd.DataFrame({key: [None], "_count": [0], "_rows": [rows], "_decrement": [decrement]})
-        yield pd.concat([out, stats], ignore_index=True)
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, threshold: float = 0.01, k: int = 1000) -> DataFrame:
     """Keys holding at least ``threshold`` of all rows, found in one pass with bounded memory.
 
-    Every partition keeps a Misra-Gries summary of ``k`` counters; summaries
-    merge by adding counters and their decrements.  With ``D`` the summed
-    decrement (at most N / (k + 1)), ``est = counter + D`` never falls below
-    the true count and exceeds it by at most ``D``.  Every key with count >=
-    threshold * N is reported; none below threshold * N - D is.  The merged
-    summaries are checkpointed so the single pass over the data runs once.
+    Uses Spark's frequent-items sketch with at least ``k`` counters.  An
+    estimate never falls below the true count and exceeds it by at most
+    3.5 / k of all rows.  Every key with count >= threshold * N is reported.
     """
-    schema = f"{key} string, _count long, _rows long, _decrement long"
-    summaries = df.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull()) \
-        .mapInPandas(_misra_gries_partition(key, k), schema)
-    merged = summaries.groupBy(key).agg(F.sum("_count").alias("_count"),
-                                        F.sum("_rows").alias("_rows"),
-                                        F.sum("_decrement").alias("_decrement")).checkpoint()
-    stats = merged.where(F.col(key).isNull())
-    total_rows = stats.select(F.sum("_rows")).scalar()
-    total_decrement = stats.select(F.sum("_decrement")).scalar()
-    est = (F.col("_count") + total_decrement).cast("bigint")
-    return (merged.where(F.col(key).isNotNull())
-            .select(key, est.alias("est_reactions"))
-            .where(F.col("est_reactions") >= F.lit(threshold) * total_rows))
+    known = df.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull())
+    found = known.agg(F.count(F.lit(1)).alias("_rows"), F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(k)).alias("_top"))
+    return (found.select("_rows", F.inline("_top")).select(F.col("item").alias(key), F.col("count").cast("bigint").alias("est_reactions"), "_rows")
+            .where(F.col("est_reactions") >= F.lit(threshold) * F.col("_rows")).drop("_rows"))
 
 
 def _unit_hash(seed: int, key: str) -> Column:

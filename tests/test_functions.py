@@ -41,7 +41,8 @@ def test_null_tokens(spark, text, expected):
     ("02/01/2029 03:04", dt.datetime(2029, 1, 2, 3, 4)),      # day first
     ("13/01/2029 10:30", dt.datetime(2029, 1, 13, 10, 30)),
     ("2029-13-45 25:61:00", None), ("31/02/2029 10:30", None), ("yesterday", None),
-    ("2029-1-02 03:04:05", None), ("2029-01-02 03:04:05 ", None), (None, None)])
+    ("2029-1-02 03:04:05", None), ("2029-01-02 03:04:05 ", None), (None, None),
+    ("-2020-01-01 10:00:00", None), ("12029-01-01 10:00:00", None), ("02/01/-2029 03:04", None), ("2029-01-02 03:04:05\n", None)])
 def test_parse_event_time(spark, text, expected):
     assert one(spark, parse_event_time, text) == expected
 
@@ -59,7 +60,7 @@ def test_parse_event_time_ignores_session_zone(spark):
 @pytest.mark.parametrize("text,expected", [
     ("2030-01-02", dt.date(2030, 1, 2)), ("2030/02/03", dt.date(2030, 2, 3)),
     ("04/05/2030", dt.date(2030, 5, 4)), ("31/02/2030", None), ("2028-02-29", dt.date(2028, 2, 29)),
-    ("", None), (None, None)])
+    ("-2028-02-29", None), ("12028-02-29", None), ("04/05/-2030", None), ("", None), (None, None)])
 def test_parse_join_date(spark, text, expected):
     assert one(spark, parse_join_date, text) == expected
 

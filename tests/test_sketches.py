@@ -18,8 +18,19 @@ def test_heavy_hitters_bounds_against_exact_counts(spark):
             assert key in got
     for key, est in got.items():
         assert est >= exact[key]
-        assert est - exact[key] <= n / 51
-        assert exact[key] >= 0.01 * n - n / 51
+        assert est - exact[key] <= 3.5 * n / 50
+        assert exact[key] >= 0.01 * n - 3.5 * n / 50
+
+
+def test_heavy_hitters_near_the_threshold(spark):
+    # Made-up counts: 90 keys just above or below 1% of all rows, and a long tail.
+    counts = {f"P{i}": 950 + i * 2 for i in range(90)} | {f"rare{i}": 1 for i in range(6000)}
+    df = spark.createDataFrame(list(counts.items()), "post_id string, n int").select(
+        "post_id", F.explode(F.sequence(F.lit(1), "n")).alias("n")).repartition(5)
+    total = sum(counts.values())
+    got = {r.post_id: r.est_reactions for r in sketches.heavy_hitters(df, "post_id", 0.01, k=1000).collect()}
+    assert {key for key, n in counts.items() if n >= 0.01 * total} <= got.keys()
+    assert all(counts[key] <= est <= counts[key] + 0.0035 * total for key, est in got.items())
 
 
 def test_stratified_sample_is_reproducible_and_within_bounds(spark):
