@@ -13,8 +13,10 @@ page that marks its article is read only there.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +39,29 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 _WORD = (
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
     r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|"
-    r"replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)")
-BESIDE = re.compile(rf"(?:^|\s){_WORD}(?:[_-]+{_WORD})*(?:$|\s)", re.I)
+    r"replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|"
+    r"(?:site|page|global|top)[_-]+header)")
+#: Words that may stand beside those without changing what they name.
+_PLACE = (r"(?:site|page|global|main|top|bottom|left|right|primary|secondary|user|reader|area|bar|block|box|container|form|"
+          r"inner|item|items|links?|lists?|panel|posts?|section|thread|wrap|wrapper)")
+BESIDE = re.compile(rf"(?:^|\s)(?:{_PLACE}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PLACE}))*(?=$|\s)", re.I)
 SPACES = re.compile(r"\s+")
 SIGMA, THRESHOLD = 1.0, 0.35
 #: Higher ratios count as this one, so that a few very long lines don't raise the threshold above ordinary paragraphs.
 HIGHEST = 250
 
 
+class _Open(NamedTuple):
+    """An open element, with what holds for all text in it."""
+
+    tag: str
+    hidden: bool = False
+    link: bool = False
+    #: Numbers of the articles, and of the parts beside one, that it is or is in.
+    articles: frozenset[int] = frozenset()
+    parts: frozenset[int] = frozenset()
+
+
 class _Lines(HTMLParser):
     """Collects lines: [text, tags, characters in links, number of the article it is in or 0].
 
@@ -57,10 +74,11 @@ class _Lines(HTMLParser):
         self.lines: list[list] = []
         self.text: list[str] = []
         self.tags = self.linked = 0
-        self.open: list[tuple[str, bool, int, int]] = []  # element, hides its text, its numbers as article and part
-        self.within: list[tuple[set[int], set[int]]] = []
-        self.place: tuple[set[int], set[int]] = (set(), set())
-        self.articles: list[tuple[bool, set[int]]] = []  # may be the page's article, parts that it is or is in
+        self.open = [_Open("")]
+        self.counts: Counter[str] = Counter()  # open elements by name
+        self.within: list[tuple[frozenset[int], frozenset[int]]] = []
+        self.place: tuple[frozenset[int], frozenset[int]] = (frozenset(), frozenset())
+        self.articles: list[tuple[bool, frozenset[int]]] = []  # may be the page's article, parts that it is or is in
         self.parts = 0
 
     def end_line(self) -> None:
@@ -71,6 +89,13 @@ class _Lines(HTMLParser):
             self.tags = self.linked = 0
         self.text.clear()
 
+    def leave(self, tag: str) -> None:
+        """End the last open element of this name and all in it."""
+        last = "" if self.counts[tag] else tag
+        while last != tag:
+            last = self.open.pop().tag
+            self.counts[last] -= 1
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in ("br", "wbr", "img", "input"):
@@ -78,41 +103,40 @@ class _Lines(HTMLParser):
             return
         if tag not in INLINE:
             self.end_line()
-            paragraph = max((i for i, x in enumerate(self.open) if x[0] == "p"), default=None)
-            if paragraph is not None:  # a paragraph can't hold another block
-                del self.open[paragraph:]
+            self.leave("p")  # a paragraph can't hold another block
         if tag in VOID:
             return
-        while self.open and self.open[-1][0] in CLOSES.get(tag, ()):
-            self.open.pop()
-        within = any(x[2] for x in self.open)
+        while self.open[-1].tag in CLOSES.get(tag, ()):
+            self.leave(self.open[-1].tag)
+        around = self.open[-1]
+        within = bool(around.articles)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         beside = (tag in APART or tag == "header" and not within
                   or tag not in ("html", "body", "main") and bool(named and BESIDE.search(named)))
         hides = tag in HIDDEN or any(k == "hidden" for k, _ in attrs) or beside and tag in INLINE
         self.parts += beside
-        article = tag in ("article", "main") and not hides
-        self.open.append((tag, hides, (len(self.articles) + 1) * article, self.parts * beside))
-        if article:
-            self.articles.append((not (beside and within), {x[3] for x in self.open if x[3]}))
+        parts = around.parts | {self.parts} if beside else around.parts
+        articles = around.articles
+        if tag in ("article", "main") and not hides:
+            self.articles.append((not (beside and within), parts))
+            articles = articles | {len(self.articles)}
+        self.open.append(_Open(tag, around.hidden or hides, around.link or tag == "a", articles, parts))
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        self.leave(tag)
 
     def handle_data(self, data):
-        if not any(x[1] for x in self.open):
+        around = self.open[-1]
+        if not around.hidden:
             self.text.append(data)
             if data.strip():
-                self.place = {x[2] for x in self.open if x[2]}, {x[3] for x in self.open if x[3]}
-            if any(x[0] == "a" for x in self.open):
+                self.place = around.articles, around.parts
+            if around.link:
                 self.linked += len(data.strip())
 
-
     def shown(self) -> list[list]:
         """The lines that are in no part beside the article.
 
@@ -136,7 +160,8 @@ def content_lines(lines: list[list]) -> list[str]:
     """The lines of the page's content regions.
 
     A marked article is content as a whole if any of its lines is; with such
-    an article, lines outside of it are not.
+    an article, lines outside of it are not.  Without one, what stands between
+    two content lines, such as a list or a paragraph of links, is content too.
     """
     if not lines:
         return []
@@ -148,7 +173,10 @@ def content_lines(lines: list[list]) -> list[str]:
     smooth = np.convolve(ratio, kernel)[middle] / np.convolve(np.ones(len(ratio)), kernel)[middle]
     content = (smooth >= THRESHOLD * smooth.mean()) & (ratio > 0)  # a line of links only is no content
     articles = {x[3] for x, is_content in zip(lines, content) if is_content and x[3]}
-    return [x[0] for x, is_content in zip(lines, content) if (x[3] in articles if articles else is_content)]
+    if articles:
+        return [x[0] for x in lines if x[3] in articles]
+    first, last = np.flatnonzero(content)[[0, -1]] if content.any() else (0, -1)
+    return [x[0] for x in lines[first:last + 1]]
 
 
 def main_text(html: str | None) -> str:

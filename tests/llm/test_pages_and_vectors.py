@@ -3,6 +3,8 @@
 import hashlib
 
 import numpy as np
+from time import process_time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,27 @@ def test_a_very_long_paragraph_hides_no_others():
     assert main_text(links + "".join(f"<p>{x}</p>" for x in lines)) == "\n".join(lines)
 
 
+WORDY = "An ordinary paragraph of the article, with more words in it than any menu has, and some more of them."
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_article_without_what_stands_beside_it(tag):
+    inside = ["The list's first item", "Its second item", "This paragraph has nothing but links"]
+    page = f"""<div class="site-header">The site and its slogan</div><{tag} class="content"><p>{WORDY}</p>
+        <ul><li>{inside[0]}</li><li>{inside[1]}</li></ul><p><a href="x">This paragraph has</a> <a href="y">nothing but links</a></p>
+        <p>{WORDY}</p><div class="comment-list"><p>{WORDY} A reader says so.</p></div></{tag}>
+        <div class="site-footer"><p>{WORDY} All rights reserved.</p></div>"""
+    assert main_text(page).split("\n") == [WORDY, *inside, WORDY]
+
+
+def test_time_does_not_grow_with_depth():
+    def seconds(n):
+        start = process_time()
+        assert main_text("<div><b>x" * n).count("x") == n
+        return process_time() - start
+    assert seconds(40_000) < 40 * seconds(4000)
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "<p>x</p>", 6)], "page_id long, url string, html string, text int")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "u", "", 0), (2, None, "x", 1)]
