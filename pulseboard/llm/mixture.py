@@ -115,10 +115,12 @@ def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it, in whole documents.
 
     A document of which the mix takes half or more of a further copy is taken
-    whole.  Texts without words are left out.
+    whole.  Texts without words are left out.  Rows that share a doc_id are each
+    taken as often as the one that is taken most.
     """
     copies = (mix_sources(docs, **mix).where("size > 0").groupBy("doc_id")
               .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies")).where("copies > 0"))
-    return (docs.where(word_count("text") > 0).join(copies.withColumnRenamed("doc_id", "_id"),
-                                                    F.col("doc_id").eqNullSafe(F.col("_id")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).select(docs.columns))
+    copies = copies.withColumnRenamed("doc_id", "_id")
+    return (docs.where(word_count("text") > 0).join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
+            .select(docs.columns))

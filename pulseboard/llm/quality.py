@@ -158,14 +158,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     Takes doc_id and text in ``docs``; further columns stay, except those with
     these three names.  ``labels`` has doc_id, quality and toxic; without any
     label every document is kept.  Null hosts and paths are groups of their
-    own.  A text without words (null, empty) has no marks against it.
+    own.  A text without words (null, empty) has no marks against it.  A repeated
+    label counts once for each time.
     """
     docs = docs.drop("text_quality", "quality", "kept")
     classifier = TextClassifier(labelled_sample(docs, labels))
     rates = site_rates(classifier.estimate(docs.select("text", host.alias("host"), path.alias("path"))))
-    keys = F.col("_host").eqNullSafe(F.col("host_")) & F.col("_path").eqNullSafe(F.col("path_"))
-    judged = classifier.estimate(docs.withColumns({"_host": host, "_path": path})).join(
-        rates.withColumnsRenamed({"host": "host_", "path": "path_"}), keys, "left")
-    odds = _log_odds(F.col("text_quality")) + F.coalesce("site_log_odds", F.lit(0.0))
-    return judged.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("kept", F.col("quality") >= 0.5) \
-        .select(*docs.columns, "text_quality", "quality", "kept")
+    rates = rates.withColumnsRenamed({"host": "host_", "path": "path_"})
+    estimated = classifier.estimate(docs.withColumns({"_host": host, "_path": path}))
+    keys = estimated["_host"].eqNullSafe(rates["host_"]) & estimated["_path"].eqNullSafe(rates["path_"])
+    odds = _log_odds(estimated["text_quality"]) + F.coalesce(rates["site_log_odds"], F.lit(0.0))
+    quality = 1 / (1 + F.exp(-odds))
+    return estimated.join(rates, keys, "left").select(
+        *(estimated[c] for c in (*docs.columns, "text_quality")), quality.alias("quality"), (quality >= 0.5).alias("kept"))

@@ -1,10 +1,9 @@
 """Archives, page text and vectors, on small made-up rows with odd ones."""
 
 import hashlib
-
-import numpy as np
 from time import process_time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

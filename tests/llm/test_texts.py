@@ -208,3 +208,11 @@ def test_empty_tables(docs, rank_file):
                    quality.classify_quality(none, labels, F.col("source"), F.lit(1))):
         assert result.count() == 0
     assert quality.classify_quality(docs, labels, F.col("source"), F.lit(1)).where("kept").count() == len(TEXTS)
+
+
+def test_further_columns_keep_their_values(spark, docs):
+    # The names are those of columns that the operators work with.
+    wide = docs.withColumns({"site_log_odds": F.lit("a"), "copies": F.lit("b"), "host_": F.lit("c")})
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 16)] * 2, "doc_id long, quality int, toxic int")
+    for found in (quality.classify_quality(wide, labels, F.col("source"), F.col("source")), mixture.mixed_documents(wide)):
+        assert {(r.site_log_odds, r.copies, r.host_) for r in found.collect()} == {("a", "b", "c")}
