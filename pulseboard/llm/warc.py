@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
-from pulseboard.llm.storage import stored
-from pulseboard.session import work_dir
+from pulseboard.session import stored, work_dir
 
 CHUNK = 1 << 20
 FILE_BYTES = 1 << 30
