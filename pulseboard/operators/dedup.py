@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -32,13 +32,16 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def nulls_last(order: Sequence[str]) -> list[Column]:
+    """Fields of a struct that sorts by ``order`` with nulls last; the i-th value is field ``_v<i>``."""
+    return [field for i, c in enumerate(order)
+            for field in (F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}"))]
+
+
 def _first_by_aggregate(df: DataFrame, keys: list[str], order: list[str],
                         descending: Sequence[str]) -> DataFrame:
     if descending:
         raise ValueError("the aggregate form sorts ascending only")
-    ranked = []
-    for i, c in enumerate(order):
-        ranked += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
-    out = df.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("_w"))
+    out = df.groupBy(*keys).agg(F.min(F.struct(*nulls_last(order))).alias("_w"))
     return out.select(*[F.col(c) if c in keys else F.col(f"_w._v{order.index(c)}").alias(c)
                         for c in df.columns])

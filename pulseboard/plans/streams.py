@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pulseboard.plans.exports import Exports, with_clean_tables
 from pulseboard.plans.quality import event_time_duckdb
@@ -23,7 +23,7 @@ def stream_category_totals(spark: SparkSession, base_dir: str, out_dir: str | No
     posts = Exports(spark, base_dir).clean_posts
     stream.start_category_totals(spark, base_dir, posts, f"{out}/changes",
                                  f"{out}/checkpoint").awaitTermination()
-    return stream.latest_changes(spark, f"{out}/changes", ["category"], ["total_engagement_score"])
+    return stream.current_totals(spark, f"{out}/changes", ["category"]).select("category", "total_engagement_score")
 
 
 def stream_hourly_category_windows(spark: SparkSession, base_dir: str,
@@ -33,9 +33,9 @@ def stream_hourly_category_windows(spark: SparkSession, base_dir: str,
     posts = Exports(spark, base_dir).clean_posts
     stream.start_hourly_category_windows(spark, base_dir, posts, f"{out}/changes",
                                          f"{out}/checkpoint").awaitTermination()
-    return stream.latest_changes(spark, f"{out}/changes", ["window_start", "category"],
-                                 ["window_end", "events", "total_engagement_score"]).select(
-        "window_start", "window_end", "category", "events", "total_engagement_score")
+    return stream.current_totals(spark, f"{out}/changes", ["window_start", "category"]).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "category", "events",
+        "total_engagement_score")
 
 
 STREAM_CATEGORY_TOTALS_SQL = with_clean_tables("""

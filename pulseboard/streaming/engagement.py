@@ -7,21 +7,28 @@ a copy arriving in a later micro-batch is dropped.  Progress and state live
 in a checkpoint folder: a stopped query restarted on the same folder neither
 loses nor repeats rows.
 
-Aggregating queries run in update mode; each micro-batch's changed rows are
-written to ``changes/_epoch=<n>`` (overwriting that epoch if it is replayed),
-and the current result is the latest change per key.
+Running totals equal the batch reports in whatever order copies of a reaction
+arrive.  Per reaction id the state holds the copy that batch cleaning would
+keep of all copies so far, and the one it kept when the id first came.  Each
+micro-batch adds the sums of its new reactions to a log, and a correction for
+each reaction whose kept copy has changed (``changes/_epoch=<n>``, overwritten
+if that batch is replayed).  ``current_totals`` adds them up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.functions.numbers import parse_int
 from pulseboard.functions.text import normalize_label
-from pulseboard.functions.times import parse_event_time
+from pulseboard.functions.times import parse_event_time, utc_trunc
 from pulseboard.operators.cleaning import (ENGAGEMENT_COLUMNS, ENGAGEMENT_REQUIRED,
                                            drop_incomplete, score_engagement)
+from pulseboard.operators.dedup import nulls_last
 from pulseboard.sources.tables import stream_table
 
 CLEAN_ENGAGEMENT_DDL = ("engagement_id string, post_id string, engagement_type string, "
@@ -53,17 +60,52 @@ def start_clean_engagement(spark: SparkSession, base_dir: str, sink: str, checkp
     return _run(writer, available_now)
 
 
-def _change_log_writer(path: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/_epoch={epoch}")
-    return write
-
+def _start_totals(stream: DataFrame, posts: DataFrame, keys: dict[str, Column], changes: str, checkpoint: str,
+                  available_now: bool) -> StreamingQuery:
+    """Log the reactions and score of the stream by ``keys``, expressions over its rows and their post's category.
 
-def latest_changes(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current result of an update-mode query: the newest change per key."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    ``current_timestamp()`` is the same for all rows of a micro-batch, also
+    when it is replayed, so it tells an id's first batch from later ones.  The
+    clock must not go back between batches.
+    """
+    rows = drop_incomplete(stream.select(*ENGAGEMENT_COLUMNS).withColumn(
+        "engagement_value", parse_int("engagement_value")), ENGAGEMENT_REQUIRED)
+    rows = rows.join(posts.select("post_id", "category"), "post_id", "left")
+    score = score_engagement(normalize_label("engagement_type"))
+    counts = reduce(and_, [key.isNotNull() for key in keys.values()], score > 0)
+    copy = F.struct(*nulls_last(ENGAGEMENT_COLUMNS[1:]), *[F.when(counts, key).alias(name) for name, key in keys.items()],
+                    F.when(counts, score).otherwise(0).alias("score"))
+    copies = rows.select("engagement_id", copy.alias("copy"), F.current_timestamp().alias("batch"))
+    kept = copies.groupBy("engagement_id").agg(F.min("copy").alias("kept"), F.min(F.struct("batch", "copy")).alias("first"))
+    changed = kept.select("engagement_id", "kept", F.col("first.copy").alias("first"),
+                          (F.col("first.batch") == F.current_timestamp()).alias("new"))
+
+    def write(df: DataFrame, epoch: int) -> None:
+        signed = F.when(F.col("new"), F.array(F.struct(F.lit(1).alias("sign"), F.col("kept").alias("copy")))).otherwise(
+            F.array(F.struct(F.lit(1).alias("sign"), F.col("kept").alias("copy")),
+                    F.struct(F.lit(-1).alias("sign"), F.col("first").alias("copy"))))
+        parts = df.where(F.col("new") | (F.col("kept") != F.col("first"))).select(
+            F.when(~F.col("new"), F.col("engagement_id")).alias("corrected_id"), F.inline(signed))
+        sums = parts.groupBy("corrected_id", *[F.col(f"copy.{name}").alias(name) for name in keys]).agg(
+            F.sum(F.when(F.col("copy.score") > 0, F.col("sign")).otherwise(0)).alias("events"),
+            F.sum(F.col("sign") * F.col("copy.score")).alias("total_engagement_score"))
+        sums.write.mode("overwrite").parquet(f"{changes}/_epoch={epoch}")
+
+    return _run(changed.writeStream.outputMode("update").foreachBatch(write)
+                .option("checkpointLocation", checkpoint), available_now)
+
+
+def current_totals(spark: SparkSession, changes: str, keys: list[str]) -> DataFrame:
+    """The running result: ``events`` and ``total_engagement_score`` per ``keys``.
+
+    Of the corrections of one reaction only the latest counts.
+    """
+    log = spark.read.parquet(changes)
+    corrections = log.where("corrected_id IS NOT NULL")
+    latest = corrections.groupBy("corrected_id").agg(F.max("_epoch").alias("_epoch"))
+    counted = log.where("corrected_id IS NULL").unionByName(corrections.join(latest, ["corrected_id", "_epoch"], "left_semi"))
+    return counted.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(
+        F.sum("events").alias("events"), F.sum("total_engagement_score").alias("total_engagement_score")).where("events > 0")
 
 
 def start_category_totals(spark: SparkSession, base_dir: str, posts: DataFrame, changes: str,
@@ -71,14 +113,7 @@ def start_category_totals(spark: SparkSession, base_dir: str, posts: DataFrame,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running score per category: the reaction stream joined to clean posts (a static table)."""
     stream = stream_table(spark, base_dir, "engagement", max_files_per_trigger)
-    clean = clean_rows(stream).dropDuplicates(["engagement_id"])
-    scored = clean.join(posts.select("post_id", "category"), "post_id").where(
-        F.col("engagement_score") > 0)
-    totals = scored.groupBy("category").agg(
-        F.sum("engagement_score").cast("bigint").alias("total_engagement_score"))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_change_log_writer(changes))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _start_totals(stream, posts, {"category": F.col("category")}, changes, checkpoint, available_now)
 
 
 def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: DataFrame,
@@ -88,18 +123,8 @@ def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: Dat
 
     Every reaction counts in its window however late it arrives, so there is
     no watermark: one wrong date in the future would move it and drop valid
-    rows.  The state keeps an entry for each reaction id and each window.
+    rows.  The state keeps an entry for each reaction id, none for windows.
     """
     stream = stream_table(spark, base_dir, "engagement", max_files_per_trigger)
-    clean = clean_rows(stream).withColumn("event_time", parse_event_time("timestamp")) \
-        .where(F.col("event_time").isNotNull()).dropDuplicates(["engagement_id"])
-    scored = clean.join(posts.select("post_id", "category"), "post_id").where(
-        F.col("engagement_score") > 0)
-    windows = scored.groupBy(F.window("event_time", "1 hour").alias("w"), "category").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("engagement_score").cast("bigint").alias("total_engagement_score"))
-    out = windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "category", "events", "total_engagement_score")
-    writer = (out.writeStream.outputMode("update").foreachBatch(_change_log_writer(changes))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    keys = {"window_start": utc_trunc(parse_event_time("timestamp"), "hour"), "category": F.col("category")}
+    return _start_totals(stream, posts, keys, changes, checkpoint, available_now)

@@ -36,6 +36,26 @@ def test_clean_stream_survives_restart_without_loss_or_repeats(spark, tmp_path):
     assert fixed.exceptAll(out.where(F.col("engagement_id") != "E12")).count() == 0
 
 
+def test_totals_follow_the_kept_copy_in_any_order(spark, tmp_path):
+    # Made-up copies that sort before the ones seen first: another type, then another post, then an unknown post.
+    better = [("E12", "B1", "SHARE", "1", "A3", "2031-01-02 12:00:00"), ("E3", "B1", "like", "1", "A1", "2031-01-03 09:00:00")]
+    unknown = [("E12", "A0", "like", "1", "A3", "2031-01-02 12:00:00")]
+    parts = [ENGAGEMENT[:7] + ENGAGEMENT[13:14], ENGAGEMENT[7:], better, ENGAGEMENT[:3] + unknown]
+    base, changes, hours = (str(tmp_path / n) for n in ("tables", "changes", "hours"))
+    posts = cleaning.clean_posts(spark.createDataFrame(POSTS, POSTS_DDL))
+    for i, part in enumerate(parts):
+        write_part(spark, part, base, f"part{i}")
+        stream.start_category_totals(spark, base, posts, changes, str(tmp_path / "ck")).awaitTermination()
+        stream.start_hourly_category_windows(spark, base, posts, hours, str(tmp_path / "ck2")).awaitTermination()
+        seen = spark.createDataFrame([r for p in parts[:i + 1] for r in p], ENGAGEMENT_DDL)
+        scored = cleaning.clean_engagement(seen).join(posts, "post_id").where("engagement_score > 0")
+        want = {r[0]: (r[1], r[2]) for r in scored.groupBy("category").agg(F.count("*"), F.sum("engagement_score")).collect()}
+        got = stream.current_totals(spark, changes, ["category"]).collect()
+        assert {r.category: (r.events, r.total_engagement_score) for r in got} == want
+        hourly = stream.current_totals(spark, hours, ["window_start", "category"])
+        assert hourly.agg(F.sum("events")).first()[0] == scored.where("timestamp != 'yesterday'").count()
+
+
 def test_category_totals_stream_equals_batch(spark, tmp_path):
     base = str(tmp_path / "tables")
     same = [r for r in ENGAGEMENT if r[0] != "E12"]
@@ -45,7 +65,7 @@ def test_category_totals_stream_equals_batch(spark, tmp_path):
     changes, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
     stream.start_category_totals(spark, base, posts, changes, ck, max_files_per_trigger=1).awaitTermination()
     got = {r.category: r.total_engagement_score
-           for r in stream.latest_changes(spark, changes, ["category"], ["total_engagement_score"]).collect()}
+           for r in stream.current_totals(spark, changes, ["category"]).collect()}
     assert got == {"MUSIC": 5, "FOOD": 7, "GAMES": 3, "": 1}
 
 
@@ -56,7 +76,6 @@ def test_hourly_windows_stream(spark, tmp_path):
     posts = cleaning.clean_posts(spark.createDataFrame(POSTS, POSTS_DDL))
     changes, ck = str(tmp_path / "changes"), str(tmp_path / "ck")
     stream.start_hourly_category_windows(spark, base, posts, changes, ck).awaitTermination()
-    rows = stream.latest_changes(spark, changes, ["window_start", "category"],
-                                 ["window_end", "events", "total_engagement_score"]).collect()
+    rows = stream.current_totals(spark, changes, ["window_start", "category"]).collect()
     assert sum(r.events for r in rows) == 7          # E10's time does not parse
-    assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
+    assert all(r.window_start.minute == r.window_start.second == 0 for r in rows)
