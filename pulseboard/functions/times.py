@@ -20,11 +20,15 @@ TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm")
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy")
 
 
+def digits_form(fmt: str) -> str:
+    """The pattern of texts that have a digit wherever ``fmt`` has a letter, and else its characters."""
+    return "^" + "".join("[0-9]" if c.isalpha() else c for c in fmt) + r"\z"
+
+
 def _parse_utc(text: Column, fmt: str) -> Column:
     # Appending the zone makes the parse independent of the session zone.  The
     # parser takes signed and longer years too, so the text's form is checked first.
-    form = "".join("[0-9]" if c.isalpha() else c for c in fmt)
-    return F.when(text.rlike(f"^{form}\\z"), F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(fmt + " VV")))
+    return F.when(text.rlike(digits_form(fmt)), F.try_to_timestamp(F.concat(text, F.lit(" UTC")), F.lit(fmt + " VV")))
 
 
 def parse_event_time(c, formats=TIMESTAMP_FORMATS) -> Column:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import audience, timeline
+from pulseboard.operators import audience, overlap, timeline
+from pulseboard.operators.occupancy import peak_open_per_day
 from pulseboard.plans.exports import Exports, with_clean_tables
 from pulseboard.plans.quality import event_time_duckdb
+from pulseboard.session import work_dir
 
 
 def _reactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,6 +35,38 @@ SELECT user_id, MIN(ts) AS session_start, MAX(ts) + INTERVAL 30 MINUTES AS sessi
 FROM numbered GROUP BY user_id, sid""")
 
 
+def peak_open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, the most reactor sessions open at the same moment, to size the platform's systems."""
+    return peak_open_per_day(reactor_sessions(spark, base_dir))
+
+
+PEAK_OPEN_SESSIONS_SQL = f"""
+WITH sessions AS ({REACTOR_SESSIONS_SQL}),
+days AS (SELECT DISTINCT CAST(unnest(generate_series(date_trunc('day', session_start), session_end, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM sessions),
+touched AS (SELECT day, session_start, session_end FROM days JOIN sessions
+            ON session_start < day + INTERVAL 1 DAY AND session_end > day),
+moments AS (SELECT DISTINCT day, greatest(session_start, CAST(day AS TIMESTAMP)) AS moment FROM touched),
+open AS (SELECT m.day, m.moment, COUNT(*) AS n FROM moments m JOIN touched t
+         ON t.day = m.day AND t.session_start <= m.moment AND t.session_end > m.moment GROUP BY 1, 2),
+peaks AS (SELECT day, n AS peak, moment AS peak_at FROM open
+          QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, moment) = 1)
+SELECT day, CAST(COUNT(*) AS BIGINT) AS sessions, CAST(any_value(peak) AS BIGINT) AS peak, any_value(peak_at) AS peak_at
+FROM touched JOIN peaks USING (day) GROUP BY day"""
+
+
+def audience_overlap(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Users that two categories share per calendar quarter, estimated from stored daily summaries.
+
+    The summaries are written below ``out_dir``; any other range of days can
+    be asked of them with ``overlap.audience_overlap``.
+    """
+    path = f"{out_dir or work_dir(spark, 'audience_overlap')}/daily_audiences"
+    overlap.daily_audiences(_reactions(spark, base_dir)).write.parquet(path)
+    daily = spark.read.parquet(path)
+    return overlap.audience_overlap(daily, overlap.calendar_quarters(daily))
+
+
 def burst_reactors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts firing ten or more reactions within one minute."""
     return timeline.burst_reactors(Exports(spark, base_dir).clean_engagement)

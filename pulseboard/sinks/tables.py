@@ -18,6 +18,18 @@ def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     return df.sparkSession.table(name)
 
 
+def store_in_buckets(df: DataFrame, name: str, key: str, path: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a new catalog table at ``path``, in ``buckets`` buckets by ``key``.
+
+    Tables with the same key and number of buckets join and group by that key
+    without a shuffle.  Rows are dealt by bucket first, so each bucket is one
+    file.  An existing table of that name is left alone and fails the call.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 @dataclass
 class ReportingTable:
     """The loaded reporting table and the reports run against it."""
