@@ -170,10 +170,11 @@ def defect_counts(df: DataFrame, table_name: str, key: str, required: Sequence[s
     parts = [totals.select(F.inline(F.array("a", "b", "c")))]
     if orphan_ref is not None:
         column, parent, parent_key = orphan_ref
-        refs = df.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"))
+        # Counted first, so that rows with the same reference reach the join as one.
+        refs = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
         known = parent.select(F.col(parent_key).alias("_known")).distinct()
         orphans = refs.join(known, F.col("_ref") == F.col("_known"), "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        parts.append(orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"))
                      .select(F.lit("orphan").alias("check"), "rows"))
     return _union(parts).select(F.lit(table_name).alias("table_name"), "check", "rows")
 

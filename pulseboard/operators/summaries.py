@@ -7,7 +7,7 @@ reduced to one partial row per task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pulseboard.functions.text import normalize_label
 from pulseboard.functions.tiers import creator_size
@@ -141,14 +141,23 @@ def region_activity(activity: DataFrame) -> DataFrame:
         F.countDistinct("user_id").alias("authors"))
 
 
+def _cells(activity: DataFrame, *keys: str) -> DataFrame:
+    return activity.groupBy(*keys).agg(_total(), F.count(F.lit(1)).alias("events"))
+
+
+def _cell_sums() -> list[Column]:
+    return [F.sum(c).alias(c) for c in ("total_engagement_score", "events")]
+
+
 def category_region_matrix(activity: DataFrame) -> DataFrame:
     """Score for every category and region pair with subtotals and a grand total.
 
-    One cube over two columns; ``level`` says which columns are rolled up, so a
-    real null region is never confused with a subtotal.
+    Reactions are summed per cell, and the cube adds up the cells.  ``level``
+    says which columns are rolled up, so a real null region is never confused
+    with a subtotal.
     """
-    cube = activity.cube("category", "region").agg(
-        F.grouping_id().alias("_g"), _total(), F.count(F.lit(1)).alias("events"))
+    cube = _cells(activity, "category", "region").cube("category", "region").agg(
+        F.grouping_id().alias("_g"), *_cell_sums())
     level = (F.when(F.col("_g") == 0, "cell").when(F.col("_g") == 1, "category")
              .when(F.col("_g") == 2, "region").otherwise("all"))
     return cube.select(level.alias("level"), "category", "region",
@@ -159,11 +168,11 @@ def engagement_cube(activity: DataFrame) -> DataFrame:
     """Score and reactions for all eight grouping sets of category, region, post type.
 
     ``grouping_id`` has bit 2 set when category is rolled up, bit 1 for region
-    and bit 0 for post type.
+    and bit 0 for post type.  The cube copies sums per cell, not reactions.
     """
-    return activity.cube("category", "region", "post_type").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), _total(),
-        F.count(F.lit(1)).alias("events")).select(
+    keys = ["category", "region", "post_type"]
+    return _cells(activity, *keys).cube(*keys).agg(
+        F.grouping_id().cast("int").alias("grouping_id"), *_cell_sums()).select(
         "grouping_id", "category", "region", "post_type", "total_engagement_score", "events")
 
 

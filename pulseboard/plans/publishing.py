@@ -41,12 +41,15 @@ REPORTING_TABLE = "pulseboard_creator_report"
 def three_summaries(activity: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Category, creator and region summaries from a single pass over activity.
 
-    One aggregate over three grouping sets reads activity once; the small
-    result is kept (memory and disk) and split by grouping id, so writing the
-    three outputs never recomputes activity and nothing large is cached.
+    Reactions are summed per post's category, creator and region, and one
+    aggregate over three grouping sets adds up those sums.  The small result is
+    kept (memory and disk) and split by grouping id, so writing the three
+    outputs never recomputes activity and nothing large is cached.
     Returns the three summaries and the kept result, to ``unpersist`` when done.
     """
-    sets = activity.groupingSets(
+    cells = activity.groupBy("category", "creator_user_id", "username", "region").agg(
+        F.sum("engagement_score").alias("engagement_score"))
+    sets = cells.groupingSets(
         [["category"], ["creator_user_id", "username"], ["region"]],
         "category", "creator_user_id", "username", "region").agg(
         F.grouping_id().alias("_g"), F.sum("engagement_score").cast("bigint").alias("_total"))

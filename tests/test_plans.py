@@ -45,3 +45,10 @@ def test_profile_join_is_dropped_when_no_profile_column_is_read(spark):
     ex = Exports(spark, os.path.join(data_root(), "sf0.001"))
     assert "LeftOuter" not in plan(reports.S.category_summary(ex.activity))
     assert "LeftOuter" in plan(reports.S.creator_summary(ex.activity))
+
+
+def test_cubes_copy_sums_and_not_reactions(spark):
+    for report in (reports.engagement_cube, reports.category_region_matrix):
+        p = plan(report(spark, os.path.join(data_root(), "sf0.001")))
+        below = p[p.index("Expand"):]
+        assert "HashAggregate" in below[:below.index("Join")]
