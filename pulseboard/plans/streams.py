@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pulseboard.plans.exports import Exports, with_clean_tables
 from pulseboard.plans.quality import event_time_duckdb
+from pulseboard.plans.replies import CLEAN_REPLIES_DUCKDB
 from pulseboard.session import work_dir
-from pulseboard.streaming import engagement as stream
+from pulseboard.streaming import answers, engagement as stream
 
 
 def stream_clean_engagement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,6 +39,16 @@ def stream_hourly_category_windows(spark: SparkSession, base_dir: str,
         "total_engagement_score")
 
 
+def stream_comment_answers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Comments with their replies of the next seven days, so that unanswered ones stand out."""
+    out = out_dir or work_dir(spark, "stream_comment_answers")
+    running = [answers.start_comments(spark, base_dir, f"{out}/comments", f"{out}/comments_checkpoint"),
+               answers.start_replies(spark, base_dir, f"{out}/replies", f"{out}/replies_checkpoint")]
+    for query in running:
+        query.awaitTermination()
+    return answers.comment_answers(spark.read.parquet(f"{out}/comments"), spark.read.parquet(f"{out}/replies"))
+
+
 STREAM_CATEGORY_TOTALS_SQL = with_clean_tables("""
 SELECT category, CAST(SUM(engagement_score) AS BIGINT) AS total_engagement_score
 FROM activity GROUP BY category""")
@@ -47,3 +58,13 @@ STREAM_HOURLY_CATEGORY_WINDOWS_SQL = with_clean_tables(f"""
 SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
        category, CAST(COUNT(*) AS BIGINT) AS events, CAST(SUM(engagement_score) AS BIGINT) AS total_engagement_score
 FROM ev WHERE ts IS NOT NULL GROUP BY 1, 2, 3""")
+
+
+STREAM_COMMENT_ANSWERS_SQL = with_clean_tables(CLEAN_REPLIES_DUCKDB + f"""
+, comments AS (SELECT engagement_id AS comment_id, post_id, {event_time_duckdb('"timestamp"')} AS commented_at
+               FROM clean_engagement WHERE engagement_type = 'COMMENT')
+SELECT c.comment_id, c.post_id, c.commented_at, MIN(r.replied_at) AS first_reply_at,
+       CAST(COUNT(r.replied_at) AS BIGINT) AS replies
+FROM comments c LEFT JOIN clean_comment_replies r
+  ON r.comment_id = c.comment_id AND r.replied_at BETWEEN c.commented_at AND c.commented_at + INTERVAL 7 DAYS
+WHERE c.commented_at IS NOT NULL GROUP BY 1, 2, 3""")

@@ -1,19 +1,20 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from fixture_rows import ENGAGEMENT, ENGAGEMENT_DDL, POSTS, POSTS_DDL
 from pulseboard.operators import cleaning
-from pulseboard.streaming import engagement as stream
+from pulseboard.streaming import answers, engagement as stream
 
 
-def write_part(spark, rows, folder, name):
-    spark.createDataFrame(rows, ENGAGEMENT_DDL).coalesce(1).write.mode("overwrite").parquet(
+def write_part(spark, rows, folder, name, table="engagement", ddl=ENGAGEMENT_DDL):
+    spark.createDataFrame(rows, ddl).coalesce(1).write.mode("overwrite").parquet(
         os.path.join(folder, "tmp_" + name))
     src = os.path.join(folder, "tmp_" + name)
     part = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
-    os.makedirs(os.path.join(folder, "engagement.parquet"), exist_ok=True)
-    os.replace(os.path.join(src, part), os.path.join(folder, "engagement.parquet", name + ".parquet"))
+    os.makedirs(os.path.join(folder, table + ".parquet"), exist_ok=True)
+    os.replace(os.path.join(src, part), os.path.join(folder, table + ".parquet", name + ".parquet"))
 
 
 def test_clean_stream_survives_restart_without_loss_or_repeats(spark, tmp_path):
@@ -79,3 +80,24 @@ def test_hourly_windows_stream(spark, tmp_path):
     rows = stream.current_totals(spark, changes, ["window_start", "category"]).collect()
     assert sum(r.events for r in rows) == 7          # E10's time does not parse
     assert all(r.window_start.minute == r.window_start.second == 0 for r in rows)
+
+
+def test_comments_meet_replies_in_any_order_and_across_restarts(spark, tmp_path):
+    # Made-up replies: R1 comes before its comment, R2 eight days late, R3's second copy names another comment.
+    base, ddl = str(tmp_path / "tables"), "reply_id bigint, comment_id string, user_id string, replied_at string"
+    reply_parts = [[(1, "C1", "A1", "2031-01-01 12:00:00"), (2, "C1", "A1", "2031-01-09 12:00:01"), (3, "C2", "A2", "2031-01-02 10:00:00")],
+                   [(1, "C1", "A1", "2031-01-01 12:00:00"), (3, "C1", "A2", "02/01/2031 10:00"), (4, "C2", None, "2031-01-02 10:00:00")]]
+    comment_parts = [[("C2", "B1", "comment", None, "A5", "2031-01-02 09:00:00"), ("C3", "B1", "comment", None, "A5", "2031-01-02 09:00:00")],
+                     [("C1", "B1", " Comment ", None, "A5", "2031-01-01 12:00:00"), ("C3", "B0", "like", None, "A5", "2031-01-02 09:00:00"),
+                      ("C4", "B1", "comment", None, "A5", "soon")]]
+    logs = [str(tmp_path / n) for n in ("comments", "replies")]
+    results = []
+    for i in range(2):
+        write_part(spark, comment_parts[i], base, f"c{i}")
+        write_part(spark, reply_parts[i], base, f"r{i}", "comment_replies", ddl)
+        answers.start_comments(spark, base, logs[0], logs[0] + "_checkpoint").awaitTermination()
+        answers.start_replies(spark, base, logs[1], logs[1] + "_checkpoint").awaitTermination()
+        found = answers.comment_answers(*map(spark.read.parquet, logs)).collect()
+        results.append({r.comment_id: (r.first_reply_at, r.replies) for r in found})
+    assert results == [{"C2": (dt.datetime(2031, 1, 2, 10), 1), "C3": (None, 0)},
+                       {"C1": (dt.datetime(2031, 1, 1, 12), 2), "C2": (None, 0)}]
