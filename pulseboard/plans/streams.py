@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pulseboard.plans.behaviour import REACTOR_SESSIONS_SQL
 from pulseboard.plans.exports import Exports, with_clean_tables
 from pulseboard.plans.quality import event_time_duckdb
 from pulseboard.plans.replies import CLEAN_REPLIES_DUCKDB
 from pulseboard.session import work_dir
-from pulseboard.streaming import answers, engagement as stream
+from pulseboard.streaming import answers, engagement as stream, sessions
 
 
 def stream_clean_engagement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,6 +50,13 @@ def stream_comment_answers(spark: SparkSession, base_dir: str, out_dir: str | No
     return answers.comment_answers(spark.read.parquet(f"{out}/comments"), spark.read.parquet(f"{out}/replies"))
 
 
+def stream_live_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions of reacting users from the reaction stream, ended ones told from those still live."""
+    out = out_dir or work_dir(spark, "stream_live_sessions")
+    sessions.start_reactions(spark, base_dir, f"{out}/reactions", f"{out}/checkpoint").awaitTermination()
+    return sessions.live_sessions(spark.read.parquet(f"{out}/reactions"))
+
+
 STREAM_CATEGORY_TOTALS_SQL = with_clean_tables("""
 SELECT category, CAST(SUM(engagement_score) AS BIGINT) AS total_engagement_score
 FROM activity GROUP BY category""")
@@ -68,3 +76,9 @@ SELECT c.comment_id, c.post_id, c.commented_at, MIN(r.replied_at) AS first_reply
 FROM comments c LEFT JOIN clean_comment_replies r
   ON r.comment_id = c.comment_id AND r.replied_at BETWEEN c.commented_at AND c.commented_at + INTERVAL 7 DAYS
 WHERE c.commented_at IS NOT NULL GROUP BY 1, 2, 3""")
+
+
+STREAM_LIVE_SESSIONS_SQL = f"""
+WITH sessions AS ({REACTOR_SESSIONS_SQL}),
+latest AS ({with_clean_tables(f"""SELECT MAX({event_time_duckdb('"timestamp"')}) AS now FROM clean_engagement""")})
+SELECT user_id, session_start, session_end, reactions, session_end > now AS live FROM sessions, latest"""

@@ -1,77 +1,47 @@
 """Comments and their replies, matched while both arrive.
 
-Each of the two exports is a stream of its own, so neither waits for the
-other.  Its state holds, per id, the copy that batch cleaning would keep of all
-copies so far; ids touched by a micro-batch are logged under
-``<log>/_epoch=<n>``, overwritten if that batch is replayed.  ``comment_answers``
-matches the latest copies in both logs.  So a comment may come before or after
-its replies, a better copy of either replaces the earlier one, and nothing is
-too late to count.  The state grows with the number of ids.
+Each of the two exports is a stream with a log of its own (``copies``), so
+neither waits for the other: a comment may come before or after its replies.
+``comment_answers`` matches the latest copies in both logs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseboard.functions.numbers import parse_int
 from pulseboard.functions.text import normalize_label
 from pulseboard.functions.times import parse_event_time
-from pulseboard.operators.cleaning import ENGAGEMENT_COLUMNS, ENGAGEMENT_REQUIRED, drop_incomplete
-from pulseboard.operators.dedup import nulls_last
+from pulseboard.operators.cleaning import ENGAGEMENT_COLUMNS, drop_incomplete
 from pulseboard.sources.tables import stream_table
+from pulseboard.streaming.copies import complete_reactions, latest_copies, start_log
 
 REPLY_COLUMNS = ["reply_id", "comment_id", "user_id", "replied_at"]
 ANSWER_HOURS = 7 * 24
 
 
-def _start_log(rows: DataFrame, columns: list[str], values: dict[str, Column], relevant: Column, log: str,
-               checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Log ``values`` of the kept copy of each id, the first of ``columns``.
-
-    An id is left out while no copy of it is ``relevant``.
-    """
-    key, *order = columns
-    copy = F.struct(*nulls_last(order), *[value.alias(name) for name, value in values.items()])
-    kept = rows.groupBy(key).agg(F.min(copy).alias("kept"), F.max(relevant).alias("relevant"))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.where("relevant").select(key, *[f"kept.{name}" for name in values]).write.mode("overwrite").parquet(
-            f"{log}/_epoch={epoch}")
-
-    writer = kept.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
 def start_comments(spark: SparkSession, base_dir: str, log: str, checkpoint: str, available_now: bool = True,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Log the comments among the reactions; ``commented_at`` is null if the kept copy is no comment with a time."""
-    rows = stream_table(spark, base_dir, "engagement", max_files_per_trigger).select(*ENGAGEMENT_COLUMNS)
-    rows = drop_incomplete(rows.withColumn("engagement_value", parse_int("engagement_value")), ENGAGEMENT_REQUIRED)
     is_comment = normalize_label("engagement_type") == "COMMENT"
     values = {"post_id": F.col("post_id"), "commented_at": F.when(is_comment, parse_event_time("timestamp"))}
-    return _start_log(rows, ENGAGEMENT_COLUMNS, values, is_comment, log, checkpoint, available_now)
+    return start_log(complete_reactions(spark, base_dir, max_files_per_trigger), ENGAGEMENT_COLUMNS, values, is_comment,
+                     log, checkpoint, available_now)
 
 
 def start_replies(spark: SparkSession, base_dir: str, log: str, checkpoint: str, available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Log the replies with their comment and parsed time."""
     rows = stream_table(spark, base_dir, "comment_replies", max_files_per_trigger).select(*REPLY_COLUMNS)
-    rows = drop_incomplete(rows, REPLY_COLUMNS[:3])
     values = {"comment_id": F.col("comment_id"), "replied_at": parse_event_time("replied_at")}
-    return _start_log(rows, REPLY_COLUMNS, values, F.lit(True), log, checkpoint, available_now)
-
-
-def _latest(log: DataFrame, key: str) -> DataFrame:
-    values = [c for c in log.columns if c not in (key, "_epoch")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), "_epoch").alias("latest"))
-    return latest.select(key, "latest.*")
+    return start_log(drop_incomplete(rows, REPLY_COLUMNS[:3]), REPLY_COLUMNS, values, F.lit(True), log, checkpoint, available_now)
 
 
 def comment_answers(comments: DataFrame, replies: DataFrame, within_hours: int = ANSWER_HOURS) -> DataFrame:
     """Every comment logged so far, with its first reply's time and its replies within ``within_hours``."""
-    comments = _latest(comments, "engagement_id").where("commented_at IS NOT NULL").withColumnRenamed("engagement_id", "comment_id")
-    replies = _latest(replies, "reply_id").select(F.col("comment_id").alias("_answers"), "replied_at")
+    comments = latest_copies(comments, "engagement_id").where("commented_at IS NOT NULL").withColumnRenamed(
+        "engagement_id", "comment_id")
+    replies = latest_copies(replies, "reply_id").select(F.col("comment_id").alias("_answers"), "replied_at")
     last = F.col("commented_at") + F.make_dt_interval(hours=F.lit(within_hours))
     matched = comments.join(replies, (F.col("comment_id") == F.col("_answers")) & F.col("replied_at").between(
         F.col("commented_at"), last), "left")

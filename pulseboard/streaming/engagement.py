@@ -30,6 +30,7 @@ from pulseboard.operators.cleaning import (ENGAGEMENT_COLUMNS, ENGAGEMENT_REQUIR
                                            drop_incomplete, score_engagement)
 from pulseboard.operators.dedup import nulls_last
 from pulseboard.sources.tables import stream_table
+from pulseboard.streaming.copies import complete_reactions
 
 CLEAN_ENGAGEMENT_DDL = ("engagement_id string, post_id string, engagement_type string, "
                         "engagement_value int, user_id string, timestamp string, engagement_score int")
@@ -60,17 +61,15 @@ def start_clean_engagement(spark: SparkSession, base_dir: str, sink: str, checkp
     return _run(writer, available_now)
 
 
-def _start_totals(stream: DataFrame, posts: DataFrame, keys: dict[str, Column], changes: str, checkpoint: str,
+def _start_totals(reactions: DataFrame, posts: DataFrame, keys: dict[str, Column], changes: str, checkpoint: str,
                   available_now: bool) -> StreamingQuery:
-    """Log the reactions and score of the stream by ``keys``, expressions over its rows and their post's category.
+    """Log the reactions and score of a stream of complete rows by ``keys``, expressions over its rows and their post's category.
 
     ``current_timestamp()`` is the same for all rows of a micro-batch, also
     when it is replayed, so it tells an id's first batch from later ones.  The
     clock must not go back between batches.
     """
-    rows = drop_incomplete(stream.select(*ENGAGEMENT_COLUMNS).withColumn(
-        "engagement_value", parse_int("engagement_value")), ENGAGEMENT_REQUIRED)
-    rows = rows.join(posts.select("post_id", "category"), "post_id", "left")
+    rows = reactions.join(posts.select("post_id", "category"), "post_id", "left")
     score = score_engagement(normalize_label("engagement_type"))
     counts = reduce(and_, [key.isNotNull() for key in keys.values()], score > 0)
     copy = F.struct(*nulls_last(ENGAGEMENT_COLUMNS[1:]), *[F.when(counts, key).alias(name) for name, key in keys.items()],
@@ -112,8 +111,8 @@ def start_category_totals(spark: SparkSession, base_dir: str, posts: DataFrame,
                           checkpoint: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running score per category: the reaction stream joined to clean posts (a static table)."""
-    stream = stream_table(spark, base_dir, "engagement", max_files_per_trigger)
-    return _start_totals(stream, posts, {"category": F.col("category")}, changes, checkpoint, available_now)
+    reactions = complete_reactions(spark, base_dir, max_files_per_trigger)
+    return _start_totals(reactions, posts, {"category": F.col("category")}, changes, checkpoint, available_now)
 
 
 def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: DataFrame,
@@ -125,6 +124,6 @@ def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: Dat
     no watermark: one wrong date in the future would move it and drop valid
     rows.  The state keeps an entry for each reaction id, none for windows.
     """
-    stream = stream_table(spark, base_dir, "engagement", max_files_per_trigger)
+    reactions = complete_reactions(spark, base_dir, max_files_per_trigger)
     keys = {"window_start": utc_trunc(parse_event_time("timestamp"), "hour"), "category": F.col("category")}
-    return _start_totals(stream, posts, keys, changes, checkpoint, available_now)
+    return _start_totals(reactions, posts, keys, changes, checkpoint, available_now)

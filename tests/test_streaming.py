@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fixture_rows import ENGAGEMENT, ENGAGEMENT_DDL, POSTS, POSTS_DDL
 from pulseboard.operators import cleaning
-from pulseboard.streaming import answers, engagement as stream
+from pulseboard.streaming import answers, engagement as stream, sessions
 
 
 def write_part(spark, rows, folder, name, table="engagement", ddl=ENGAGEMENT_DDL):
@@ -101,3 +101,22 @@ def test_comments_meet_replies_in_any_order_and_across_restarts(spark, tmp_path)
         results.append({r.comment_id: (r.first_reply_at, r.replies) for r in found})
     assert results == [{"C2": (dt.datetime(2031, 1, 2, 10), 1), "C3": (None, 0)},
                        {"C1": (dt.datetime(2031, 1, 1, 12), 2), "C2": (None, 0)}]
+
+
+def test_late_reaction_joins_two_sessions_into_one(spark, tmp_path):
+    # Made-up reactions of U1 at 10:00 and 10:40; the one at 10:20 arrives last.  U2 reacts at 11:09, and a nameless user at 11:10.
+    def reaction(i, user, time):
+        return (f"E{i}", "B1", "like", None, user, f"2031-01-01 {time}:00")
+
+    base, log = str(tmp_path / "tables"), str(tmp_path / "log")
+    parts = [[reaction(1, "U1", "10:00"), reaction(2, "U1", "10:40")], [reaction(3, "U2", "11:09"), reaction(4, None, "11:10")],
+             [reaction(5, "U1", "10:20"), reaction(1, "U1", "10:00")]]
+    seen = []
+    for i, part in enumerate(parts):
+        write_part(spark, part, base, f"part{i}")
+        sessions.start_reactions(spark, base, log, str(tmp_path / "ck")).awaitTermination()
+        seen.append(sorted((r.user_id, f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r.reactions, r.live)
+                           for r in sessions.live_sessions(spark.read.parquet(log)).collect()))
+    assert seen == [[("U1", "10:00", "10:30", 1, False), ("U1", "10:40", "11:10", 1, True)],
+                    [("U1", "10:00", "10:30", 1, False), ("U1", "10:40", "11:10", 1, False), ("U2", "11:09", "11:39", 1, True)],
+                    [("U1", "10:00", "11:10", 3, False), ("U2", "11:09", "11:39", 1, True)]]
