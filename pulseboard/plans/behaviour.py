@@ -67,6 +67,22 @@ def audience_overlap(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return overlap.audience_overlap(daily, overlap.calendar_quarters(daily))
 
 
+# Exact counts, which the estimates equal as long as two audiences together have fewer than 2^14 users.
+AUDIENCE_OVERLAP_SQL = with_clean_tables(f"""
+, audience AS (
+  SELECT DISTINCT CAST(date_trunc('quarter', {_TS}) AS DATE) AS range_start, p.category, e.user_id
+  FROM clean_engagement e JOIN clean_posts p ON e.post_id = p.post_id
+  WHERE e.user_id IS NOT NULL AND e.engagement_score > 0 AND {_TS} IS NOT NULL),
+sizes AS (SELECT range_start, category, COUNT(*) AS n FROM audience GROUP BY 1, 2),
+shared AS (SELECT a.range_start, a.category AS category_a, b.category AS category_b, COUNT(*) AS n
+           FROM audience a JOIN audience b USING (range_start, user_id) WHERE a.category < b.category GROUP BY 1, 2, 3)
+SELECT a.range_start, CAST(a.range_start + INTERVAL 3 MONTHS - INTERVAL 1 DAY AS DATE) AS range_end,
+       a.category AS category_a, b.category AS category_b, a.n AS audience_a, b.n AS audience_b,
+       a.n + b.n - COALESCE(s.n, 0) AS in_either, COALESCE(s.n, 0) AS in_both, a.n - COALESCE(s.n, 0) AS only_a
+FROM sizes a JOIN sizes b ON a.range_start = b.range_start AND a.category < b.category
+LEFT JOIN shared s ON s.range_start = a.range_start AND s.category_a = a.category AND s.category_b = b.category""")
+
+
 def burst_reactors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts firing ten or more reactions within one minute."""
     return timeline.burst_reactors(Exports(spark, base_dir).clean_engagement)
