@@ -99,17 +99,18 @@ def creator_ranking(table: DataFrame) -> DataFrame:
     the running count runs over the distinct totals only, whose number grows
     at most with the square root of the summed score, and is joined back.
     """
-    table = materialize(table)
-    counts = table.groupBy("creator_total_engagement").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.desc("creator_total_engagement")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        "creator_total_engagement",
-        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
-    return table.join(ranks, "creator_total_engagement", "inner").select(
+    return with_rank(materialize(table), "creator_total_engagement", "rank").select(
         "creator_user_id", "username", "creator_total_engagement", "rank")
 
 
+def with_rank(table: DataFrame, total: str, rank: str) -> DataFrame:
+    """Add the rank by ``total``, as ``creator_ranking`` does; ``table`` is read twice."""
+    counts = table.groupBy(total).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc(total)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(total, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(rank))
+    return table.join(ranks, total, "inner")
+
+
 # -- activity breakdowns ---------------------------------------------------------------------
 
 def category_type_breakdown(activity: DataFrame) -> DataFrame:
