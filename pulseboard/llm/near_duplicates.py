@@ -1,10 +1,12 @@
 """Near-duplicate documents by DartMinHash signatures, banding and exact similarity.
 
-A text is the set of its runs of five words.  Every element throws hashed
-darts (a Poisson number per time step) at the signature's coordinates, and
-each coordinate keeps its earliest dart, so two texts agree in a coordinate
-with the probability of their Jaccard similarity while the work stays close to
-one dart per element.  Texts that agree in a whole band meet in a bucket.
+A text is the set of its runs of five words, each weighted by how often it
+occurs.  Every unit of weight is a region of its own that throws hashed darts
+(a Poisson number per time step) at the signature's coordinates, and each
+coordinate keeps its earliest dart, so two texts agree in a coordinate with the
+probability of their weighted Jaccard similarity (smaller weights over larger
+ones) while the work stays close to one dart per region.  Texts that agree in a
+whole band meet in a bucket.
 
 Each is compared exactly with its bucket's leader first, which settles most
 buckets.  Where a bucket still holds several classes (an original among copies
@@ -32,16 +34,13 @@ GROUP = 500
 PART = 500_000
 
 
-def text_elements(words: np.ndarray, weighted: bool = False) -> np.ndarray:
-    """Hashes of a text's distinct shingles; fewer words than a shingle count as one.
+def text_elements(words: np.ndarray) -> np.ndarray:
+    """Hashes of the unit regions of a text's weighted shingles; fewer words than a shingle count as one.
 
-    ``weighted`` counts a shingle as often as it occurs: its n-th occurrence
-    is an element (a unit region of its weight) of its own.
+    A shingle weighs as much as it occurs: its n-th occurrence is its n-th region.
     """
     found = np.sort(shingle_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
     first = np.flatnonzero(np.diff(found, prepend=found[:1] + np.uint64(1)))
-    if not weighted:
-        return found[first]
     repeat = np.arange(len(found)) - np.repeat(first, np.diff(np.append(first, len(found))))
     return np.sort(mixed(found + repeat.astype(np.uint64) * np.uint64(BASE)))
 
@@ -67,28 +66,26 @@ def dart_signatures(elements: list[np.ndarray], size: int) -> np.ndarray:
     return out.reshape(-1, size)
 
 
-def _banded(weighted: bool):
-    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, bounds = word_hashes(batch.column("text"))
-            rows = np.flatnonzero(np.diff(bounds))
-            for at in range(0, len(rows), 250):
-                part = rows[at:at + 250]
-                sets = [text_elements(words[bounds[r]:bounds[r + 1]], weighted) for r in part]
-                bands = dart_signatures(sets, BANDS * ROWS).reshape(-1, ROWS)
-                keys = np.zeros(len(bands), np.uint64)
-                for i in range(ROWS):
-                    keys = mixed(keys * np.uint64(BASE) + bands[:, i])
-                whole = np.array([np.bitwise_xor.reduce(mixed(s)) ^ np.uint64(len(s)) for s in sets], np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(part)), pa.array(whole.view(np.int64)),
-                     pa.array([len(x) for x in sets], pa.int64()),
-                     pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64)), BANDS)
-                     .cast(pa.list_(pa.int64()))], ["doc_id", "content", "size", "bands"])
-    return signatures
-
-
-def _compared(threshold: float, weighted: bool):
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        words, bounds = word_hashes(batch.column("text"))
+        rows = np.flatnonzero(np.diff(bounds))
+        for at in range(0, len(rows), 250):
+            part = rows[at:at + 250]
+            sets = [text_elements(words[bounds[r]:bounds[r + 1]]) for r in part]
+            bands = dart_signatures(sets, BANDS * ROWS).reshape(-1, ROWS)
+            keys = np.zeros(len(bands), np.uint64)
+            for i in range(ROWS):
+                keys = mixed(keys * np.uint64(BASE) + bands[:, i])
+            whole = np.array([np.bitwise_xor.reduce(mixed(s)) ^ np.uint64(len(s)) for s in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(part)), pa.array(whole.view(np.int64)),
+                 pa.array([len(x) for x in sets], pa.int64()),
+                 pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64)), BANDS)
+                 .cast(pa.list_(pa.int64()))], ["doc_id", "content", "size", "bands"])
+
+
+def _compared(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, leader = None, None
         for batch in text_slices(batches):
@@ -96,7 +93,7 @@ def _compared(threshold: float, weighted: bool):
             heads, salts, ids = (batch.column(c).to_pylist() for c in ("leader", "salt", "doc_id"))
             links = []
             for i, key in enumerate(zip(heads, salts)):
-                own = text_elements(words[bounds[i]:bounds[i + 1]], weighted)
+                own = text_elements(words[bounds[i]:bounds[i + 1]])
                 if key != group:  # the leader's own row comes first
                     group, leader = key, own
                 elif ids[i] != key[0]:
@@ -134,7 +131,7 @@ def links_between_classes(ids: list[int], classes: list[int], elements: list[np.
     return links
 
 
-def _crossed(threshold: float, weighted: bool):
+def _crossed(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, rows = None, []
         for batch in text_slices(batches):
@@ -144,7 +141,7 @@ def _crossed(threshold: float, weighted: bool):
                 if own != task:
                     links += links_between_classes(*zip(*rows), threshold) if rows else []
                     task, rows = own, []
-                rows.append((doc, component, text_elements(words[bounds[i]:bounds[i + 1]], weighted)))
+                rows.append((doc, component, text_elements(words[bounds[i]:bounds[i + 1]])))
             yield _link_batch(links)
         yield _link_batch(links_between_classes(*zip(*rows), threshold) if rows else [])
     return compare
@@ -154,7 +151,7 @@ MEETING = ["band", "key", "low", "high"]
 
 
 def _links_in_mixed_buckets(texts: DataFrame, buckets: DataFrame, leaders: DataFrame, labels: DataFrame,
-                            threshold: float, weighted: bool) -> DataFrame:
+                            threshold: float) -> DataFrame:
     """Links between texts that share a bucket but, so far, no class.
 
     Members of the leader's class meet only the others, so a large class with
@@ -179,20 +176,20 @@ def _links_in_mixed_buckets(texts: DataFrame, buckets: DataFrame, leaders: DataF
                 .select("doc_id", "class", "band", "key", F.least("part", "other").alias("low"),
                         F.greatest("part", "other").alias("high")))
     return (texts.join(meetings, "doc_id").repartition(*MEETING).sortWithinPartitions(*MEETING)
-            .select(*MEETING, "doc_id", "class", "text").mapInArrow(_crossed(threshold, weighted), "src long, dst long"))
+            .select(*MEETING, "doc_id", "class", "text").mapInArrow(_crossed(threshold), "src long, dst long"))
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, weighted: bool = False) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The near-duplicate class of every document.
 
     Takes doc_id and text, and ignores further columns.  Returns doc_id,
-    class_id (the smallest doc_id reachable over links of similarity at least
-    ``threshold``) and kept (true for that document).  Texts without words
+    class_id (the smallest doc_id reachable over links of weighted similarity at
+    least ``threshold``) and kept (true for that document).  Texts without words
     (null, empty) are each alone in their class.  Rows that repeat a doc_id
     with different texts join their classes.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.lower("text").alias("text"))
-    signed = stored(texts.mapInArrow(_banded(weighted), "doc_id long, content long, size long, bands array<long>"),
+    signed = stored(texts.mapInArrow(_signatures, "doc_id long, content long, size long, bands array<long>"),
                     "signatures")
     # Equal sets of elements are settled here; one document of each goes on.
     copies = stored(signed.groupBy("content").agg(F.min(F.struct("doc_id", "size", "bands")).alias("one"))
@@ -215,11 +212,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, weighted: bo
              .repartition("leader", "salt")
              .sortWithinPartitions("leader", "salt", F.col("doc_id") != F.col("leader"))
              .select("leader", "salt", "doc_id", "text")
-             .mapInArrow(_compared(threshold, weighted), "src long, dst long"))
+             .mapInArrow(_compared(threshold), "src long, dst long"))
     same = signed.join(copies.select("content", F.col("doc_id").alias("one")), "content") \
         .where("doc_id != one").select(F.col("one").alias("src"), F.col("doc_id").alias("dst"))
     labels = component_labels(links)
-    crossed = _links_in_mixed_buckets(texts, buckets, leaders, labels, threshold, weighted)
+    crossed = _links_in_mixed_buckets(texts, buckets, leaders, labels, threshold)
     labels = component_labels(crossed.union(same).union(labels))
     return (docs.select("doc_id").distinct().join(labels, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))

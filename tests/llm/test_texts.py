@@ -81,11 +81,31 @@ def test_original_joins_copies_that_differ_from_each_other(spark, monkeypatch, p
     assert got == {k: 66 if k == 66 else 5 for k in range(5, 67)}
 
 
-def test_weighted_signatures_follow_counts():
-    import numpy as np
-    words = np.arange(1, 7, dtype=np.uint64)
-    assert len(near_duplicates.text_elements(np.tile(words, 3))) == 6
-    assert len(near_duplicates.text_elements(np.tile(words, 3), weighted=True)) == 14
+def test_near_duplicates_against_brute_force(spark):
+    # Edited copies, copies that repeat a part, and two texts under one id.
+    texts = [(i, v) for i, v in enumerate([None, "", "a b", "a b", "x y z " * 60, "x y z " * 90, "x y z " * 70])]
+    for family in range(12):
+        words = prose(120, 200 + family).split()
+        for copy in range(5):
+            edited = words[:]
+            for place in random.Random(copy).sample(range(120), copy % 3):
+                edited[place] = f"edit{copy}"
+            texts.append((len(texts), " ".join(edited + edited[:family * copy * 3])))
+    texts += [(7, prose(60, 300)), (len(texts), prose(60, 300))]
+
+    def weights(text):
+        words = (text or "").split()
+        return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
+
+    sets, want = [weights(t) for _, t in texts], {i: i for i, _ in texts}
+    alike = [(texts[i][0], texts[j][0]) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and (a & b).total() >= 0.8 * (a | b).total()]
+    for _ in texts:
+        for a, b in alike:
+            want[a] = want[b] = min(want[a], want[b])
+    assert len(set(want.values())) > 15  # parts that repeat more often set copies apart
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    assert {k: r.class_id for k, r in by_id(near_duplicates.near_duplicate_classes(docs)).items()} == want
 
 
 @pytest.mark.parametrize("family, common", [(2000, 0.001), (2000, 1), (0, 1)])
