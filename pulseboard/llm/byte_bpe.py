@@ -85,7 +85,10 @@ def with_column(df: DataFrame, name: str, kind: DataType) -> StructType:
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``docs`` with the column ids (array of int): the tokens of the whole text, null read as empty."""
+    """``docs`` with the column ids (array of int): the tokens of the whole text, null read as empty.
+
+    A column that is already named ids is replaced.
+    """
     name = _shared_file(docs, rank_file)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +107,10 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
 
 def decode(tokens: DataFrame, rank_file: str) -> DataFrame:
-    """``tokens`` with the column bytes (binary): what its ids stand for, joined; null ids read as none."""
+    """``tokens`` with the column bytes (binary): what its ids stand for, joined; null ids read as none.
+
+    A column that is already named bytes is replaced.
+    """
     name = _shared_file(tokens, rank_file)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

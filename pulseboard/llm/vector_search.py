@@ -98,6 +98,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     scores rank by smaller vec_id.  Vectors that are null, empty or hold null
     or non-finite components take no part; components that a shorter vector
     lacks count as 0.  A query with fewer than k other vectors gets them all.
+    Rows that repeat a vec_id are candidates one by one, never for a query of
+    their own id; queries that share an id get the k best results of all of them.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     rows = stored(vectors.where(usable("embedding") & F.col("vec_id").isNotNull())

@@ -117,3 +117,10 @@ def test_top_inner_products_against_brute_force(spark, monkeypatch):
     assert set(map(tuple, got.collect())) == want
     assert vector_search.top_inner_products(df.limit(0), F.lit(True)).count() == 0
     assert vector_duplicates.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_top_inner_products_of_repeated_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [0.5, 0.0]), (1, [0.25, 0.0]), (2, [0.0, 0.75])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = vector_search.top_inner_products(df, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 192 * 256), (1, 128 * 256), (1, 64 * 256)]

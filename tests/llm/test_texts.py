@@ -173,6 +173,12 @@ def test_encoding_equals_the_library_and_decodes(docs, rank_file, monkeypatch):
     assert digest.decoded_sha256 == hashlib.sha256(BASE.encode()).hexdigest()
 
 
+def test_columns_named_like_tokens_are_replaced(docs, rank_file):
+    named = docs.where("doc_id = 11").withColumns({"ids": F.lit("x"), "bytes": F.lit("y")})
+    row = byte_bpe.decode(byte_bpe.encode(named, rank_file), rank_file).first()
+    assert bytes(row.bytes) == b"one two" and row.ids == byte_bpe.tokenizer(rank_file).encode_ordinary("one two")
+
+
 def test_pipeline_decodes_its_tokens(spark, docs, monkeypatch):
     assert corpus_pipeline.tokenise(spark, docs, "").where("decodes_to_text").count() == len(TEXTS)
     encode = byte_bpe.encode
