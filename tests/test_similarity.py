@@ -30,6 +30,15 @@ def test_most_similar_equals_brute_force(spark, common_from):
     assert sorted(got) == sorted(most_similar(rows, 5))
 
 
+def test_sets_in_several_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_USERS", 150)
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 20)
+    rng = random.Random(5)  # Made-up sets of users.
+    rows = [(f"A{i}", f"U{int(rng.random() ** 2 * 40)}") for i in range(40) for _ in range(12)]
+    got = [tuple(r) for r in similarity.most_similar(spark.createDataFrame(rows, "owner string, user string"), 3).collect()]
+    assert sorted(got) == sorted(most_similar(rows, 3))
+
+
 def test_user_of_all_owners_gives_no_pair_of_any_two(spark):
     members = spark.range(3000).select(F.concat(F.lit("A"), "id").alias("owner"), F.lit("U").alias("user"))
     near = similarity.most_similar(members)
