@@ -16,6 +16,7 @@ from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, S
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pulseboard.functions.tiers import creator_size
+from pulseboard.session import stored
 
 
 def is_held_out(post_id: str = "post_id") -> Column:
@@ -88,11 +89,14 @@ def creator_segments(per_creator: DataFrame, k: int = 4, seed: int = 11) -> Data
     ``per_creator`` holds creator_user_id, username, followers_count, posts and
     total_score.  Features are log-scaled and standardised.  Returns the input
     columns plus ``segment`` (0..k-1).
+
+    Scaling, k-means and the result each read the creators, so these are stored
+    once instead of being summed from the reactions anew every time.
     """
-    df = per_creator.select(
+    df = stored(per_creator.select(
         "creator_user_id", "username", "followers_count", "posts", "total_score",
         F.log1p(F.greatest(F.coalesce("followers_count", F.lit(0)), F.lit(0))).alias("_f"),
-        F.log1p("total_score").alias("_s"), F.log1p("posts").alias("_p"))
+        F.log1p("total_score").alias("_s"), F.log1p("posts").alias("_p")), "creators")
     assembler = VectorAssembler(inputCols=["_f", "_s", "_p"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")

@@ -69,3 +69,12 @@ def test_segments_recover_well_separated_groups(spark):
             by_group.setdefault(r.username, set()).add(r.segment)
     assert all(len(s) == 1 for s in by_group.values())
     assert len({next(iter(s)) for s in by_group.values()}) == 4
+
+
+def test_segments_sum_the_creators_once(spark):
+    scores = spark.range(400).selectExpr("concat('U', id % 40) AS creator_user_id", "id % 7 AS score")
+    creators = scores.groupBy("creator_user_id").agg(F.sum("score").alias("total_score"), F.count("*").alias("posts")).selectExpr(
+        "*", "creator_user_id AS username", "CAST(total_score AS int) AS followers_count")
+    segments = learning.creator_segments(creators)
+    assert segments.count() == 40
+    assert "Aggregate" not in segments._jdf.queryExecution().optimizedPlan().toString()
