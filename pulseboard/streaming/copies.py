@@ -17,6 +17,7 @@ from pulseboard.functions.numbers import parse_int
 from pulseboard.operators.cleaning import ENGAGEMENT_COLUMNS, ENGAGEMENT_REQUIRED, drop_incomplete
 from pulseboard.operators.dedup import nulls_last
 from pulseboard.sources.tables import stream_table
+from pulseboard.streaming.state import start
 
 
 def start_log(rows: DataFrame, columns: list[str], values: dict[str, Column], relevant: Column, log: str,
@@ -34,7 +35,7 @@ def start_log(rows: DataFrame, columns: list[str], values: dict[str, Column], re
             f"{log}/_epoch={epoch}")
 
     writer = kept.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start(rows.sparkSession, writer, available_now)
 
 
 def complete_reactions(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -31,6 +31,7 @@ from pulseboard.operators.cleaning import (ENGAGEMENT_COLUMNS, ENGAGEMENT_REQUIR
 from pulseboard.operators.dedup import nulls_last
 from pulseboard.sources.tables import stream_table
 from pulseboard.streaming.copies import complete_reactions
+from pulseboard.streaming.state import start
 
 CLEAN_ENGAGEMENT_DDL = ("engagement_id string, post_id string, engagement_type string, "
                         "engagement_value int, user_id string, timestamp string, engagement_score int")
@@ -45,11 +46,6 @@ def clean_rows(stream: DataFrame) -> DataFrame:
     return df.withColumn("engagement_score", score_engagement("engagement_type"))
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def start_clean_engagement(spark: SparkSession, base_dir: str, sink: str, checkpoint: str,
                            available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -58,7 +54,7 @@ def start_clean_engagement(spark: SparkSession, base_dir: str, sink: str, checkp
     clean = clean_rows(stream).dropDuplicates(["engagement_id"])
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return start(spark, writer, available_now)
 
 
 def _start_totals(reactions: DataFrame, posts: DataFrame, keys: dict[str, Column], changes: str, checkpoint: str,
@@ -90,8 +86,8 @@ def _start_totals(reactions: DataFrame, posts: DataFrame, keys: dict[str, Column
             F.sum(F.col("sign") * F.col("copy.score")).alias("total_engagement_score"))
         sums.write.mode("overwrite").parquet(f"{changes}/_epoch={epoch}")
 
-    return _run(changed.writeStream.outputMode("update").foreachBatch(write)
-                .option("checkpointLocation", checkpoint), available_now)
+    return start(reactions.sparkSession, changed.writeStream.outputMode("update").foreachBatch(write)
+                 .option("checkpointLocation", checkpoint), available_now)
 
 
 def current_totals(spark: SparkSession, changes: str, keys: list[str]) -> DataFrame:

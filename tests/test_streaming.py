@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixture_rows import ENGAGEMENT, ENGAGEMENT_DDL, POSTS, POSTS_DDL
@@ -120,3 +121,14 @@ def test_late_reaction_joins_two_sessions_into_one(spark, tmp_path):
     assert seen == [[("U1", "10:00", "10:30", 1, False), ("U1", "10:40", "11:10", 1, True)],
                     [("U1", "10:00", "10:30", 1, False), ("U1", "10:40", "11:10", 1, False), ("U2", "11:09", "11:39", 1, True)],
                     [("U1", "10:00", "11:10", 3, False), ("U2", "11:09", "11:39", 1, True)]]
+
+
+@pytest.mark.parametrize("start", [stream.start_category_totals])
+def test_totals_keep_their_state_on_disk(spark, tmp_path, start):
+    base, setting = str(tmp_path / "tables"), "spark.sql.streaming.stateStore.providerClass"
+    write_part(spark, ENGAGEMENT, base, "a")
+    before = spark.conf.get(setting)
+    query = start(spark, base, cleaning.clean_posts(spark.createDataFrame(POSTS, POSTS_DDL)), str(tmp_path / "changes"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(setting) == before
