@@ -123,7 +123,7 @@ def test_late_reaction_joins_two_sessions_into_one(spark, tmp_path):
                     [("U1", "10:00", "11:10", 3, False), ("U2", "11:09", "11:39", 1, True)]]
 
 
-@pytest.mark.parametrize("start", [stream.start_category_totals])
+@pytest.mark.parametrize("start", [stream.start_category_totals, stream.start_hourly_category_windows])
 def test_totals_keep_their_state_on_disk(spark, tmp_path, start):
     base, setting = str(tmp_path / "tables"), "spark.sql.streaming.stateStore.providerClass"
     write_part(spark, ENGAGEMENT, base, "a")
