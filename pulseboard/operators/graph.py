@@ -30,38 +30,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     changes by more than ``tol``, and fails if that takes over ``max_iter``
     rounds.  Returns (node, rank).
 
-    Each round reads the previous ranks once: ranks are joined to their
-    out-edges, every row emits the share it sends along its edge plus a
-    record of the node itself, and one grouped aggregate sums the shares per
-    node.  The same round's single action returns the largest change and the
-    next dangling mass.
+    Ids are replaced by numbers, and the edges are dealt by source once and
+    kept there, so a round only moves the ranks and the shares summed per
+    target within each task.  An edge from each node to itself hands on its own
+    record, so a round reads the previous ranks once.  The same round's single
+    action returns the largest change and the next dangling mass.
     """
     _ensure_checkpoint_dir(edges)
-    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    outdeg = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("outdeg"))
-    nodes = (links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node")))
-             .distinct().join(outdeg, "node", "left")
-             .select("node", F.coalesce("outdeg", F.lit(0)).cast("long").alias("outdeg")))
-    ranks = nodes.withColumn("rank", F.lit(0.0)).checkpoint()
-    n, dangling_count = ranks.agg(F.count(F.lit(1)), F.count_if(F.col("outdeg") == 0)).first()
+    spark = edges.sparkSession
+    pairs = stored(edges.select("src", "dst").distinct(), "edges")
+    ends = pairs.select(F.col("src").alias("node"), F.lit(1).alias("out")).union(pairs.select("dst", F.lit(0)))
+    nodes = stored(ends.groupBy("node").agg(F.sum("out").alias("outdeg")).withColumn("id", F.monotonically_increasing_id()), "nodes")
+    n, dangling_count = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("outdeg") == 0)).first()
     if n == 0:
-        links.unpersist()
-        return ranks.select("node", "rank")
-    held = ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = (pairs.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("from")), "src")
+             .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst").select("from", "to", F.lit(False).alias("own"))
+             .union(nodes.select("id", "id", F.lit(True)))
+             .repartition(parts, "from").sortWithinPartitions("from").persist(StorageLevel.MEMORY_AND_DISK))
+    held = ranks = nodes.select("id", "outdeg", F.lit(1.0 / n).alias("rank"))
     dangling = dangling_count / n
     base = (1.0 - damping) / n
     for i in range(max_iter):
-        joined = ranks.join(links, ranks["node"] == links["src"], "left")
-        sent = F.struct(F.col("dst").alias("target"),
-                        (F.col("rank") / F.col("outdeg")).alias("share"),
-                        F.lit(None).cast("double").alias("old"), F.lit(None).cast("long").alias("deg"))
-        own = F.struct(F.col("node").alias("target"), F.lit(0.0).alias("share"),
-                       F.col("rank").alias("old"), F.col("outdeg").alias("deg"))
-        records = joined.select(F.explode(F.array(
-            F.when(F.col("dst").isNotNull(), sent), own)).alias("r")).where(F.col("r").isNotNull())
-        agg = records.groupBy(F.col("r.target").alias("node")).agg(
-            F.sum("r.share").alias("_in"), F.max("r.old").alias("_old"), F.max("r.deg").alias("outdeg"))
-        new = agg.select("node", "outdeg", "_old",
+        agg = ranks.join(links, F.col("id") == F.col("from")).groupBy(F.col("to").alias("id")).agg(
+            F.sum(F.when(F.col("own"), 0.0).otherwise(F.col("rank") / F.col("outdeg"))).alias("_in"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("_old"), F.max(F.when(F.col("own"), F.col("outdeg"))).alias("outdeg"))
+        new = agg.select("id", "outdeg", "_old",
                          (F.lit(base) + F.lit(damping) * (F.col("_in") + F.lit(dangling / n)))
                          .alias("rank"))
         new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else \
@@ -76,7 +71,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     else:
         raise RuntimeError(f"PageRank still changes by {delta} after {max_iter} rounds")
     links.unpersist()
-    return ranks.select("node", "rank")
+    return nodes.join(ranks, "id").select("node", "rank")
 
 
 def component_labels(edges: DataFrame) -> DataFrame:

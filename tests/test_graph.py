@@ -35,6 +35,14 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - want[k]) < 1e-9
 
 
+def test_pagerank_deals_the_edges_once(spark):
+    ring = spark.range(50).selectExpr("concat('U', id) AS src", "concat('U', (id + 1) % 50) AS dst")
+    ranks = graph.pagerank(ring)
+    assert {round(r.rank, 9) for r in ranks.collect()} == {0.02}
+    # A round joins ranks to edges that stay in place, and copies no rows.
+    assert "explode" not in ranks._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_connected_components_against_union_find(spark):
     edges = [("u3", "u1"), ("u1", "u2"), ("u9", "u8"), ("u5", "u4"), ("u4", "u6"), ("u6", "u5"),
              ("u7", "u8")]
