@@ -29,7 +29,10 @@ from pulseboard.functions.times import parse_event_time, utc_trunc
 from pulseboard.operators.cleaning import (ENGAGEMENT_COLUMNS, ENGAGEMENT_REQUIRED,
                                            drop_incomplete, score_engagement)
 from pulseboard.operators.dedup import nulls_last
-from pulseboard.sources.tables import stream_table
+from pulseboard.operators.joins import look_up_spread
+from pulseboard.operators.sketches import heavy_hitters
+from pulseboard.session import stored
+from pulseboard.sources.tables import read_table, stream_table
 from pulseboard.streaming.copies import complete_reactions
 from pulseboard.streaming.state import start
 
@@ -57,15 +60,25 @@ def start_clean_engagement(spark: SparkSession, base_dir: str, sink: str, checkp
     return start(spark, writer, available_now)
 
 
-def _start_totals(reactions: DataFrame, posts: DataFrame, keys: dict[str, Column], changes: str, checkpoint: str,
-                  available_now: bool) -> StreamingQuery:
-    """Log the reactions and score of a stream of complete rows by ``keys``, expressions over its rows and their post's category.
+def _with_category(spark: SparkSession, base_dir: str, posts: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    """The stream of complete reactions with their post's category, null if the post is unknown.
+
+    The categories are stored once instead of being cleaned again in every
+    micro-batch.  Posts that have a large share of the reactions by now are
+    found first, so that a viral post's reactions don't meet in one task.
+    """
+    categories = stored(posts.select("post_id", "category"), "post-categories")
+    viral = stored(heavy_hitters(read_table(spark, base_dir, "engagement"), "post_id").select("post_id"), "viral-posts")
+    return look_up_spread(complete_reactions(spark, base_dir, max_files_per_trigger), categories, "post_id", viral, "engagement_id")
+
+
+def _start_totals(rows: DataFrame, keys: dict[str, Column], changes: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Log the reactions and score of a stream of complete rows by ``keys``, expressions over its columns.
 
     ``current_timestamp()`` is the same for all rows of a micro-batch, also
     when it is replayed, so it tells an id's first batch from later ones.  The
     clock must not go back between batches.
     """
-    rows = reactions.join(posts.select("post_id", "category"), "post_id", "left")
     score = score_engagement(normalize_label("engagement_type"))
     counts = reduce(and_, [key.isNotNull() for key in keys.values()], score > 0)
     copy = F.struct(*nulls_last(ENGAGEMENT_COLUMNS[1:]), *[F.when(counts, key).alias(name) for name, key in keys.items()],
@@ -86,7 +99,7 @@ def _start_totals(reactions: DataFrame, posts: DataFrame, keys: dict[str, Column
             F.sum(F.col("sign") * F.col("copy.score")).alias("total_engagement_score"))
         sums.write.mode("overwrite").parquet(f"{changes}/_epoch={epoch}")
 
-    return start(reactions.sparkSession, changed.writeStream.outputMode("update").foreachBatch(write)
+    return start(rows.sparkSession, changed.writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", checkpoint), available_now)
 
 
@@ -107,8 +120,8 @@ def start_category_totals(spark: SparkSession, base_dir: str, posts: DataFrame,
                           checkpoint: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running score per category: the reaction stream joined to clean posts (a static table)."""
-    reactions = complete_reactions(spark, base_dir, max_files_per_trigger)
-    return _start_totals(reactions, posts, {"category": F.col("category")}, changes, checkpoint, available_now)
+    rows = _with_category(spark, base_dir, posts, max_files_per_trigger)
+    return _start_totals(rows, {"category": F.col("category")}, changes, checkpoint, available_now)
 
 
 def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: DataFrame,
@@ -120,6 +133,6 @@ def start_hourly_category_windows(spark: SparkSession, base_dir: str, posts: Dat
     no watermark: one wrong date in the future would move it and drop valid
     rows.  The state keeps an entry for each reaction id, none for windows.
     """
-    reactions = complete_reactions(spark, base_dir, max_files_per_trigger)
+    rows = _with_category(spark, base_dir, posts, max_files_per_trigger)
     keys = {"window_start": utc_trunc(parse_event_time("timestamp"), "hour"), "category": F.col("category")}
-    return _start_totals(reactions, posts, keys, changes, checkpoint, available_now)
+    return _start_totals(rows, keys, changes, checkpoint, available_now)

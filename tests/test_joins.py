@@ -5,7 +5,7 @@ import pytest
 from datadirs import data_root
 from pulseboard.operators import audience, timeline
 from pulseboard.operators.activity import build_activity, scored_reactions
-from pulseboard.operators.joins import join_with_hot_keys
+from pulseboard.operators.joins import join_with_hot_keys, look_up_spread
 from pulseboard.plans.exports import Exports
 
 
@@ -60,3 +60,13 @@ def test_viral_post_is_split_where_fans_are_counted_per_post(viral):
 
 def test_viral_post_is_split_where_posts_are_counted_per_hour(viral):
     assert is_split(timeline.trending_posts_hourly(build_activity(*viral)))
+
+
+def test_look_up_spreads_a_hot_key_and_equals_plain_join(spark):
+    # Made-up rows: one key has half of them; a spread value and a hot key that has no match look like other keys.
+    big = spark.createDataFrame([("hot", f"k{i}") for i in range(300)] + [(f"k{i % 50}", f"r{i}") for i in range(300)]
+                                + [("absent", "k1"), (None, "k2")], "key string, id string")
+    small = spark.createDataFrame([("hot", "H", None)] + [(f"k{i}", f"S{i}", i) for i in range(40)], "key string, label string, n int")
+    hot = spark.createDataFrame([("hot",), ("absent",)], "key string")
+    got, want = look_up_spread(big, small, "key", hot, "id"), big.join(small, "key", "left")
+    assert got.columns == want.columns and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fixture_rows import ENGAGEMENT, ENGAGEMENT_DDL, POSTS, POSTS_DDL
 from pulseboard.operators import cleaning
+from pulseboard.sources import tables
 from pulseboard.streaming import answers, engagement as stream, sessions
 
 
@@ -132,3 +133,17 @@ def test_totals_keep_their_state_on_disk(spark, tmp_path, start):
     query.awaitTermination()
     assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
     assert spark.conf.get(setting) == before
+
+
+def test_hourly_windows_read_a_backlog_in_parts(spark, tmp_path, monkeypatch):
+    base, changes = str(tmp_path / "tables"), str(tmp_path / "changes")
+    for i in range(3):
+        write_part(spark, ENGAGEMENT[5 * i:5 * i + 5], base, f"part{i}")
+    monkeypatch.setattr(tables, "MAX_BYTES_PER_TRIGGER", 1)
+    posts = cleaning.clean_posts(spark.createDataFrame(POSTS, POSTS_DDL))
+    query = stream.start_hourly_category_windows(spark, base, posts, changes, str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress][:3] == [True] * 3
+    scored = cleaning.clean_engagement(spark.createDataFrame(ENGAGEMENT, ENGAGEMENT_DDL)).join(posts, "post_id")
+    want = scored.where("engagement_score > 0 AND timestamp != 'yesterday'").count()
+    assert stream.current_totals(spark, changes, ["window_start", "category"]).agg(F.sum("events")).first()[0] == want
