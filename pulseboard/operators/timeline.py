@@ -32,24 +32,35 @@ def reactor_sessions(reactions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTE
     bucket belong to the same session.  Reactions are summed per user, bucket
     and post before any shuffle; sessions are found over one row per active
     bucket, however many reactions an account fires.
+
+    Reactions without a ``post_id`` column give sessions without
+    ``distinct_posts``: they are summed per user and bucket, and no post is
+    joined back to its session.
     """
     gap = gap_minutes * 60_000_000
-    df = with_event_time(reactions.where(F.col("user_id").isNotNull())).select(
-        "user_id", "post_id", F.unix_micros("event_time").alias("_t"))
-    visits = materialize(df.groupBy("user_id", F.floor(F.col("_t") / F.lit(gap)).alias("_b"), "post_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last")))
+    df = with_event_time(reactions.where(F.col("user_id").isNotNull())).withColumn("_t", F.unix_micros("event_time"))
+    df = df.withColumn("_b", F.floor(F.col("_t") / F.lit(gap)))
+    sums = [F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"), F.max("_t").alias("_last")]
+    counts = [F.sum("_n").alias("reactions")]
+    if "post_id" in reactions.columns:
+        visits = materialize(df.groupBy("user_id", "_b", "post_id").agg(*sums))
+        buckets = visits.groupBy("user_id", "_b").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        rows = visits.join(_bucket_sessions(buckets, gap).select("user_id", "_b", "_session"), ["user_id", "_b"])
+        counts.append(F.countDistinct("post_id").alias("distinct_posts"))
+    else:
+        rows = _bucket_sessions(df.groupBy("user_id", "_b").agg(*sums), gap)
+    sessions = rows.groupBy("user_id", "_session").agg(F.max("_last").alias("_last"), *counts)
+    return sessions.select(
+        "user_id", F.timestamp_micros("_session").alias("session_start"),
+        F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"), *sessions.columns[3:])
+
+
+def _bucket_sessions(buckets: DataFrame, gap: int) -> DataFrame:
+    """Add ``_session``, the first reaction of the session that each of a user's active buckets belongs to."""
     by_user = Window.partitionBy("user_id").orderBy("_b")
-    buckets = visits.groupBy("user_id", "_b").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     buckets = buckets.withColumn("_before", F.lag("_last").over(by_user))
     starts = F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") >= gap), F.col("_first"))
-    buckets = buckets.select("user_id", "_b", F.max(starts).over(by_user).alias("_session"))
-    sessions = visits.join(buckets, ["user_id", "_b"]).groupBy("user_id", "_session").agg(
-        F.sum("_n").alias("reactions"), F.countDistinct("post_id").alias("distinct_posts"),
-        F.max("_last").alias("_last"))
-    return sessions.select(
-        "user_id", F.timestamp_micros("_session").alias("session_start"),
-        F.timestamp_micros(F.col("_last") + F.lit(gap)).alias("session_end"),
-        "reactions", "distinct_posts")
+    return buckets.withColumn("_session", F.max(starts).over(by_user))
 
 
 def burst_reactors(reactions: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:

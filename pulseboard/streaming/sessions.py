@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseboard.functions.times import parse_event_time
 from pulseboard.operators.cleaning import ENGAGEMENT_COLUMNS
 from pulseboard.operators.timeline import reactor_sessions
+from pulseboard.session import materialize
 from pulseboard.streaming.copies import complete_reactions, latest_copies, start_log
 
 
@@ -25,7 +26,8 @@ def live_sessions(log: DataFrame) -> DataFrame:
     After each micro-batch the result shows the sessions that have ended with
     it.  A late reaction may still start, lengthen or join sessions.
     """
-    reactions = latest_copies(log, "engagement_id")
+    # Read for the latest time and for the sessions, which need no post.
+    reactions = materialize(latest_copies(log.drop("post_id"), "engagement_id").select("user_id", "timestamp"))
     now = reactions.agg(F.max(parse_event_time("timestamp"))).scalar()
     return reactor_sessions(reactions).select(
         "user_id", "session_start", "session_end", "reactions", (F.col("session_end") > now).alias("live"))

@@ -124,6 +124,20 @@ def test_late_reaction_joins_two_sessions_into_one(spark, tmp_path):
                     [("U1", "10:00", "11:10", 3, False), ("U2", "11:09", "11:39", 1, True)]]
 
 
+def test_live_sessions_skip_rows_without_user_or_time_and_sort_copies_once(spark):
+    # Made-up log: E1 moved to U2 in a later micro-batch, and the latest time belongs to nobody.
+    log = spark.createDataFrame(
+        [("E1", "U1", "B1", "2031-01-01 12:00:00", 0), ("E1", "U2", "B1", "2031-01-01 10:00:00", 1), ("E2", "U2", None, "01/01/2031 10:10", 0),
+         ("E3", None, "B1", "2031-01-01 10:40:00", 0), ("E4", "U1", "B1", "soon", 1), ("E5", "U3", "B2", None, 0),
+         ("E6", "U1", "B1", "2031-01-01 10:10:01", 1)],
+        "engagement_id string, user_id string, post_id string, timestamp string, _epoch int")
+    found = sessions.live_sessions(log)
+    assert sorted((r.user_id, f"{r.session_start:%H:%M:%S}", f"{r.session_end:%H:%M:%S}", r.reactions, r.live) for r in found.collect()) == [
+        ("U1", "10:10:01", "10:40:01", 1, True), ("U2", "10:00:00", "10:40:00", 2, False)]
+    assert "max_by" not in found._jdf.queryExecution().toString()  # the copies were sorted out before, not once more for the latest time
+    assert sessions.live_sessions(log.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("start", [stream.start_category_totals, stream.start_hourly_category_windows])
 def test_totals_keep_their_state_on_disk(spark, tmp_path, start):
     base, setting = str(tmp_path / "tables"), "spark.sql.streaming.stateStore.providerClass"

@@ -107,6 +107,9 @@ def test_sessions_match_brute_force_on_random_timelines(spark):
                                      "timestamp string").repartition(6)
     got = sorted(tuple(r) for r in timeline.reactor_sessions(df).collect())
     assert got == brute_sessions(rows)
+    without_posts = timeline.reactor_sessions(df.drop("post_id"))
+    assert sorted(tuple(r) for r in without_posts.collect()) == [r[:4] for r in got]
+    assert "Join" not in without_posts._jdf.queryExecution().executedPlan().toString()
 
 
 def test_reaction_latency_within_rank_error(spark):
