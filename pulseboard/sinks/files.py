csv_round_trip: compare summaries in one pass, from the kept result

Symptom: The query shuffled 865 MB for 3.27 million reactions (47 MB of Parquet) to write and check three small summaries.
Evidence: Each comparison named the kept summaries several times. Spark finds a kept result with grouping sets only at its first place in a plan, so all three comparisons cleaned and joined the exports again.
Fix: compare_tables counts how often each side has every different row in one aggregate, which gives the row counts and the match together and names each table once. The region check of optimized_outputs uses the same code.
Effect: at 1 GB of input CPU 1690 -> 700 s, shuffle 8.70 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 0.61 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7426 -> 2174 s, shuffle 55.47 -> 14.26 GB, spill 0.10 -> 0.03 GB, read 12.13 -> 3.69 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1676 -> 638 s, shuffle 8.79 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 0.59 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 610 -> 610 MB.

@@ -58,9 +58,16 @@ def count_files(spark: SparkSession, path: str, suffix: str) -> int:
     return sum(1 for st in fs.listStatus(hpath) if st.getPath().getName().endswith(suffix))
 
 
-def multiset_difference(expected: DataFrame, actual: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows missing from ``actual`` and rows extra in it, as multisets (nulls equal)."""
-    return expected.exceptAll(actual), actual.exceptAll(expected)
+def multiset_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """How often each table has every different row (nulls equal): ``_expected`` and ``_actual`` times.
+
+    Each table stands once in the plan, and its rows are counted before the
+    shuffle.  Spark finds a kept table with grouping sets only where it stands
+    first in a plan; for a second use it would be computed anew.
+    """
+    both = expected.withColumn("_is_actual", F.lit(False)).union(actual.withColumn("_is_actual", F.lit(True)))
+    return both.groupBy(*expected.columns).agg(
+        F.count_if(~F.col("_is_actual")).alias("_expected"), F.count_if("_is_actual").alias("_actual"))
 
 
 def fingerprint(df: DataFrame) -> DataFrame:
@@ -81,16 +88,18 @@ def compare_tables(name: str, expected: DataFrame, actual: DataFrame, exact: boo
                    label: str = "summary") -> DataFrame:
     """One row (label, rows_written, rows_read, matches) comparing two tables as multisets.
 
-    ``exact`` compares with ``exceptAll`` both ways (a shuffle of both sides);
-    otherwise the order-free fingerprints are compared in one scan each.
+    ``exact`` counts the copies of every row on both sides (a shuffle of the
+    different rows); otherwise the order-free fingerprints are compared in one scan each.
     """
     if exact:
-        missing, extra = multiset_difference(expected, actual)
-        same = missing.limit(1).unionByName(extra.limit(1)).select(
-            F.count(F.lit(1)) == 0).scalar()
-    else:
-        fp = [F.struct("rows", "h1", "h2")]
-        same = fingerprint(expected).select(*fp).scalar() == fingerprint(actual).select(*fp).scalar()
+        def total(column):
+            return F.coalesce(F.sum(column), F.lit(0))
+
+        return multiset_difference(expected, actual).agg(
+            total("_expected").alias("rows_written"), total("_actual").alias("rows_read"),
+            (F.count_if(F.col("_expected") != F.col("_actual")) == 0).alias("matches")).select(F.lit(name).alias(label), "*")
+    fp = [F.struct("rows", "h1", "h2")]
+    same = fingerprint(expected).select(*fp).scalar() == fingerprint(actual).select(*fp).scalar()
     written = expected.select(F.count(F.lit(1))).scalar()
     read = actual.select(F.count(F.lit(1))).scalar()
     return expected.sparkSession.range(1).select(

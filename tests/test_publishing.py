@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from pulseboard.plans import publishing
+from pulseboard.plans.exports import Exports
 from pulseboard.sinks import files, tables
 
 
@@ -25,6 +26,26 @@ def test_fingerprint_compare_detects_a_changed_row(spark):
     assert not files.compare_tables("t", a, b, exact=True).first().matches
 
 
+def test_difference_counts_copies_and_tells_null_from_empty_text(spark):
+    a = spark.createDataFrame([("x", 1), ("x", 1), ("x", 1), (None, 2), ("y", None)], "s string, n int")
+    b = spark.createDataFrame([("x", 1), ("", 2), ("", 2), ("y", None)], "s string, n int")
+    assert tuple(files.compare_tables("t", a, b).first()) == ("t", 5, 4, False)
+    assert tuple(files.compare_tables("t", a, a.repartition(3)).first()) == ("t", 5, 5, True)
+    assert tuple(files.compare_tables("t", a.limit(0), b.limit(0)).first()) == ("t", 0, 0, True)
+
+
+def test_kept_summaries_are_compared_without_computing_activity_again(spark, sf001):
+    *parts, kept = publishing.three_summaries(Exports(spark, sf001).activity)
+    for df in parts:
+        check = files.compare_tables("t", df, spark.createDataFrame(df.collect(), df.schema))
+        plan = check._jdf.queryExecution().withCachedData()
+        queries = plan.subqueriesAll()
+        leaves = [p.collectLeaves() for p in [plan, *map(queries.apply, range(queries.size()))]]
+        assert "LogicalRelation" not in {x.apply(i).nodeName() for x in leaves for i in range(x.size())}
+        assert check.first().matches
+    kept.unpersist()
+
+
 def test_optimized_outputs_file_counts_and_rerun(spark, sf001, tmp_path):
     out = str(tmp_path / "pub")
     first = publishing.optimized_outputs(spark, sf001, out).collect()
