@@ -3,7 +3,7 @@
 import os
 
 from datadirs import data_root
-from pulseboard.plans import models, quality, reports
+from pulseboard.plans import creators, models, quality, reports
 from pulseboard.plans.exports import Exports
 
 
@@ -52,3 +52,9 @@ def test_cubes_copy_sums_and_not_reactions(spark):
         p = plan(report(spark, os.path.join(data_root(), "sf0.001")))
         below = p[p.index("Expand"):]
         assert "HashAggregate" in below[:below.index("Join")]
+
+
+def test_restatement_cleans_and_matches_only_reactions_that_files_name(spark):
+    p = plan(creators.creator_restatement(spark, os.path.join(data_root(), "sf0.001")))
+    assert "LeftSemi" in p[p.index("Union"):]  # below the union of both states: those to be corrected
+    assert "LeftAnti" not in p                 # the others aren't looked up
